@@ -1,0 +1,214 @@
+"""Plain SQL statements of what the batch queries return.
+
+They run in any engine with DuckDB's dialect over the input tables
+registered as views under their own names, and serve as independent
+checks of the DataFrame implementations. Run ids and times equal the
+defaults of :mod:`meterflow.plans.catalog`.
+"""
+
+from __future__ import annotations
+
+RUN_ID_SQL = "'20260701T020000Z'"
+RUN_TIME_SQL = "TIMESTAMPTZ '2026-07-01 02:00:00+00'"
+
+_TRIP_COLUMNS = [
+    ("VendorID", "int"),
+    ("lpep_pickup_datetime", "ts"),
+    ("lpep_dropoff_datetime", "ts"),
+    ("store_and_fwd_flag", "str"),
+    ("RatecodeID", "int"),
+    ("PULocationID", "int"),
+    ("DOLocationID", "int"),
+    ("passenger_count", "int"),
+    ("trip_distance", "dbl"),
+    ("fare_amount", "dbl"),
+    ("extra", "dbl"),
+    ("mta_tax", "dbl"),
+    ("tip_amount", "dbl"),
+    ("tolls_amount", "dbl"),
+    ("ehail_fee", "dbl"),
+    ("improvement_surcharge", "dbl"),
+    ("total_amount", "dbl"),
+    ("payment_type", "int"),
+    ("trip_type", "int"),
+    ("congestion_surcharge", "dbl"),
+    ("cbd_congestion_fee", "dbl"),
+]
+
+
+def _as_text(name: str, kind: str) -> str:
+    """Spark's string form of a value (doubles: NaN and Infinity spelled as Spark does;
+    magnitudes below 1e7 and at least 1e-3, as in trip data, print alike)."""
+    if kind == "dbl":
+        return (
+            f"CASE WHEN isnan({name}) THEN 'NaN' WHEN isinf({name}) AND {name} > 0 "
+            f"THEN 'Infinity' WHEN isinf({name}) THEN '-Infinity' "
+            f"ELSE CAST({name} AS VARCHAR) END"
+        )
+    if kind == "ts":
+        return f"strftime({name}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({name} AS VARCHAR)"
+
+
+RECORD_HASH_SQL = (
+    "sha256(concat_ws('||', "
+    + ", ".join(f"coalesce({_as_text(n, k)}, '__NULL__')" for n, k in _TRIP_COLUMNS)
+    + "))"
+)
+
+RULE_LIST_SQL = """list_filter([
+  CASE WHEN lpep_pickup_datetime IS NULL THEN 'NULL_PICKUP_DATETIME' END,
+  CASE WHEN lpep_dropoff_datetime IS NULL THEN 'NULL_DROPOFF_DATETIME' END,
+  CASE WHEN lpep_pickup_datetime >= lpep_dropoff_datetime THEN 'INVALID_TRIP_DURATION' END,
+  CASE WHEN trip_distance IS NULL THEN 'NULL_TRIP_DISTANCE' END,
+  CASE WHEN trip_distance < 0 THEN 'NEGATIVE_TRIP_DISTANCE' END,
+  CASE WHEN total_amount IS NULL THEN 'NULL_TOTAL_AMOUNT' END,
+  CASE WHEN total_amount <= 0 THEN 'INVALID_TOTAL_AMOUNT' END,
+  CASE WHEN PULocationID IS NULL THEN 'NULL_PICKUP_LOCATION_ID' END,
+  CASE WHEN DOLocationID IS NULL THEN 'NULL_DROPOFF_LOCATION_ID' END
+], lambda x: x IS NOT NULL)"""
+
+KEY_SQL = (
+    "VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, "
+    "DOLocationID, trip_distance, total_amount, payment_type"
+)
+
+# Common table expressions: tagged raw rows, valid candidates and silver trips.
+SILVER_CTES = f"""tagged AS (
+  SELECT *,
+         nullif(regexp_extract(_source_file, '^green_tripdata_(\\d{{4}}-\\d{{2}})\\.parquet$', 1), '')
+           AS _source_year_month,
+         {RECORD_HASH_SQL} AS _record_hash,
+         {RULE_LIST_SQL} AS _dq_errors
+  FROM trip_records
+), candidates AS (
+  SELECT * FROM tagged WHERE len(_dq_errors) = 0
+), silver AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {KEY_SQL}
+                                 ORDER BY _source_file, _record_hash) AS rn
+    FROM candidates) WHERE rn = 1
+)"""
+
+
+def round2(expr: str) -> str:
+    """Half-up rounding to 2 decimals of the decimal form of a double, NaN kept."""
+    return (
+        f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} "
+        f"ELSE CAST(round(CAST({expr} AS DECIMAL(38,12)), 2) AS DOUBLE) END"
+    )
+
+
+def payment_label(expr: str) -> str:
+    return (
+        f"CASE {expr} WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge' "
+        f"WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' "
+        f"ELSE 'Unknown' END"
+    )
+
+
+def wall_clock(expr: str) -> str:
+    return f"strftime({expr}, '%H:%M:%S')"
+
+
+GOLD_REVENUE_BY_PICKUP_ZONE_SQL = f"""WITH {SILVER_CTES}
+SELECT z.Zone AS zone, z.Borough AS borough, CAST(count(*) AS BIGINT) AS trip_count,
+       {round2('sum(s.total_amount)')} AS total_revenue,
+       {round2('avg(s.total_amount)')} AS avg_ticket
+FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
+GROUP BY z.Zone, z.Borough
+ORDER BY total_revenue DESC, zone ASC NULLS LAST, borough ASC NULLS LAST
+LIMIT 10"""
+
+DAILY_WINNERS_CTE = """winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, CAST(lpep_pickup_datetime AS DATE) AS trip_date,
+           row_number() OVER (PARTITION BY CAST(lpep_pickup_datetime AS DATE)
+             ORDER BY total_amount DESC, lpep_pickup_datetime ASC, _record_hash ASC) AS rn
+    FROM silver) WHERE rn = 1
+)"""
+
+GOLD_TOP_EXPENSIVE_TRIPS_SQL = f"""WITH {SILVER_CTES}, {DAILY_WINNERS_CTE}
+SELECT w.trip_date, {wall_clock('w.lpep_pickup_datetime')} AS pickup_time,
+       pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone,
+       {round2('w.trip_distance')} AS trip_distance,
+       {round2('w.total_amount')} AS total_amount,
+       {payment_label('w.payment_type')} AS payment_type
+FROM winners w
+LEFT JOIN taxi_zones pz ON w.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON w.DOLocationID = dz.LocationID
+ORDER BY w.total_amount DESC, w.trip_date ASC
+LIMIT 5"""
+
+DAILY_TOP_TRIP_SQL = f"""WITH {SILVER_CTES}, {DAILY_WINNERS_CTE}
+SELECT w.trip_date, {wall_clock('w.lpep_pickup_datetime')} AS pickup_time,
+       pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone, w.total_amount, w._record_hash
+FROM winners w
+LEFT JOIN taxi_zones pz ON w.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON w.DOLocationID = dz.LocationID"""
+
+GOLD_TIP_BY_DROPOFF_BOROUGH_SQL = f"""WITH {SILVER_CTES}
+SELECT z.Borough AS borough, CAST(count(*) AS BIGINT) AS trip_count,
+       {round2('avg(s.tip_amount)')} AS avg_tip_amount,
+       {round2('avg(s.tip_amount / s.fare_amount) * 100')} AS avg_tip_rate_pct
+FROM silver s LEFT JOIN taxi_zones z ON s.DOLocationID = z.LocationID
+WHERE s.payment_type = 1 AND s.fare_amount > 0
+GROUP BY z.Borough
+ORDER BY avg_tip_rate_pct DESC NULLS LAST, borough ASC NULLS LAST"""
+
+TRIP_RECORD_FINGERPRINT_SQL = f"""SELECT _source_file, {RECORD_HASH_SQL} AS _record_hash
+FROM trip_records"""
+
+TRIP_RULE_VIOLATIONS_SQL = f"""SELECT _source_file, lpep_pickup_datetime, total_amount,
+       {RULE_LIST_SQL} AS _dq_errors
+FROM trip_records"""
+
+ZONE_LOOKUP_CHECK_SQL = """SELECT LocationID, CAST(count(*) AS BIGINT) AS row_count
+FROM taxi_zones GROUP BY LocationID
+HAVING LocationID IS NULL OR count(*) > 1"""
+
+BRONZE_TRIP_INGEST_SQL = f"""SELECT 'green_taxi_trips' AS dataset, _source_file,
+       nullif(regexp_extract(_source_file, '^green_tripdata_(\\d{{4}}-\\d{{2}})\\.parquet$', 1), '')
+         AS source_year_month,
+       CAST(count(*) AS BIGINT) AS records_read, 'bronze' AS layer,
+       {RUN_ID_SQL} AS ingestion_run_id, {RUN_TIME_SQL} AS audited_at_utc
+FROM trip_records GROUP BY _source_file ORDER BY _source_file"""
+
+BRONZE_ZONE_INGEST_SQL = f"""SELECT 'taxi_zone_lookup' AS dataset, 'taxi_zone_lookup.csv' AS _source_file,
+       CAST(NULL AS VARCHAR) AS source_year_month, CAST(count(*) AS BIGINT) AS records_read,
+       'bronze' AS layer, {RUN_ID_SQL} AS ingestion_run_id, {RUN_TIME_SQL} AS audited_at_utc
+FROM taxi_zones"""
+
+BRONZE_INGEST_RUN_SQL = f"""SELECT * FROM ({BRONZE_TRIP_INGEST_SQL})
+UNION ALL BY NAME SELECT * FROM ({BRONZE_ZONE_INGEST_SQL})
+ORDER BY dataset, _source_file"""
+
+SILVER_VALID_TRIPS_SQL = f"""WITH {SILVER_CTES}
+SELECT * EXCLUDE (_dq_errors, _record_hash, _source_year_month),
+       'green_taxi_trips' AS _dataset, {RUN_ID_SQL} AS _ingestion_run_id,
+       {RUN_TIME_SQL} AS _ingested_at_utc, _source_year_month, _record_hash,
+       CAST([] AS VARCHAR[]) AS _dq_errors, {RUN_ID_SQL} AS _quality_run_id,
+       {RUN_TIME_SQL} AS _processed_at_utc
+FROM silver"""
+
+SILVER_QUARANTINE_SQL = f"""WITH {SILVER_CTES}
+SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
+       trip_distance, total_amount, payment_type, tip_amount, _source_file, _source_year_month,
+       _record_hash, _dq_errors, {RUN_ID_SQL} AS _quality_run_id,
+       {RUN_TIME_SQL} AS _processed_at_utc, unnest(_dq_errors) AS error_type
+FROM tagged WHERE len(_dq_errors) > 0"""
+
+SILVER_QUALITY_AUDIT_SQL = f"""WITH {SILVER_CTES}, counts AS (
+  SELECT 'TOTAL_RECORDS' AS metric_name, CAST(NULL AS VARCHAR) AS error_type,
+         (SELECT count(*) FROM tagged) AS metric_value
+  UNION ALL SELECT 'VALID_RECORDS', NULL, (SELECT count(*) FROM silver)
+  UNION ALL SELECT 'INVALID_RECORDS', NULL, (SELECT count(*) FROM tagged WHERE len(_dq_errors) > 0)
+  UNION ALL SELECT 'DUPLICATES_REMOVED', NULL,
+         (SELECT count(*) FROM candidates) - (SELECT count(*) FROM silver)
+  UNION ALL SELECT 'ERROR_RECORDS_BY_TYPE', e, count(*)
+         FROM (SELECT unnest(_dq_errors) AS e FROM tagged) GROUP BY e
+)
+SELECT 'green_taxi_trips' AS dataset, 'silver' AS layer, metric_name, error_type,
+       CAST(metric_value AS BIGINT) AS metric_value, {RUN_ID_SQL} AS quality_run_id,
+       {RUN_TIME_SQL} AS audited_at_utc
+FROM counts ORDER BY metric_name, error_type"""
