@@ -14,11 +14,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.enrich import repeated_keys
+from meterflow.functions.lineage import record_hash
+from meterflow.operators.enrich import repeated_keys, require_unique_key
+from meterflow.operators.quality import valid_rows, violations
 from meterflow.plans import bronze as bronze_layer
+from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
+from meterflow.plans import operations as ops
+from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
+from meterflow.plans.trips import TRIP_RULES
 from meterflow.session import run_folder
+from meterflow.sources.sinks import append_rows, replace_single_file
 from meterflow.sources.tables import read_table
 
 # Run id and time used when a job is started without explicit ones.
@@ -133,17 +140,12 @@ def silver_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_record_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every raw trip row, copies included."""
-    from meterflow.functions.lineage import record_hash
-
     raw = trips(spark, folder)
     return raw.select("_source_file", record_hash(raw).alias("_record_hash"))
 
 
 def trip_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw trip with the list of rules it breaks."""
-    from meterflow.operators.quality import violations
-    from meterflow.plans.trips import TRIP_RULES
-
     return trips(spark, folder).select(
         "_source_file",
         "lpep_pickup_datetime",
@@ -162,16 +164,12 @@ def zone_lookup_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked_zones(spark: SparkSession, folder: str) -> DataFrame:
-    from meterflow.operators.enrich import require_unique_key
-
     z = zones(spark, folder)
     require_unique_key(z, "LocationID")
     return z
 
 
 def _single_file_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    from meterflow.sources.sinks import replace_single_file
-
     path = f"{run_folder(spark, 'gold')}/{name}"
     replace_single_file(report, path)
     return spark.read.parquet(path)
@@ -201,3 +199,278 @@ def gold_tip_by_dropoff_borough(spark: SparkSession, folder: str) -> DataFrame:
 def daily_top_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every pickup day's most expensive silver trip with zone names."""
     return gold_layer.daily_top_trip(silver(spark, folder), _checked_zones(spark, folder))
+
+
+# ---------------------------------------------------------------- reports over silver
+
+TRIP_SPAN_FIRST_HOUR = datetime(2026, 1, 1, 0, 0, 0)
+TRIP_SPAN_LAST_HOUR = datetime(2026, 6, 30, 23, 0, 0)
+
+
+def candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that break no rule, with their fingerprints (before dedup)."""
+    return valid_rows(silver_layer.tag_trips(bronze(spark, folder)))
+
+
+def revenue_rollup_borough_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by pickup borough and month, with borough subtotals and a grand total."""
+    return reports.revenue_rollup_borough_month(silver(spark, folder), zones(spark, folder))
+
+
+def revenue_cube_vendor_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue for every grouping set of vendor and payment code."""
+    return reports.revenue_cube_vendor_payment(silver(spark, folder))
+
+
+def payment_mix_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per payment label and pickup borough, one column per label."""
+    return reports.payment_mix_by_borough(silver(spark, folder), zones(spark, folder))
+
+
+def speed_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speed and median minutes by weekday and hour."""
+    return reports.speed_by_hour_of_day(silver(spark, folder))
+
+
+def fare_percentiles_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact percentiles of totals per pickup borough."""
+    return reports.fare_percentiles_by_borough(silver(spark, folder), zones(spark, folder))
+
+
+def approx_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based percentiles of totals per pickup borough."""
+    return reports.approx_total_quantiles(silver(spark, folder), zones(spark, folder))
+
+
+def approx_distinct_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct drop-off zones per pickup zone."""
+    return reports.approx_distinct_destinations(silver(spark, folder))
+
+
+def approx_heavy_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes carrying at least 1% of silver trips."""
+    return reports.approx_heavy_routes(silver(spark, folder))
+
+
+def approx_unique_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid raw rows and estimated distinct trips per file month."""
+    return reports.approx_unique_trips_by_month(candidates(spark, folder))
+
+
+def sampled_revenue_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per pickup borough estimated from a seeded 1% sample."""
+    return reports.sampled_revenue_by_borough(silver(spark, folder), zones(spark, folder))
+
+
+def airport_trips_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips from, to and between airports per month."""
+    return reports.airport_trips_summary(silver(spark, folder), zones(spark, folder))
+
+
+def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips, revenue, distance, card share and card tip rate."""
+    return reports.daily_kpis(silver(spark, folder))
+
+
+def zone_rank_within_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones ranked by revenue within their borough."""
+    return reports.zone_rank_within_borough(silver(spark, folder), zones(spark, folder))
+
+
+def running_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue with month-to-date and 7-day rolling sums."""
+    return reports.running_daily_revenue(silver(spark, folder))
+
+
+def day_over_day_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup zone, change in trips and revenue from its previous active day."""
+    return reports.day_over_day_change(silver(spark, folder))
+
+
+def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per pickup zone and clock hour."""
+    return reports.hourly_zone_demand(silver(spark, folder))
+
+
+def od_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin-destination matrix of silver trips."""
+    return reports.od_matrix(silver(spark, folder))
+
+
+def top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 busiest routes between different zones."""
+    return reports.top_routes(silver(spark, folder), zones(spark, folder))
+
+
+def unmatched_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips per zone id that the lookup lacks."""
+    return reports.unmatched_zone_trips(silver(spark, folder), zones(spark, folder))
+
+
+def inactive_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup zones with no silver trip at either end."""
+    return reports.inactive_zones(silver(spark, folder), zones(spark, folder))
+
+
+def pickup_only_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones seen only as pickup, or only as drop-off."""
+    return reports.pickup_only_zones(silver(spark, folder))
+
+
+def surcharge_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Surcharges collected per pickup month and borough."""
+    return reports.surcharge_revenue_by_month(silver(spark, folder), zones(spark, folder))
+
+
+def trips_in_progress_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way at each hour start of the first half of 2026, per borough."""
+    return reports.trips_in_progress_by_hour(
+        silver(spark, folder), zones(spark, folder), TRIP_SPAN_FIRST_HOUR, TRIP_SPAN_LAST_HOUR
+    )
+
+
+def zone_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy spells per pickup zone (no gap above 30 minutes)."""
+    return reports.zone_activity_sessions(silver(spark, folder))
+
+
+def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silver trip with zone names, date, time of day and payment label."""
+    return reports.enriched_trips(silver(spark, folder), zones(spark, folder))
+
+
+# ---------------------------------------------------------------- feed health
+
+
+def source_month_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, rows picked up outside the month its name declares."""
+    return feed_reports.source_month_mismatch(trips(spark, folder))
+
+
+def refund_dispute_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds, disputes and no-charge rows per vendor and file month."""
+    return feed_reports.refund_dispute_summary(trips(spark, folder))
+
+
+def store_and_forward_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of store-and-forward rows per vendor and file."""
+    return feed_reports.store_and_forward_share(trips(spark, folder))
+
+
+def file_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid, invalid and kept rows per landed file."""
+    return feed_reports.file_quality_counts(trips(spark, folder), silver(spark, folder))
+
+
+def vendor_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and silver figures per vendor and file month."""
+    return feed_reports.vendor_monthly_kpis(trips(spark, folder), silver(spark, folder))
+
+
+def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys held by several valid rows."""
+    return feed_reports.duplicate_trip_groups(candidates(spark, folder))
+
+
+def corrected_tip_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Tip changes between original files and their re-deliveries."""
+    return feed_reports.corrected_tip_deltas(candidates(spark, folder))
+
+
+# ---------------------------------------------------------------- operations
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landed_files")
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "load_history")
+
+
+def ingest_unseen_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose landed files no run loaded successfully, load their trips into
+    bronze and record them in a copy of the load history; returns the choice."""
+    chosen = ops.unseen_files(landed_files(spark, folder), load_history(spark, folder))
+    out = run_folder(spark, "incremental")
+    history_dir = f"{out}/load_history"
+    append_rows(load_history(spark, folder), history_dir)
+    ops.load_files(spark, chosen, trips(spark, folder), f"{out}/bronze", history_dir, RUN_ID, RUN_TIME)
+    return chosen
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose latest load attempt did not finish; they are reloaded into
+    bronze so each of their rows is held once."""
+    pending = ops.interrupted_files(load_history(spark, folder))
+    out = run_folder(spark, "resume")
+    ops.load_files(
+        spark,
+        pending.select("file_name"),
+        trips(spark, folder),
+        f"{out}/bronze",
+        f"{out}/load_history",
+        RUN_ID,
+        RUN_TIME,
+    )
+    return pending
+
+
+REPROCESS_MONTH = "2026-03"
+REPROCESS_RUN_ID = "20260702T020000Z"
+REPROCESS_RUN_TIME = datetime(2026, 7, 2, 2, 0, 0, tzinfo=timezone.utc)
+
+
+def reprocess_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Load bronze, then rebuild one month under a later run; returns that month."""
+    out = run_folder(spark, "reprocess")
+    raw = trips(spark, folder)
+    bronze_layer.ingest_trips(spark, raw, f"{out}/bronze", RUN_ID, RUN_TIME)
+    month = ops.reprocess_month(
+        spark, raw, REPROCESS_MONTH, f"{out}/bronze", f"{out}/audit", REPROCESS_RUN_ID, REPROCESS_RUN_TIME
+    )
+    return month.select(
+        "VendorID",
+        "lpep_pickup_datetime",
+        "total_amount",
+        "tip_amount",
+        "_source_file",
+        "_ingestion_run_id",
+        "_source_year_month",
+    )
+
+
+def reconcile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing listing against trip rows and load history."""
+    return ops.reconcile_landed_files(
+        landed_files(spark, folder), trips(spark, folder), load_history(spark, folder)
+    )
+
+
+def silver_by_pickup_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips stored by pickup date; returns the stored rows."""
+    out = f"{run_folder(spark, 'silver_by_date')}/trips"
+    ops.store_by_pickup_date(silver(spark, folder), out)
+    stored = spark.read.parquet(out)
+    return stored.select(
+        "_record_hash",
+        "_source_file",
+        "lpep_pickup_datetime",
+        "total_amount",
+        F.col("pickup_date").cast("date"),
+    )
+
+
+COMPACT_TARGET_ROWS = 5000
+
+
+def compact_silver_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the silver job, compact its valid table and read through the switched pointer."""
+    run = _silver_job(spark, folder)
+    root = f"{run_folder(spark, 'compacted')}"
+    ops.compact(
+        spark, run.valid_dir, silver_layer.SILVER_TRIP_SCHEMA, "_source_year_month", COMPACT_TARGET_ROWS, root
+    )
+    location = ops.current_location(spark, root)
+    layer = silver_layer.read_valid(spark, location)
+    return layer.select("_record_hash", "_source_file", "_source_year_month", "total_amount")

@@ -212,3 +212,233 @@ SELECT 'green_taxi_trips' AS dataset, 'silver' AS layer, metric_name, error_type
        CAST(metric_value AS BIGINT) AS metric_value, {RUN_ID_SQL} AS quality_run_id,
        {RUN_TIME_SQL} AS audited_at_utc
 FROM counts ORDER BY metric_name, error_type"""
+
+
+def _over_silver(body: str) -> str:
+    return f"WITH {SILVER_CTES}\n{body}"
+
+
+PICKUP_MONTH_SQL = "strftime(lpep_pickup_datetime, '%Y-%m')"
+FILE_MONTH_SQL = "nullif(regexp_extract(_source_file, '^green_tripdata_(\\d{4}-\\d{2})', 1), '')"
+MINUTES_SQL = "(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 60000000.0"
+
+REVENUE_ROLLUP_BOROUGH_MONTH_SQL = _over_silver(f"""SELECT CAST(2 - grouping(z.Borough) - grouping({PICKUP_MONTH_SQL}) AS INTEGER) AS level,
+       z.Borough AS borough, {PICKUP_MONTH_SQL} AS pickup_month,
+       CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
+GROUP BY ROLLUP (z.Borough, {PICKUP_MONTH_SQL})""")
+
+REVENUE_CUBE_VENDOR_PAYMENT_SQL = _over_silver("""SELECT CAST(grouping(VendorID, payment_type) AS INTEGER) AS grouping_id,
+       VendorID, payment_type, CAST(count(*) AS BIGINT) AS trips,
+       sum(total_amount) AS revenue, sum(fare_amount) AS fare
+FROM silver GROUP BY CUBE (VendorID, payment_type)""")
+
+PAYMENT_MIX_BY_BOROUGH_SQL = _over_silver("""SELECT z.Borough AS borough, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE payment_type = 1) AS BIGINT) AS credit_card,
+       CAST(count(*) FILTER (WHERE payment_type = 2) AS BIGINT) AS cash,
+       CAST(count(*) FILTER (WHERE payment_type = 3) AS BIGINT) AS no_charge,
+       CAST(count(*) FILTER (WHERE payment_type = 4) AS BIGINT) AS dispute,
+       CAST(count(*) FILTER (WHERE payment_type IS NULL OR payment_type NOT IN (1, 2, 3, 4, 6)) AS BIGINT) AS unknown,
+       CAST(count(*) FILTER (WHERE payment_type = 6) AS BIGINT) AS voided_trip
+FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
+GROUP BY z.Borough""")
+
+SPEED_BY_HOUR_OF_DAY_SQL = _over_silver(f"""SELECT CAST(isodow(lpep_pickup_datetime) AS INTEGER) AS weekday,
+       CAST(hour(lpep_pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips,
+       sum(trip_distance) / (sum(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 3600000000.0) AS mph,
+       quantile_disc({MINUTES_SQL}, 0.5) AS median_minutes
+FROM silver
+WHERE trip_distance > 0
+  AND epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime) <= CAST(21600000000 AS BIGINT)
+GROUP BY 1, 2""")
+
+FARE_PERCENTILES_BY_BOROUGH_SQL = _over_silver("""SELECT borough, CAST(count(*) AS BIGINT) AS trips,
+       quantile_disc(total_amount, 0.5) AS p50, quantile_disc(total_amount, 0.9) AS p90,
+       quantile_disc(total_amount, 0.99) AS p99
+FROM (SELECT z.Borough AS borough, s.total_amount
+      FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
+      WHERE NOT isnan(s.total_amount))
+GROUP BY borough""")
+
+AIRPORT_TRIPS_SUMMARY_SQL = _over_silver(f"""SELECT pickup_month, direction, CAST(count(*) AS BIGINT) AS trips,
+       sum(total_amount) AS revenue, sum(tolls_amount) AS tolls, avg(fare_amount) AS avg_fare
+FROM (SELECT *, {PICKUP_MONTH_SQL} AS pickup_month,
+             CASE WHEN pa AND da THEN 'both' WHEN pa THEN 'from' WHEN da THEN 'to' END AS direction
+      FROM (SELECT s.*,
+                   PULocationID IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports') AS pa,
+                   DOLocationID IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports') AS da
+            FROM silver s))
+WHERE direction IS NOT NULL
+GROUP BY pickup_month, direction""")
+
+DAILY_KPIS_SQL = _over_silver("""SELECT CAST(lpep_pickup_datetime AS DATE) AS trip_date, CAST(count(*) AS BIGINT) AS trips,
+       sum(total_amount) AS revenue, avg(trip_distance) AS avg_distance,
+       count(*) FILTER (WHERE payment_type = 1) / count(*) AS card_share,
+       avg(tip_amount / fare_amount) FILTER (WHERE payment_type = 1 AND fare_amount > 0 AND tip_amount IS NOT NULL)
+         AS card_tip_rate
+FROM silver GROUP BY 1""")
+
+ZONE_RANK_WITHIN_BOROUGH_SQL = _over_silver("""SELECT borough, LocationID, zone, revenue, trips,
+       CAST(dense_rank() OVER (PARTITION BY borough ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM (SELECT z.Borough AS borough, z.LocationID, z.Zone AS zone,
+             sum(s.total_amount) AS revenue, CAST(count(*) AS BIGINT) AS trips
+      FROM silver s JOIN taxi_zones z ON s.PULocationID = z.LocationID
+      GROUP BY z.Borough, z.LocationID, z.Zone)""")
+
+RUNNING_DAILY_REVENUE_SQL = _over_silver("""SELECT trip_date, revenue,
+       sum(revenue) OVER (PARTITION BY date_trunc('month', trip_date) ORDER BY trip_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS month_to_date,
+       sum(revenue) OVER (ORDER BY trip_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+         AS rolling_7d
+FROM (SELECT CAST(lpep_pickup_datetime AS DATE) AS trip_date, sum(total_amount) AS revenue
+      FROM silver GROUP BY 1)""")
+
+DAY_OVER_DAY_CHANGE_SQL = _over_silver("""SELECT PULocationID, trip_date, trips, revenue,
+       lag(trip_date) OVER w AS prev_date,
+       CAST(trips - lag(trips) OVER w AS BIGINT) AS trips_change,
+       revenue - lag(revenue) OVER w AS revenue_change
+FROM (SELECT PULocationID, CAST(lpep_pickup_datetime AS DATE) AS trip_date,
+             CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+      FROM silver GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY PULocationID ORDER BY trip_date)""")
+
+HOURLY_ZONE_DEMAND_SQL = _over_silver("""SELECT PULocationID, date_trunc('hour', lpep_pickup_datetime) AS pickup_hour,
+       CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue, avg(trip_distance) AS avg_distance
+FROM silver GROUP BY 1, 2""")
+
+OD_MATRIX_SQL = _over_silver(f"""SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trips,
+       sum(total_amount) AS revenue, avg({MINUTES_SQL}) AS avg_minutes, avg(trip_distance) AS avg_distance
+FROM silver GROUP BY 1, 2""")
+
+TOP_ROUTES_SQL = _over_silver("""SELECT CAST(row_number() OVER (ORDER BY trips DESC, PULocationID, DOLocationID) AS INTEGER) AS rank,
+       r.PULocationID, r.DOLocationID, pz.Zone AS pickup_zone, dz.Zone AS dropoff_zone, trips
+FROM (SELECT PULocationID, DOLocationID, CAST(count(*) AS BIGINT) AS trips FROM silver
+      WHERE PULocationID <> DOLocationID GROUP BY 1, 2
+      ORDER BY trips DESC, PULocationID, DOLocationID LIMIT 20) r
+LEFT JOIN taxi_zones pz ON r.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON r.DOLocationID = dz.LocationID
+ORDER BY rank""")
+
+UNMATCHED_ZONE_TRIPS_SQL = _over_silver("""SELECT 'pickup' AS role, PULocationID AS location_id, CAST(count(*) AS BIGINT) AS trip_count,
+       sum(total_amount) AS revenue
+FROM silver WHERE PULocationID NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'dropoff', DOLocationID, CAST(count(*) AS BIGINT), sum(total_amount)
+FROM silver WHERE DOLocationID NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+GROUP BY 2""")
+
+INACTIVE_ZONES_SQL = _over_silver("""SELECT LocationID, Borough, Zone FROM taxi_zones
+WHERE LocationID IS NOT NULL
+  AND LocationID NOT IN (SELECT PULocationID FROM silver)
+  AND LocationID NOT IN (SELECT DOLocationID FROM silver)""")
+
+PICKUP_ONLY_ZONES_SQL = _over_silver("""SELECT PULocationID AS location_id, 'pickup_only' AS side FROM silver
+WHERE PULocationID NOT IN (SELECT DOLocationID FROM silver) GROUP BY 1
+UNION ALL
+SELECT DOLocationID, 'dropoff_only' FROM silver
+WHERE DOLocationID NOT IN (SELECT PULocationID FROM silver) GROUP BY 1""")
+
+SURCHARGE_REVENUE_BY_MONTH_SQL = _over_silver(f"""SELECT {PICKUP_MONTH_SQL} AS pickup_month, z.Borough AS borough,
+       CAST(count(*) AS BIGINT) AS trips,
+       coalesce(sum(congestion_surcharge), 0) AS congestion,
+       coalesce(sum(cbd_congestion_fee), 0) AS cbd_fee,
+       coalesce(sum(improvement_surcharge), 0) AS improvement
+FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
+GROUP BY 1, 2""")
+
+TRIPS_IN_PROGRESS_BY_HOUR_SQL = _over_silver("""SELECT h.hour_start, b.borough,
+       CAST(count(t.lpep_pickup_datetime) AS BIGINT) AS in_progress
+FROM (SELECT DISTINCT z.Borough AS borough
+      FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
+      WHERE epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime) <= CAST(21600000000 AS BIGINT)) b
+CROSS JOIN (SELECT unnest(generate_series(TIMESTAMP '2026-01-01 00:00:00', TIMESTAMP '2026-06-30 23:00:00',
+                                          INTERVAL 1 HOUR)) AS hour_start) h
+LEFT JOIN (SELECT z.Borough AS borough, lpep_pickup_datetime, lpep_dropoff_datetime
+           FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
+           WHERE epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime) <= CAST(21600000000 AS BIGINT)) t
+  ON t.borough IS NOT DISTINCT FROM b.borough
+ AND t.lpep_pickup_datetime <= h.hour_start AND h.hour_start < t.lpep_dropoff_datetime
+GROUP BY 1, 2""")
+
+ZONE_ACTIVITY_SESSIONS_SQL = _over_silver("""SELECT PULocationID, min(lpep_pickup_datetime) AS session_start,
+       max(lpep_pickup_datetime) + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+FROM (SELECT *, sum(new) OVER (PARTITION BY PULocationID ORDER BY lpep_pickup_datetime
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM (SELECT *, CASE WHEN lag(lpep_pickup_datetime) OVER (PARTITION BY PULocationID ORDER BY lpep_pickup_datetime)
+                                IS NULL
+                             OR lpep_pickup_datetime - lag(lpep_pickup_datetime) OVER (PARTITION BY PULocationID
+                                ORDER BY lpep_pickup_datetime) > INTERVAL 30 MINUTE
+                           THEN 1 ELSE 0 END AS new
+            FROM silver))
+GROUP BY PULocationID, sid""")
+
+ENRICHED_TRIPS_SQL = _over_silver(f"""SELECT s._record_hash, s._source_file, s.PULocationID, s.DOLocationID,
+       pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
+       dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone,
+       CAST(s.lpep_pickup_datetime AS DATE) AS trip_date, {wall_clock('s.lpep_pickup_datetime')} AS pickup_time,
+       {payment_label('s.payment_type')} AS payment_label, s.total_amount
+FROM silver s
+LEFT JOIN taxi_zones pz ON s.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON s.DOLocationID = dz.LocationID""")
+
+SOURCE_MONTH_MISMATCH_SQL = f"""SELECT _source_file, {FILE_MONTH_SQL} AS file_month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE lpep_pickup_datetime IS NULL) AS BIGINT) AS null_pickup,
+       CAST(count(*) FILTER (WHERE {PICKUP_MONTH_SQL} < {FILE_MONTH_SQL}) AS BIGINT) AS earlier,
+       CAST(count(*) FILTER (WHERE {PICKUP_MONTH_SQL} > {FILE_MONTH_SQL}) AS BIGINT) AS later,
+       CAST(count(*) FILTER (WHERE {PICKUP_MONTH_SQL} = {FILE_MONTH_SQL}) AS BIGINT) AS in_month
+FROM trip_records GROUP BY 1, 2"""
+
+REFUND_DISPUTE_SUMMARY_SQL = f"""SELECT VendorID, {FILE_MONTH_SQL} AS file_month, payment_type,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_rows,
+       coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS negative_total
+FROM trip_records WHERE payment_type IN (3, 4) OR total_amount < 0
+GROUP BY 1, 2, 3"""
+
+STORE_AND_FORWARD_SHARE_SQL = """SELECT VendorID, _source_file, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE store_and_fwd_flag = 'Y') AS BIGINT) AS held,
+       CAST(count(*) FILTER (WHERE store_and_fwd_flag IS NULL) AS BIGINT) AS missing,
+       CASE WHEN count(store_and_fwd_flag) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE store_and_fwd_flag = 'Y') / count(store_and_fwd_flag) END AS held_share
+FROM trip_records GROUP BY 1, 2"""
+
+FILE_QUALITY_COUNTS_SQL = _over_silver("""SELECT t._source_file, t.records_read, t.invalid_records,
+       t.records_read - t.invalid_records AS valid_candidates,
+       CAST(coalesce(k.kept, 0) AS BIGINT) AS valid_kept
+FROM (SELECT _source_file, CAST(count(*) AS BIGINT) AS records_read,
+             CAST(count(*) FILTER (WHERE len(_dq_errors) > 0) AS BIGINT) AS invalid_records
+      FROM tagged GROUP BY 1) t
+LEFT JOIN (SELECT _source_file, count(*) AS kept FROM silver GROUP BY 1) k USING (_source_file)""")
+
+VENDOR_MONTHLY_KPIS_SQL = _over_silver(f"""SELECT r.VendorID, r.file_month, r.raw_rows, r.bad / r.raw_rows AS invalid_share,
+       CAST(coalesce(k.n, 0) AS BIGINT) AS silver_trips, k.revenue, k.avg_fare
+FROM (SELECT VendorID, {FILE_MONTH_SQL} AS file_month, CAST(count(*) AS BIGINT) AS raw_rows,
+             count(*) FILTER (WHERE len(_dq_errors) > 0) AS bad
+      FROM tagged GROUP BY 1, 2) r
+LEFT JOIN (SELECT VendorID, {FILE_MONTH_SQL} AS file_month, count(*) AS n, sum(total_amount) AS revenue,
+                  avg(fare_amount) AS avg_fare
+           FROM silver GROUP BY 1, 2) k
+  ON r.VendorID IS NOT DISTINCT FROM k.VendorID AND r.file_month IS NOT DISTINCT FROM k.file_month""")
+
+DUPLICATE_TRIP_GROUPS_SQL = _over_silver(f"""SELECT {KEY_SQL}, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT _source_file) AS BIGINT) AS files,
+       CAST(count(DISTINCT _record_hash) AS BIGINT) AS fingerprints
+FROM candidates GROUP BY {KEY_SQL} HAVING count(*) > 1""")
+
+CORRECTED_TIP_DELTAS_SQL = _over_silver(f"""SELECT o._source_file AS original_file, r._source_file AS revision_file,
+       o.VendorID, o.lpep_pickup_datetime, o.PULocationID, o.DOLocationID, o.total_amount,
+       o.tip AS original_tip, r.tip AS revised_tip, r.tip - o.tip AS tip_delta
+FROM (SELECT {KEY_SQL}, _source_file, arg_min(tip_amount, _record_hash) AS tip
+      FROM candidates WHERE NOT regexp_matches(_source_file, '_rev\\d+\\.parquet$')
+      GROUP BY {KEY_SQL}, _source_file) o
+JOIN (SELECT {KEY_SQL}, _source_file, arg_min(tip_amount, _record_hash) AS tip
+      FROM candidates WHERE regexp_matches(_source_file, '_rev\\d+\\.parquet$')
+      GROUP BY {KEY_SQL}, _source_file) r
+  ON regexp_replace(r._source_file, '_rev\\d+\\.parquet$', '.parquet') = o._source_file
+ AND o.VendorID IS NOT DISTINCT FROM r.VendorID
+ AND o.lpep_pickup_datetime = r.lpep_pickup_datetime AND o.lpep_dropoff_datetime = r.lpep_dropoff_datetime
+ AND o.PULocationID = r.PULocationID AND o.DOLocationID = r.DOLocationID
+ AND o.trip_distance = r.trip_distance AND o.total_amount = r.total_amount
+ AND o.payment_type IS NOT DISTINCT FROM r.payment_type""")

@@ -27,3 +27,39 @@ CASES = [
 def test_query_matches_sql(spark, name, sql, ordered):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(catalog, name)(spark, folder), folder, sql, ordered)
+
+REPORT_CASES = [
+    ("revenue_rollup_borough_month", ref.REVENUE_ROLLUP_BOROUGH_MONTH_SQL),
+    ("revenue_cube_vendor_payment", ref.REVENUE_CUBE_VENDOR_PAYMENT_SQL),
+    ("payment_mix_by_borough", ref.PAYMENT_MIX_BY_BOROUGH_SQL),
+    ("speed_by_hour_of_day", ref.SPEED_BY_HOUR_OF_DAY_SQL),
+    ("fare_percentiles_by_borough", ref.FARE_PERCENTILES_BY_BOROUGH_SQL),
+    ("airport_trips_summary", ref.AIRPORT_TRIPS_SUMMARY_SQL),
+    ("daily_kpis", ref.DAILY_KPIS_SQL),
+    ("zone_rank_within_borough", ref.ZONE_RANK_WITHIN_BOROUGH_SQL),
+    ("running_daily_revenue", ref.RUNNING_DAILY_REVENUE_SQL),
+    ("day_over_day_change", ref.DAY_OVER_DAY_CHANGE_SQL),
+    ("hourly_zone_demand", ref.HOURLY_ZONE_DEMAND_SQL),
+    ("od_matrix", ref.OD_MATRIX_SQL),
+    ("top_routes", ref.TOP_ROUTES_SQL),
+    ("unmatched_zone_trips", ref.UNMATCHED_ZONE_TRIPS_SQL),
+    ("inactive_zones", ref.INACTIVE_ZONES_SQL),
+    ("pickup_only_zones", ref.PICKUP_ONLY_ZONES_SQL),
+    ("surcharge_revenue_by_month", ref.SURCHARGE_REVENUE_BY_MONTH_SQL),
+    ("trips_in_progress_by_hour", ref.TRIPS_IN_PROGRESS_BY_HOUR_SQL),
+    ("zone_activity_sessions", ref.ZONE_ACTIVITY_SESSIONS_SQL),
+    ("enriched_trips", ref.ENRICHED_TRIPS_SQL),
+    ("source_month_mismatch", ref.SOURCE_MONTH_MISMATCH_SQL),
+    ("refund_dispute_summary", ref.REFUND_DISPUTE_SUMMARY_SQL),
+    ("store_and_forward_share", ref.STORE_AND_FORWARD_SHARE_SQL),
+    ("file_quality_counts", ref.FILE_QUALITY_COUNTS_SQL),
+    ("vendor_monthly_kpis", ref.VENDOR_MONTHLY_KPIS_SQL),
+    ("duplicate_trip_groups", ref.DUPLICATE_TRIP_GROUPS_SQL),
+    ("corrected_tip_deltas", ref.CORRECTED_TIP_DELTAS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_matches_sql(spark, name, sql):
+    folder = data_dir("sf0.01")
+    assert_same_rows(getattr(catalog, name)(spark, folder), folder, sql)
