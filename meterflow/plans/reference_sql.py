@@ -442,3 +442,39 @@ JOIN (SELECT {KEY_SQL}, _source_file, arg_min(tip_amount, _record_hash) AS tip
  AND o.PULocationID = r.PULocationID AND o.DOLocationID = r.DOLocationID
  AND o.trip_distance = r.trip_distance AND o.total_amount = r.total_amount
  AND o.payment_type IS NOT DISTINCT FROM r.payment_type""")
+
+INGEST_UNSEEN_FILES_SQL = """SELECT file_name, arg_max(dataset, landed_at) AS dataset,
+       arg_max(declared_month, landed_at) AS declared_month, max(landed_at) AS landed_at
+FROM landed_files
+WHERE (suffix(file_name, '.parquet') OR suffix(file_name, '.csv'))
+  AND file_name NOT IN (SELECT file_name FROM load_history WHERE status = 'SUCCEEDED')
+GROUP BY file_name"""
+
+RESUME_INTERRUPTED_LOAD_SQL = """SELECT file_name, run_id AS last_run_id, status AS last_status,
+       started_at AS last_started_at
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY started_at DESC, run_id DESC) AS rn
+      FROM load_history)
+WHERE rn = 1 AND status <> 'SUCCEEDED'"""
+
+RECONCILE_LANDED_FILES_SQL = """SELECT n.file_name, l.file_name IS NOT NULL AS listed,
+       CAST(coalesce(l.landings, 0) AS BIGINT) AS landings,
+       CAST(coalesce(t.trip_rows, 0) AS BIGINT) AS trip_rows,
+       n.file_name IN (SELECT file_name FROM load_history WHERE status = 'SUCCEEDED') AS loaded_ok
+FROM (SELECT file_name FROM landed_files WHERE dataset = 'green_taxi_trips'
+      UNION SELECT _source_file FROM trip_records) n
+LEFT JOIN (SELECT file_name, count(*) AS landings FROM landed_files
+           WHERE dataset = 'green_taxi_trips' GROUP BY 1) l USING (file_name)
+LEFT JOIN (SELECT _source_file AS file_name, count(*) AS trip_rows FROM trip_records GROUP BY 1) t
+  USING (file_name)"""
+
+REPROCESS_MONTH_SQL = """SELECT VendorID, lpep_pickup_datetime, total_amount, tip_amount, _source_file,
+       '20260702T020000Z' AS _ingestion_run_id, '2026-03' AS _source_year_month
+FROM trip_records
+WHERE regexp_extract(_source_file, '^green_tripdata_(\\d{4}-\\d{2})\\.parquet$', 1) = '2026-03'"""
+
+SILVER_BY_PICKUP_DATE_SQL = _over_silver("""SELECT _record_hash, _source_file, lpep_pickup_datetime, total_amount,
+       CAST(lpep_pickup_datetime AS DATE) AS pickup_date
+FROM silver""")
+
+COMPACT_SILVER_FILES_SQL = _over_silver("""SELECT _record_hash, _source_file, _source_year_month, total_amount
+FROM silver""")

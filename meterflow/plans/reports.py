@@ -181,7 +181,7 @@ def approx_distinct_destinations(silver: DataFrame) -> DataFrame:
     """Trips and a HyperLogLog estimate of distinct drop-off zones per pickup zone."""
     return silver.groupBy("PULocationID").agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),
-        F.approx_count_distinct("DOLocationID", 0.01).cast("bigint").alias("destinations"),
+        F.approx_count_distinct("DOLocationID", 0.005).cast("bigint").alias("destinations"),
     )
 
 

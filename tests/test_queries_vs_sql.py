@@ -63,3 +63,18 @@ REPORT_CASES = [
 def test_report_matches_sql(spark, name, sql):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(catalog, name)(spark, folder), folder, sql)
+
+JOB_CASES = [
+    ("ingest_unseen_files", ref.INGEST_UNSEEN_FILES_SQL),
+    ("resume_interrupted_load", ref.RESUME_INTERRUPTED_LOAD_SQL),
+    ("reconcile_landed_files", ref.RECONCILE_LANDED_FILES_SQL),
+    ("reprocess_month", ref.REPROCESS_MONTH_SQL),
+    ("silver_by_pickup_date", ref.SILVER_BY_PICKUP_DATE_SQL),
+    ("compact_silver_files", ref.COMPACT_SILVER_FILES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
+def test_job_matches_sql(spark, name, sql):
+    folder = data_dir("sf0.01")
+    assert_same_rows(getattr(catalog, name)(spark, folder), folder, sql)
