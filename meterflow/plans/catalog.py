@@ -474,3 +474,21 @@ def compact_silver_files(spark: SparkSession, folder: str) -> DataFrame:
     location = ops.current_location(spark, root)
     layer = silver_layer.read_valid(spark, location)
     return layer.select("_record_hash", "_source_file", "_source_year_month", "total_amount")
+
+
+# ---------------------------------------------------------------- trip network
+
+
+def zone_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones grouped by trip links in either direction."""
+    return reports.zone_connected_components(silver(spark, folder))
+
+
+def zone_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted PageRank of zones over trip flows."""
+    return reports.zone_flow_pagerank(silver(spark, folder))
+
+
+def zone_travel_time_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Fastest typical travel time from the busiest pickup zone."""
+    return reports.zone_travel_time_paths(silver(spark, folder))

@@ -552,3 +552,59 @@ def enriched_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
         decode(F.col("payment_type"), PAYMENT_LABELS, UNKNOWN_PAYMENT).alias("payment_label"),
         "total_amount",
     )
+
+
+# ------------------------------------------------------------ trip network
+
+
+def zone_edges(silver: DataFrame) -> DataFrame:
+    """Trip counts per directed zone pair (bounded by the zone count squared)."""
+    return silver.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+
+
+def zone_connected_components(silver: DataFrame) -> DataFrame:
+    """Each zone with the smallest zone id of its trip-linked component."""
+    from meterflow.operators.graph import connected_components
+
+    comps = connected_components(zone_edges(silver))
+    return comps.select(F.col("id").cast("int").alias("location_id"), F.col("component").cast("int"))
+
+
+def zone_flow_pagerank(silver: DataFrame) -> DataFrame:
+    """Weighted PageRank of zones over trip counts between different zones."""
+    from meterflow.operators.graph import pagerank
+
+    edges = zone_edges(silver)
+    links = edges.select(
+        "src",
+        F.when(F.col("src") != F.col("dst"), F.col("dst")).alias("dst"),
+        F.when(F.col("src") != F.col("dst"), F.col("weight")).otherwise(0).alias("weight"),
+    )
+    also_targets = edges.select(F.col("dst").alias("src"), F.lit(None).cast("int").alias("dst"), F.lit(0).alias("weight"))
+    ranks = pagerank(links.unionByName(also_targets))
+    return ranks.select(F.col("id").cast("int").alias("location_id"), "rank")
+
+
+def zone_travel_time_paths(silver: DataFrame) -> DataFrame:
+    """Least typical travel time (sum of mean edge minutes) from the busiest
+    pickup zone to every zone it reaches, with the fewest hops among ties."""
+    from meterflow.operators.graph import shortest_paths
+
+    minutes = duration_minutes()
+    timed = silver.where((minutes >= 1) & (minutes <= 180) & (F.col("PULocationID") != F.col("DOLocationID")))
+    edges = timed.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+        F.avg(minutes).alias("weight")
+    )
+    busiest = top_k(
+        silver.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n")),
+        1,
+        [F.col("n").desc(), F.col("PULocationID").asc()],
+    ).select(F.col("PULocationID").alias("id"))
+    paths = shortest_paths(edges, busiest)
+    return paths.select(
+        F.col("id").cast("int").alias("location_id"),
+        F.col("dist").alias("minutes"),
+        F.col("hops").cast("int"),
+    )
