@@ -20,6 +20,7 @@ from meterflow.operators.quality import valid_rows, violations
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
+from meterflow.plans import models
 from meterflow.plans import operations as ops
 from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
@@ -492,3 +493,41 @@ def zone_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def zone_travel_time_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Fastest typical travel time from the busiest pickup zone."""
     return reports.zone_travel_time_paths(silver(spark, folder))
+
+
+# ---------------------------------------------------------------- models
+
+
+def tip_rate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Tip-rate model of card trips scored on the last month."""
+    return models.tip_rate_model(silver(spark, folder), zones(spark, folder))
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-duration model scored on the last month."""
+    return models.trip_duration_model(silver(spark, folder), zones(spark, folder))
+
+
+def fare_amount_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare model scored on the last month."""
+    return models.fare_amount_model(silver(spark, folder))
+
+
+def payment_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Card-versus-cash classifier scored on the last month."""
+    return models.payment_type_classifier(silver(spark, folder), zones(spark, folder))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly pickup forecast per zone for the last month."""
+    return models.zone_demand_forecast(silver(spark, folder))
+
+
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones clustered by weekly demand shape."""
+    return models.zone_demand_clusters(silver(spark, folder))
+
+
+def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with a positive fare scored for how unusual its fare is."""
+    return models.fare_anomaly_scores(silver(spark, folder))
