@@ -22,6 +22,7 @@ from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
 from meterflow.plans import models
 from meterflow.plans import operations as ops
+from meterflow.plans import pipeline
 from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
 from meterflow.plans.trips import TRIP_RULES
@@ -531,3 +532,20 @@ def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip with a positive fare scored for how unusual its fare is."""
     return models.fare_anomaly_scores(silver(spark, folder))
+
+
+# ---------------------------------------------------------------- layer jobs
+
+
+def gold_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold job over silver trips and bronze zones; row counts of the three reports."""
+    z = bronze_layer.bronze_zones(zones(spark, folder), RUN_ID, RUN_TIME)
+    return pipeline.refresh_gold(spark, silver(spark, folder), z, f"{run_folder(spark, 'gold')}")
+
+
+def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files through bronze, silver and gold; row counts of every table written."""
+    layout = pipeline.Layout(run_folder(spark, "pipeline"))
+    return pipeline.landing_to_gold(
+        spark, trips(spark, folder), zones(spark, folder), layout, RUN_ID, RUN_ID, RUN_TIME
+    )
