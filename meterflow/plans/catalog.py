@@ -48,9 +48,10 @@ def bronze(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_layer.bronze_trips(trips(spark, folder), RUN_ID, RUN_TIME)
 
 
-def silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver trips as the silver job stores them (lazy)."""
-    return silver_layer.silver_trips(bronze(spark, folder), RUN_ID, RUN_TIME)
+def silver(spark: SparkSession, folder: str, fingerprint: bool = False) -> DataFrame:
+    """Silver trips as the silver job stores them (lazy); the ``_record_hash``
+    column only when ``fingerprint`` is set (the surviving rows are the same)."""
+    return silver_layer.silver_trips(bronze(spark, folder), RUN_ID, RUN_TIME, fingerprint)
 
 
 # ---------------------------------------------------------------- bronze
@@ -338,7 +339,7 @@ def zone_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every silver trip with zone names, date, time of day and payment label."""
-    return reports.enriched_trips(silver(spark, folder), zones(spark, folder))
+    return reports.enriched_trips(silver(spark, folder, fingerprint=True), zones(spark, folder))
 
 
 # ---------------------------------------------------------------- feed health
@@ -452,7 +453,7 @@ def reconcile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def silver_by_pickup_date(spark: SparkSession, folder: str) -> DataFrame:
     """Silver trips stored by pickup date; returns the stored rows."""
     out = f"{run_folder(spark, 'silver_by_date')}/trips"
-    ops.store_by_pickup_date(silver(spark, folder), out)
+    ops.store_by_pickup_date(silver(spark, folder, fingerprint=True), out)
     stored = spark.read.parquet(out)
     return stored.select(
         "_record_hash",
@@ -531,7 +532,7 @@ def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip with a positive fare scored for how unusual its fare is."""
-    return models.fare_anomaly_scores(silver(spark, folder))
+    return models.fare_anomaly_scores(silver(spark, folder, fingerprint=True))
 
 
 # ---------------------------------------------------------------- layer jobs
@@ -540,7 +541,7 @@ def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def gold_layer_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The gold job over silver trips and bronze zones; row counts of the three reports."""
     z = bronze_layer.bronze_zones(zones(spark, folder), RUN_ID, RUN_TIME)
-    return pipeline.refresh_gold(spark, silver(spark, folder), z, f"{run_folder(spark, 'gold')}")
+    return pipeline.refresh_gold(spark, silver(spark, folder, fingerprint=True), z, f"{run_folder(spark, 'gold')}")
 
 
 def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:

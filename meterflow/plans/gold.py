@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.codes import decode
+from meterflow.functions.lineage import record_hash
 from meterflow.functions.numeric import round_half_up, safe_ratio
 from meterflow.functions.timeparts import wall_clock, wall_date
+from meterflow.operators.dedup import keep_first_lazy
 from meterflow.operators.enrich import bounded_broadcast, require_unique_key
 from meterflow.operators.measures import top_k, top_per_group
 from meterflow.plans.trips import CARD, PAYMENT_LABELS, PICKUP, UNKNOWN_PAYMENT
@@ -59,18 +61,25 @@ def revenue_by_pickup_zone(silver: DataFrame, zones: DataFrame, k: int = REVENUE
 
 
 def _daily_winner_order():
-    return [
-        F.col("total_amount").desc(),
-        F.col(PICKUP).asc(),
-        F.col("_record_hash").asc(),
-    ]
+    return [F.col("total_amount").desc(), F.col(PICKUP).asc()]
 
 
 def daily_winners(silver: DataFrame) -> DataFrame:
     """Each pickup day's most expensive trip (NaN highest), then earliest pickup,
-    then smallest fingerprint. Only the columns the reports need are carried."""
-    slim = silver.where(F.col(PICKUP).isNotNull()).select(
-        wall_date(F.col(PICKUP)).alias("trip_date"),
+    then smallest fingerprint. Only the columns the reports need are carried,
+    plus the winner's fingerprint.
+
+    The fingerprint is computed only where total and pickup tie within a
+    day, unless ``silver`` already carries it.
+    """
+    dated = silver.where(F.col(PICKUP).isNotNull()).withColumn("trip_date", wall_date(F.col(PICKUP)))
+    if "_record_hash" in silver.columns:
+        best = top_per_group(dated, ["trip_date"], _daily_winner_order() + [F.col("_record_hash").asc()], 1)
+    else:
+        best = keep_first_lazy(dated, ["trip_date"], _daily_winner_order(), record_hash(silver))
+        best = best.withColumn("_record_hash", record_hash(silver))
+    return best.select(
+        "trip_date",
         PICKUP,
         "PULocationID",
         "DOLocationID",
@@ -79,7 +88,6 @@ def daily_winners(silver: DataFrame) -> DataFrame:
         "payment_type",
         "_record_hash",
     )
-    return top_per_group(slim, ["trip_date"], _daily_winner_order(), 1)
 
 
 def _with_role_names(df: DataFrame, zones: DataFrame) -> DataFrame:

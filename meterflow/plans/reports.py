@@ -223,7 +223,7 @@ def sampled_revenue_by_borough(
     """Revenue and trips per pickup borough estimated from a seeded sample."""
     finite = silver.where(~F.isnan("total_amount") & ~F.col("total_amount").isin(
         float("inf"), float("-inf")))
-    sample = sample_rows(finite, fraction, seed, ["_source_file", "_record_hash"])
+    sample = sample_rows(finite, fraction, seed, ["_source_file", *BUSINESS_KEY])
     per_id = sample.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s")
     )
