@@ -31,32 +31,3 @@ def keep_first(
     rank = F.row_number().over(Window.partitionBy(*present).orderBy(*order))
     return df.withColumn("__rank", rank).where(F.col("__rank") == 1).drop("__rank")
 
-
-def keep_first_lazy(
-    df: DataFrame,
-    key: Sequence[str | Column],
-    order: Sequence[Column],
-    tie_break: Column,
-) -> DataFrame:
-    """Keep one row per ``key``: the first by ``order``, and among rows tied on
-    ``order`` the one with the smallest ``tie_break``.
-
-    ``tie_break`` (for example a SHA-256 fingerprint) is evaluated only for
-    rows that actually tie, so an expensive tie-breaker costs nothing for the
-    vast majority of keys. All three windows share one partitioning by
-    ``key``, so the rows are shuffled once; ``rank() = 1`` lets the planner
-    drop losing rows map-side before that shuffle.
-    """
-    if not key:
-        raise ValueError("an empty key would collapse the table to one row")
-    by_key = Window.partitionBy(*key)
-    leaders = (
-        df.withColumn("__lead", F.rank().over(by_key.orderBy(*order)))
-        .where(F.col("__lead") == 1)
-        .withColumn("__ties", F.count(F.lit(1)).over(by_key))
-    )
-    broken = leaders.withColumn("__tb", F.when(F.col("__ties") > 1, tie_break))
-    pick = F.row_number().over(by_key.orderBy(F.col("__tb").asc_nulls_last()))
-    return broken.withColumn("__pick", pick).where(F.col("__pick") == 1).drop(
-        "__lead", "__ties", "__tb", "__pick"
-    )

@@ -19,7 +19,7 @@ from meterflow.operators.audit import (
     errors_by_type,
     summary_metrics,
 )
-from meterflow.operators.dedup import keep_first, keep_first_lazy
+from meterflow.operators.dedup import keep_first
 from meterflow.operators.quality import (
     ERRORS,
     invalid_rows,
@@ -70,26 +70,15 @@ def deduplicate(valid: DataFrame) -> DataFrame:
     return keep_first(valid, BUSINESS_KEY, dedup_order())
 
 
-def silver_trips(
-    bronze: DataFrame, run_id: str, run_time: datetime, fingerprint: bool = True
-) -> DataFrame:
+def silver_trips(bronze: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
     """Valid, deduplicated trips (lazy): what the silver job stores.
 
-    With ``fingerprint=False`` the ``_record_hash`` column is left out and the
-    fingerprint is computed only to break ties between rows of one key in
-    one file; the surviving rows are the same. Reports that do not show the
-    fingerprint use this form and skip hashing every row.
+    Every row is fingerprinted before the dedup. The fingerprint orders rows
+    of one key within a file, and because the order is total, exact copies
+    -- however many, even a third of all rows -- collapse to one row per
+    task before the shuffle.
     """
-    if fingerprint:
-        return stamp_run(deduplicate(valid_rows(tag_trips(bronze))), run_id, run_time)
-    checked = tag_rules(bronze, TRIP_RULES)
-    survivors = keep_first_lazy(
-        valid_rows(checked),
-        BUSINESS_KEY,
-        [F.col("_source_file").asc_nulls_last()],
-        record_hash(bronze),
-    )
-    return stamp_run(survivors, run_id, run_time)
+    return stamp_run(deduplicate(valid_rows(tag_trips(bronze))), run_id, run_time)
 
 
 def quarantine(bronze: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
