@@ -3,7 +3,7 @@
 import pytest
 
 from meterflow.plans import catalog
-from meterflow.plans import reference_sql as ref
+from meterflow.plans import plain_sql as ref
 from tests.support import assert_same_rows, data_dir
 
 CASES = [
