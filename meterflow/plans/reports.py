@@ -393,42 +393,53 @@ def top_routes(silver: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def _zone_ends(silver: DataFrame) -> DataFrame:
+    """Each trip's two ends as rows (role, location_id, total_amount), from one pass."""
+    ends = F.array(
+        F.struct(F.lit("pickup").alias("role"), F.col("PULocationID").alias("location_id")),
+        F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id")),
+    )
+    return silver.select(F.inline(ends), "total_amount")
+
+
 def unmatched_zone_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per pickup or drop-off id that the lookup does not hold."""
     known = bounded_broadcast(zones.select(F.col("LocationID").alias("_zid")).distinct())
-    parts = []
-    for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
-        per_id = silver.groupBy(F.col(column).alias("location_id")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("trip_count"),
-            F.sum("total_amount").alias("revenue"),
-        )
-        missing = per_id.join(known, per_id.location_id == known._zid, "left_anti")
-        parts.append(missing.select(F.lit(role).alias("role"), "location_id", "trip_count", "revenue"))
-    return parts[0].unionByName(parts[1])
+    per_id = _zone_ends(silver).groupBy("role", "location_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trip_count"),
+        F.sum("total_amount").alias("revenue"),
+    )
+    missing = per_id.join(known, per_id.location_id == known._zid, "left_anti")
+    return missing.select("role", "location_id", "trip_count", "revenue")
 
 
-def _used_ids(silver: DataFrame) -> DataFrame:
-    pu = silver.select(F.col("PULocationID").alias("id"))
-    do = silver.select(F.col("DOLocationID").alias("id"))
-    return pu.unionByName(do).where(F.col("id").isNotNull()).distinct()
+def _end_usage(silver: DataFrame) -> DataFrame:
+    """Per zone id: whether it is used as pickup and as drop-off (one pass, bounded by zones)."""
+    return (
+        _zone_ends(silver)
+        .where(F.col("location_id").isNotNull())
+        .groupBy("location_id")
+        .agg(
+            F.max(F.col("role") == "pickup").alias("as_pickup"),
+            F.max(F.col("role") == "dropoff").alias("as_dropoff"),
+        )
+    )
 
 
 def inactive_zones(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Lookup zones never used as pickup or drop-off by a silver trip."""
-    used = _used_ids(silver)
+    used = _end_usage(silver).select("location_id")
     listed = zones.where(F.col("LocationID").isNotNull())
-    return listed.join(used, listed.LocationID == used.id, "left_anti").select(
+    return listed.join(used, listed.LocationID == used.location_id, "left_anti").select(
         "LocationID", "Borough", "Zone"
     )
 
 
 def pickup_only_zones(silver: DataFrame) -> DataFrame:
     """Zone ids seen only as pickup, or only as drop-off."""
-    pu = silver.select(F.col("PULocationID").alias("location_id")).distinct().withColumn("_p", F.lit(1))
-    do = silver.select(F.col("DOLocationID").alias("location_id")).distinct().withColumn("_d", F.lit(1))
-    both = pu.join(do, "location_id", "full")
-    side = F.when(F.col("_d").isNull(), "pickup_only").when(F.col("_p").isNull(), "dropoff_only")
-    return both.select(F.col("location_id").cast("int"), side.alias("side")).where(
+    usage = _end_usage(silver)
+    side = F.when(~F.col("as_dropoff"), "pickup_only").when(~F.col("as_pickup"), "dropoff_only")
+    return usage.select(F.col("location_id").cast("int"), side.alias("side")).where(
         F.col("side").isNotNull()
     )
 
@@ -469,22 +480,21 @@ def trips_in_progress_by_hour(
     first = F.when(F.col(PICKUP) == pickup_hour, pickup_hour).otherwise(pickup_hour + hour)
     drop_hour = hour_start(F.col(DROPOFF))
     after = F.when(F.col(DROPOFF) == drop_hour, drop_hour).otherwise(drop_hour + hour)
-    events = short.select(
-        "PULocationID", first.alias("start_h"), after.alias("end_h")
-    ).where(F.col("start_h") < F.col("end_h"))
-    deltas = events.select("PULocationID", F.col("start_h").alias("h"), F.lit(1).alias("d")).unionByName(
-        events.select("PULocationID", F.col("end_h").alias("h"), F.lit(-1).alias("d"))
-    )
-    per_id = deltas.groupBy("PULocationID", "h").agg(F.sum("d").alias("d"))
+    # One pass over the trips: a trip's +1/-1 events, plus a marker row (no
+    # hour) so that a pickup zone counts as seen even when its trips cover no
+    # hour start.
+    seen = F.struct(F.lit(None).cast("timestamp_ntz").alias("h"), F.lit(0).alias("d"))
+    spans = F.array(
+        F.struct(first.alias("h"), F.lit(1).alias("d")),
+        F.struct(after.alias("h"), F.lit(-1).alias("d")),
+        seen,
+    )
+    marks = F.when(first < after, spans).otherwise(F.array(seen))
+    events = short.select("PULocationID", F.inline(marks))
+    per_id = events.groupBy("PULocationID", "h").agg(F.sum("d").alias("d"))
     named = _name_ids(per_id, "PULocationID", zones, F.col("Borough").alias("borough"))
-    per_borough = named.groupBy("borough", "h").agg(F.sum("d").alias("d"))
-
-    boroughs_seen = _name_ids(
-        short.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n")),
-        "PULocationID",
-        zones,
-        F.col("Borough").alias("borough"),
-    ).select("borough").distinct()
+    per_borough = named.where(F.col("h").isNotNull()).groupBy("borough", "h").agg(F.sum("d").alias("d"))
+    boroughs_seen = named.select("borough").distinct()
     grid = boroughs_seen.select(
         "borough",
         F.explode(
