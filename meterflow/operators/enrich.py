@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def role_view(
-    dim: DataFrame, role: str, key: str, columns: dict[str, str]
-) -> DataFrame:
-    """Project a dimension for one role: ``key`` becomes ``{role}_{key_alias}`` etc.
+def role_view(dim: DataFrame, role: str, columns: dict[str, str]) -> DataFrame:
+    """Project a dimension for one role of a role-playing join.
 
-    ``columns`` maps dimension column -> suffix, e.g. ``{"LocationID": "location_id"}``.
+    ``columns`` maps dimension column -> suffix; each becomes ``{role}_{suffix}``,
+    e.g. ``{"LocationID": "id", "Zone": "zone"}`` gives ``pickup_id``, ``pickup_zone``.
     """
     return dim.select(*[F.col(c).alias(f"{role}_{suffix}") for c, suffix in columns.items()])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.codes import decode
 from meterflow.functions.numeric import round_half_up, safe_ratio
 from meterflow.functions.timeparts import wall_clock, wall_date
-from meterflow.operators.enrich import bounded_broadcast, require_unique_key
+from meterflow.operators.enrich import bounded_broadcast, require_unique_key, role_view
 from meterflow.operators.measures import top_k, top_per_group
 from meterflow.plans.trips import CARD, PAYMENT_LABELS, PICKUP, UNKNOWN_PAYMENT
 from meterflow.sources.sinks import replace_single_file
@@ -83,12 +83,12 @@ def daily_winners(silver: DataFrame) -> DataFrame:
 
 
 def _with_role_names(df: DataFrame, zones: DataFrame) -> DataFrame:
-    names = _zone_names(zones, ["Zone"])
-    pu = names.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pickup_zone"))
-    do = names.select(F.col("LocationID").alias("_do_id"), F.col("Zone").alias("dropoff_zone"))
-    out = df.join(pu, df.PULocationID == pu._pu_id, "left")
-    out = out.join(do, out.DOLocationID == do._do_id, "left")
-    return out.drop("_pu_id", "_do_id")
+    """Pickup and drop-off zone names from the lookup, one left join per role."""
+    out = df
+    for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        names = bounded_broadcast(role_view(zones, role, {"LocationID": "id", "Zone": "zone"}))
+        out = out.join(names, out[column] == names[f"{role}_id"], "left").drop(f"{role}_id")
+    return out
 
 
 def daily_top_trip(silver: DataFrame, zones: DataFrame) -> DataFrame:

@@ -73,10 +73,10 @@ def load_files(
     """Load the trip rows of ``files`` into bronze, replacing the months they
     fill, and record each file as loaded. Returns the audit of this run.
 
-    The file list is small (one row per landed file) and is broadcast for a
-    semi join, so only the chosen files' rows are read onward.
+    The file list (one row per landed file) is broadcast for a semi join
+    once its size is checked, so only the chosen files' rows are read onward.
     """
-    chosen = F.broadcast(files.select(F.col("file_name").alias("_source_file")).distinct())
+    chosen = bounded_broadcast(files.select(F.col("file_name").alias("_source_file")).distinct())
     rows = trips.join(chosen, "_source_file", "left_semi")
     audit = bronze_layer.ingest_trips(spark, rows, bronze_dir, run_id, run_time)
     append_rows(history_rows(files.select("file_name"), run_id, run_time, run_time), history_dir)

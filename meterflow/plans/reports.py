@@ -30,7 +30,7 @@ from meterflow.operators.distribution import (
     nearest_rank_percentiles,
     value_histogram,
 )
-from meterflow.operators.enrich import bounded_broadcast
+from meterflow.operators.enrich import bounded_broadcast, lookup_join, role_view
 from meterflow.operators.measures import top_k
 from meterflow.operators.sessions import gap_sessions
 from meterflow.plans.trips import (
@@ -58,10 +58,9 @@ def _names(zones: DataFrame, *columns: str) -> DataFrame:
     return bounded_broadcast(zones.select(F.col("LocationID").alias("_zid"), *columns))
 
 
-def _name_ids(per_id: DataFrame, id_column: str, zones: DataFrame, *columns: str) -> DataFrame:
+def _name_ids(per_id: DataFrame, id_column: str, zones: DataFrame, *columns) -> DataFrame:
     """Left-join lookup attributes onto rows keyed by a zone id (NULL when unmatched)."""
-    names = _names(zones, *columns)
-    return per_id.join(names, per_id[id_column] == names["_zid"], "left").drop("_zid")
+    return lookup_join(per_id, zones.select("LocationID", *columns), id_column, "LocationID")
 
 
 def file_month(file_name_col: str = "_source_file"):
@@ -541,11 +540,11 @@ def zone_activity_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFram
 
 def enriched_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Every silver trip with zone names per role, trip date, time of day and payment label."""
-    attrs = ["Borough", "Zone", "service_zone"]
-    pu = _names(zones, *[F.col(c).alias(f"pickup_{s}") for c, s in zip(attrs, ["borough", "zone", "service_zone"])])
-    do = _names(zones, *[F.col(c).alias(f"dropoff_{s}") for c, s in zip(attrs, ["borough", "zone", "service_zone"])])
-    out = silver.join(pu, silver.PULocationID == pu._zid, "left").drop("_zid")
-    out = out.join(do, out.DOLocationID == do._zid, "left").drop("_zid")
+    attrs = {"LocationID": "id", "Borough": "borough", "Zone": "zone", "service_zone": "service_zone"}
+    out = silver
+    for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        names = bounded_broadcast(role_view(zones, role, attrs))
+        out = out.join(names, out[column] == names[f"{role}_id"], "left").drop(f"{role}_id")
     return out.select(
         "_record_hash",
         "_source_file",
