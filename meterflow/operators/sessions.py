@@ -3,10 +3,12 @@
 A session starts at a key's first event and whenever an event comes more
 than ``gap`` after the previous one. Sorting a whole key in one task would
 put a hot key (a third of all rows) on one executor, so the timeline is
-first cut into chunks (key, chunk): sessions are found inside each chunk in
+first cut into chunks (key, hour): sessions are found inside each chunk in
 parallel and summarised, then the summaries -- far fewer rows than events --
 are sessionised again per key, merging pieces whose gap is within ``gap``.
-The result equals sessionising each key's full timeline.
+The result equals sessionising each key's full timeline for any cut: a
+piece never spans a real gap, and two pieces merge exactly when no gap
+larger than ``gap`` separates them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.timeparts import hour_start
+
 
 def _sessionise(
     df: DataFrame,
@@ -53,9 +57,10 @@ def gap_sessions(
     ``measures`` maps output names to additive aggregate expressions built
     from ``F.count``/``F.sum`` (they are re-added when pieces merge).
     Returns key, ``first`` (first event), ``last`` (last event) and the measures.
-    ``chunk`` defaults to the event's calendar date.
+    ``chunk`` defaults to the event's clock hour, so a key with a third of
+    all events still splits into one task-sized piece per hour.
     """
-    piece_col = chunk if chunk is not None else F.to_date(F.col(ts))
+    piece_col = chunk if chunk is not None else hour_start(F.col(ts))
     events = df.where(F.col(ts).isNotNull() & F.col(key).isNotNull()).withColumn(
         "_chunk", piece_col
     )
