@@ -93,27 +93,6 @@ def summary_metrics(
     return spark.createDataFrame(rows, QUALITY_AUDIT_SCHEMA)
 
 
-def summary_metrics_from(
-    counts_row: DataFrame,
-    names: list[str],
-    dataset: str,
-    layer: str,
-    run_id: str,
-    run_time: datetime,
-) -> DataFrame:
-    """Unpivot a one-row DataFrame of counts into metric rows, without collecting it."""
-    long = counts_row.select(*names).unpivot([], names, "metric_name", "metric_value")
-    return long.select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(layer).alias("layer"),
-        F.col("metric_name"),
-        F.lit(None).cast("string").alias("error_type"),
-        F.col("metric_value").cast("bigint"),
-        F.lit(run_id).alias("quality_run_id"),
-        F.lit(run_time).cast("timestamp").alias("audited_at_utc"),
-    )
-
-
 def errors_by_type(
     quarantine: DataFrame,
     dataset: str,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +61,3 @@ def require_unique_key(dim: DataFrame, key: str) -> None:
         shown = ", ".join(f"{r[key]} x{r['row_count']}" for r in bad)
         raise ValueError(f"lookup key {key} is not unique: {shown}")
 
-
-def select_existing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in columns if c in df.columns])

@@ -12,10 +12,12 @@ from meterflow.operators.audit import INGESTION_AUDIT_SCHEMA, file_counts
 from meterflow.plans.trips import (
     BRONZE_MONTH_PATTERN,
     BRONZE_TRIP_SCHEMA,
+    REQUIRED_TRIP_COLUMNS,
     TRIP_DATASET,
     ZONE_DATASET,
     ZONE_FILE,
 )
+from meterflow.sources.landing import require_columns
 from meterflow.sources.sinks import append_rows, read_layer, replace_partitions, replace_table
 
 
@@ -39,8 +41,11 @@ def stamp_lineage(
 def bronze_trips(landed: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
     """Landed trip rows, unchanged and with copies, plus lineage and the source month.
 
-    ``landed`` must carry ``_source_file`` (the base name of each row's file).
+    ``landed`` must carry ``_source_file`` (the base name of each row's file)
+    and the columns the rules, the dedup key and the reports use; any other
+    column passes through unchanged.
     """
+    require_columns(landed, REQUIRED_TRIP_COLUMNS)
     stamped = stamp_lineage(landed, TRIP_DATASET, run_id, run_time)
     return stamped.withColumn(
         "_source_year_month", period_from_name(F.col("_source_file"), BRONZE_MONTH_PATTERN)

@@ -178,6 +178,3 @@ def current_location(spark: SparkSession, root: str) -> str:
     """Where readers of a compacted layer should read (the pointer's one value)."""
     return spark.read.parquet(f"{root}/_current").first()["location"]
 
-
-def bronze_months(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA)

@@ -95,6 +95,12 @@ TRIP_SCHEMA = StructType(
     ]
 )
 
+# Columns a trip delivery must have: rule inputs, the dedup key and the file name.
+REQUIRED_TRIP_COLUMNS = StructType(
+    [f for f in TRIP_SCHEMA.fields if f.name in set(BUSINESS_KEY)]
+    + [StructField("_source_file", StringType())]
+)
+
 ZONE_SCHEMA = StructType(
     [
         StructField("LocationID", IntegerType()),

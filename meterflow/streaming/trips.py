@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.lineage import period_from_name
 from meterflow.functions.timeparts import wall_month
 from meterflow.operators.quality import ERRORS, tag_rules, valid_rows
-from meterflow.plans.bronze import stamp_lineage
 from meterflow.plans.silver import tag_trips
 from meterflow.plans.trips import (
     BRONZE_MONTH_PATTERN,
