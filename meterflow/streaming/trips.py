@@ -38,13 +38,15 @@ def trip_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     """Trip rows of files landing in ``landing_dir``, oldest file first.
 
     A file name seen once is not read again, so a file landed twice under
-    the same name enters once. ``_source_file`` is the base name captured
+    the same name enters once; files are not skipped for their age, so a
+    late delivery is still read. ``_source_file`` is the base name captured
     at the scan.
     """
     rows = (
         spark.readStream.schema(TRIP_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "3650d")
         .option("pathGlobFilter", "*.parquet")
         .parquet(landing_dir)
     )
