@@ -398,6 +398,8 @@ def ingest_unseen_files(spark: SparkSession, folder: str) -> DataFrame:
     history_dir = f"{out}/load_history"
     append_rows(load_history(spark, folder), history_dir)
     ops.load_files(spark, chosen, trips(spark, folder), f"{out}/bronze", history_dir, RUN_ID, RUN_TIME)
+    if chosen.where(F.col("dataset") == "taxi_zone_lookup").limit(1).count():
+        bronze_layer.ingest_zones(spark, zones(spark, folder), f"{out}/bronze_zones", RUN_ID, RUN_TIME)
     return chosen
 
 
