@@ -34,8 +34,15 @@ def read_delivered_files(
 
 
 def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file with a header row and inferred column types."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    """Read a CSV file with a header row and inferred column types, keeping
+    every value's text as written (no trimming of leading or trailing spaces)."""
+    return spark.read.csv(
+        path,
+        header=True,
+        inferSchema=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def require_columns(df: DataFrame, schema: StructType) -> DataFrame:
