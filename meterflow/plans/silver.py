@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
@@ -22,6 +22,7 @@ from meterflow.operators.audit import (
 from meterflow.operators.dedup import keep_first
 from meterflow.operators.quality import (
     ERRORS,
+    any_broken,
     invalid_rows,
     quarantine_rows,
     tag_rules,
@@ -107,27 +108,26 @@ def build_silver(
     """Run the silver job: write valid trips and the quarantine, append the audit.
 
     Both tables are rebuilt whole, so a rule that stops firing leaves no old
-    quarantine partition behind. Summary counts are observed while the valid
-    side is written, so they cost no extra pass over bronze; the per-code
+    quarantine partition behind. The counts come from what was written (row
+    counts of the stored valid table and of bronze, and invalid rows from a
+    scan of the rule columns only) rather than from accumulators, which a
+    re-run stage after a lost executor could count twice; the per-code
     counts are read from the quarantine's partition column.
     """
     tagged = tag_trips(bronze)
-    seen = Observation("silver_input")
-    kept = Observation("silver_kept")
-    observed = tagged.observe(
-        seen,
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.size(ERRORS) > 0).alias("invalid"),
-    )
-    valid = deduplicate(valid_rows(observed)).observe(kept, F.count(F.lit(1)).alias("valid"))
+    valid = deduplicate(valid_rows(tagged))
     replace_table(stamp_run(valid, run_id, run_time), valid_dir, ["_source_year_month"])
 
     bad = quarantine_rows(stamp_run(invalid_rows(tagged), run_id, run_time))
     replace_table(bad, quarantine_dir, ["error_type"])
 
-    total = int(seen.get["total"])
-    invalid = int(seen.get["invalid"])
-    valid_count = int(kept.get["valid"])
+    counts_row = bronze.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(any_broken(TRIP_RULES)).alias("invalid"),
+    ).first()
+    total = int(counts_row["total"])
+    invalid = int(counts_row["invalid"])
+    valid_count = read_valid(spark, valid_dir).count()
     counts = {
         TOTAL_RECORDS: total,
         VALID_RECORDS: valid_count,
