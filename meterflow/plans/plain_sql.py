@@ -246,16 +246,25 @@ GROUP BY z.Borough""")
 SPEED_BY_HOUR_OF_DAY_SQL = _over_silver(f"""SELECT CAST(isodow(lpep_pickup_datetime) AS INTEGER) AS weekday,
        CAST(hour(lpep_pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips,
        sum(trip_distance) / (sum(epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 3600000000.0) AS mph,
-       quantile_disc({MINUTES_SQL}, 0.5) AS median_minutes
-FROM silver
-WHERE trip_distance > 0
-  AND epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime) <= CAST(21600000000 AS BIGINT)
+       min(minutes) FILTER (WHERE rk * 2 >= n) AS median_minutes
+FROM (SELECT *, {MINUTES_SQL} AS minutes,
+             row_number() OVER (PARTITION BY isodow(lpep_pickup_datetime), hour(lpep_pickup_datetime)
+                                ORDER BY {MINUTES_SQL}) AS rk,
+             count(*) OVER (PARTITION BY isodow(lpep_pickup_datetime), hour(lpep_pickup_datetime)) AS n
+      FROM silver
+      WHERE trip_distance > 0
+        AND epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime) <= CAST(21600000000 AS BIGINT))
 GROUP BY 1, 2""")
 
-FARE_PERCENTILES_BY_BOROUGH_SQL = _over_silver("""SELECT borough, CAST(count(*) AS BIGINT) AS trips,
-       quantile_disc(total_amount, 0.5) AS p50, quantile_disc(total_amount, 0.9) AS p90,
-       quantile_disc(total_amount, 0.99) AS p99
-FROM (SELECT z.Borough AS borough, s.total_amount
+# Nearest rank: the k-th smallest value with k = ceil(q * n), written out
+# rather than left to an engine's own percentile definition.
+FARE_PERCENTILES_BY_BOROUGH_SQL = _over_silver("""SELECT borough, CAST(max(n) AS BIGINT) AS trips,
+       min(total_amount) FILTER (WHERE rk * 100 >= n * 50) AS p50,
+       min(total_amount) FILTER (WHERE rk * 100 >= n * 90) AS p90,
+       min(total_amount) FILTER (WHERE rk * 100 >= n * 99) AS p99
+FROM (SELECT z.Borough AS borough, s.total_amount,
+             row_number() OVER (PARTITION BY z.Borough ORDER BY s.total_amount) AS rk,
+             count(*) OVER (PARTITION BY z.Borough) AS n
       FROM silver s LEFT JOIN taxi_zones z ON s.PULocationID = z.LocationID
       WHERE NOT isnan(s.total_amount))
 GROUP BY borough""")
