@@ -44,6 +44,17 @@ def lookup_join(
     return joined.drop(small[dim_key])
 
 
+def one_per_key(dim: DataFrame, key: str) -> DataFrame:
+    """At most one row per ``key`` value: the first by the other columns
+    (ascending, NULLs last), so a lookup with a repeated id still enriches
+    each fact row exactly once, and always with the same attributes."""
+    from pyspark.sql import Window
+
+    others = [F.col(c).asc_nulls_last() for c in dim.columns if c != key]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*others))
+    return dim.withColumn("__first", rank).where(F.col("__first") == 1).drop("__first")
+
+
 def repeated_keys(dim: DataFrame, key: str) -> DataFrame:
     """Key values that are NULL or occur in more than one row, with their row counts."""
     return (

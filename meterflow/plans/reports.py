@@ -30,7 +30,7 @@ from meterflow.operators.distribution import (
     nearest_rank_percentiles,
     value_histogram,
 )
-from meterflow.operators.enrich import bounded_broadcast, lookup_join, role_view
+from meterflow.operators.enrich import bounded_broadcast, lookup_join, one_per_key, role_view
 from meterflow.operators.measures import top_k
 from meterflow.operators.sessions import gap_sessions
 from meterflow.plans.trips import (
@@ -54,13 +54,15 @@ PAYMENT_MIX_COLUMNS = {
 }
 
 
-def _names(zones: DataFrame, *columns: str) -> DataFrame:
-    return bounded_broadcast(zones.select(F.col("LocationID").alias("_zid"), *columns))
+def _names(zones: DataFrame, *columns) -> DataFrame:
+    named = one_per_key(zones.select(F.col("LocationID").alias("_zid"), *columns), "_zid")
+    return bounded_broadcast(named)
 
 
 def _name_ids(per_id: DataFrame, id_column: str, zones: DataFrame, *columns) -> DataFrame:
     """Left-join lookup attributes onto rows keyed by a zone id (NULL when unmatched)."""
-    return lookup_join(per_id, zones.select("LocationID", *columns), id_column, "LocationID")
+    names = one_per_key(zones.select("LocationID", *columns), "LocationID")
+    return lookup_join(per_id, names, id_column, "LocationID")
 
 
 def file_month(file_name_col: str = "_source_file"):
@@ -539,8 +541,13 @@ def zone_activity_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFram
 
 
 def enriched_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every silver trip with zone names per role, trip date, time of day and payment label."""
+    """Every silver trip with zone names per role, trip date, time of day and payment label.
+
+    A lookup id that occurs more than once contributes one row (see
+    ``one_per_key``), so no trip is multiplied.
+    """
     attrs = {"LocationID": "id", "Borough": "borough", "Zone": "zone", "service_zone": "service_zone"}
+    zones = one_per_key(zones.select(*attrs), "LocationID")
     out = silver
     for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
         names = bounded_broadcast(role_view(zones, role, attrs))

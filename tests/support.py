@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -32,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -43,19 +42,44 @@ def _norm(v):
 
 
 def normalised(rows) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in rows]
+    """Rows as plain tuples, doubles rounded to 6 places, NaN as text, instants in UTC."""
+    return [tuple(_coarse6(_norm(v)) for v in row) for row in rows]
+
+
+def _coarse6(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, tuple):
+        return tuple(_coarse6(x) for x in v)
+    return v
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False) -> None:
     """The Spark result equals the SQL result: same columns, same multiset of rows
-    (same sequence when ``ordered``), doubles compared to 6 decimals."""
+    (same sequence when ``ordered``), doubles equal up to summation-order noise."""
     cols, expected = duck_rows(folder, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = normalised(spark_df.collect())
-    want = normalised(expected)
-    if ordered:
-        assert got == want
-    else:
-        missing = Counter(want) - Counter(got)
-        extra = Counter(got) - Counter(want)
-        assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
+    got = [tuple(_norm(v) for v in row) for row in spark_df.collect()]
+    want = [tuple(_norm(v) for v in row) for row in expected]
+    assert len(got) == len(want), (len(got), len(want))
+    if not ordered:
+        got = sorted(got, key=lambda r: repr(_coarse(r)))
+        want = sorted(want, key=lambda r: repr(_coarse(r)))
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:5]

@@ -43,3 +43,10 @@ def test_file_quality_law(spark):
         assert r["records_read"] == r["invalid_records"] + r["valid_candidates"]
         assert r["valid_kept"] <= r["valid_candidates"]
     assert sum(r["valid_kept"] for r in rows) == catalog.silver(spark, ODD).count()
+
+
+def test_enrichment_never_multiplies_trips(spark):
+    n = catalog.silver(spark, ODD).count()
+    assert catalog.enriched_trips(spark, ODD).count() == n
+    rollup = catalog.revenue_rollup_borough_month(spark, ODD)
+    assert rollup.where("level = 0").first()["trips"] == n
