@@ -132,15 +132,15 @@ def reconcile_landed_files(landed: DataFrame, trips: DataFrame, history: DataFra
     )
 
 
-def store_by_pickup_date(silver: DataFrame, out_dir: str, buckets: int = 8) -> None:
+def store_by_pickup_date(silver: DataFrame, out_dir: str) -> None:
     """Write silver trips partitioned by pickup date, replacing only the dates present.
 
-    Rows are spread over (date, hash bucket) so no single task writes a
-    whole day, while each task writes few files.
+    A rebalance by date lets adaptive execution split a large day into
+    several tasks and merge small days, so each task writes about one
+    advisory-size file and no task holds a whole day.
     """
     dated = silver.withColumn("pickup_date", wall_date(F.col("lpep_pickup_datetime")))
-    bucket = F.pmod(F.xxhash64("_record_hash"), F.lit(buckets))
-    replace_partitions(dated.repartition("pickup_date", bucket), out_dir, ["pickup_date"])
+    replace_partitions(dated.hint("rebalance", "pickup_date"), out_dir, ["pickup_date"])
 
 
 def compact(
