@@ -70,14 +70,19 @@ def load_files(
     run_id: str,
     run_time: datetime,
 ) -> DataFrame:
-    """Load the trip rows of ``files`` into bronze, replacing the months they
-    fill, and record each file as loaded. Returns the audit of this run.
-
-    The file list (one row per landed file) is broadcast for a semi join
-    once its size is checked, so only the chosen files' rows are read onward.
+    """Load the trip rows of ``files`` into bronze and record each file as loaded.
+    Returns the audit of this run.
+
+    Bronze is replaced one source-month partition at a time, so every
+    partition a chosen file falls in is rebuilt from all landed rows of that
+    month: replacing it never drops the rows of another file of the same
+    month. The month list is small and broadcast (after a size check) for a
+    semi join, so only those months' rows are read onward.
     """
-    chosen = bounded_broadcast(files.select(F.col("file_name").alias("_source_file")).distinct())
-    rows = trips.join(chosen, "_source_file", "left_semi")
+    month = period_from_name(F.col("_source_file"), BRONZE_MONTH_PATTERN)
+    chosen = files.select(F.col("file_name").alias("_source_file"))
+    months = bounded_broadcast(chosen.select(month.alias("_m")).distinct())
+    rows = trips.join(months, month.eqNullSafe(months["_m"]), "left_semi")
     audit = bronze_layer.ingest_trips(spark, rows, bronze_dir, run_id, run_time)
     append_rows(history_rows(files.select("file_name"), run_id, run_time, run_time), history_dir)
     return audit

@@ -105,3 +105,23 @@ def test_reprocess_month_leaves_other_months_untouched(spark, scratch):
         F.col("_source_year_month").isNull() | (F.col("_source_year_month") != "2026-03")
     )
     assert sorted(normalised(after.collect()), key=str) == before
+
+
+def test_reloading_a_file_keeps_each_row_once(spark, scratch):
+    from meterflow.plans import operations as ops
+
+    folder = data_dir("sf0.001")
+    trips = catalog.trips(spark, folder)
+    bronze_dir = f"{scratch}/bronze"
+    bronze_layer.ingest_trips(spark, trips, bronze_dir, "run-a", T0)
+    files = spark.createDataFrame([("green_tripdata_2026-04.parquet",)], "file_name string")
+    ops.load_files(spark, files, trips, bronze_dir, f"{scratch}/history", "run-b", T1)
+    stored = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA)
+    assert stored.count() == trips.count()
+    runs = {
+        r[0]: r[1]
+        for r in stored.groupBy("_source_year_month").agg(F.collect_set("_ingestion_run_id")).collect()
+    }
+    assert runs["2026-04"] == ["run-b"]
+    assert all(v == ["run-a"] for k, v in runs.items() if k != "2026-04")
+    assert spark.read.parquet(f"{scratch}/history").count() == 1
