@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.lineage import record_hash
 from meterflow.operators.enrich import repeated_keys, require_unique_key
-from meterflow.operators.quality import valid_rows, violations
+from meterflow.operators.quality import violations
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
@@ -211,7 +211,7 @@ TRIP_SPAN_LAST_HOUR = datetime(2026, 6, 30, 23, 0, 0)
 
 def candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows that break no rule, with their fingerprints (before dedup)."""
-    return valid_rows(silver_layer.tag_trips(bronze(spark, folder)))
+    return silver_layer.valid_candidates(bronze(spark, folder))
 
 
 def revenue_rollup_borough_month(spark: SparkSession, folder: str) -> DataFrame:

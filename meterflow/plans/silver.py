@@ -26,7 +26,6 @@ from meterflow.operators.quality import (
     invalid_rows,
     quarantine_rows,
     tag_rules,
-    valid_rows,
 )
 from meterflow.plans.trips import (
     BRONZE_TRIP_SCHEMA,
@@ -57,6 +56,17 @@ def tag_trips(bronze: DataFrame) -> DataFrame:
     return tag_rules(hashed, TRIP_RULES)
 
 
+def valid_candidates(bronze: DataFrame) -> DataFrame:
+    """Bronze rows that break no rule, fingerprinted, with an empty error list.
+
+    The rules are evaluated as one boolean per row rather than as the list
+    the quarantine needs, which is cheaper for the large valid side.
+    """
+    valid = bronze.where(~any_broken(TRIP_RULES))
+    hashed = valid.withColumn("_record_hash", record_hash(bronze))
+    return hashed.withColumn(ERRORS, F.array().cast(ArrayType(StringType())))
+
+
 def stamp_run(df: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
     return df.withColumns(
         {
@@ -79,7 +89,7 @@ def silver_trips(bronze: DataFrame, run_id: str, run_time: datetime) -> DataFram
     -- however many, even a third of all rows -- collapse to one row per
     task before the shuffle.
     """
-    return stamp_run(deduplicate(valid_rows(tag_trips(bronze))), run_id, run_time)
+    return stamp_run(deduplicate(valid_candidates(bronze)), run_id, run_time)
 
 
 def quarantine(bronze: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
@@ -115,7 +125,7 @@ def build_silver(
     counts are read from the quarantine's partition column.
     """
     tagged = tag_trips(bronze)
-    valid = deduplicate(valid_rows(tagged))
+    valid = deduplicate(valid_candidates(bronze))
     replace_table(stamp_run(valid, run_id, run_time), valid_dir, ["_source_year_month"])
 
     bad = quarantine_rows(stamp_run(invalid_rows(tagged), run_id, run_time))
