@@ -23,7 +23,6 @@ from meterflow.operators.dedup import keep_first
 from meterflow.operators.quality import (
     ERRORS,
     any_broken,
-    invalid_rows,
     quarantine_rows,
     tag_rules,
 )
@@ -92,9 +91,15 @@ def silver_trips(bronze: DataFrame, run_id: str, run_time: datetime) -> DataFram
     return stamp_run(deduplicate(valid_candidates(bronze)), run_id, run_time)
 
 
+def broken_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows that break at least one rule, fingerprinted and tagged with
+    the list of rules they break. Only these rows pay for building the list."""
+    return tag_trips(bronze.where(any_broken(TRIP_RULES)))
+
+
 def quarantine(bronze: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
     """One row per invalid bronze row and broken rule (lazy)."""
-    return quarantine_rows(stamp_run(invalid_rows(tag_trips(bronze)), run_id, run_time))
+    return quarantine_rows(stamp_run(broken_rows(bronze), run_id, run_time))
 
 
 @dataclass
@@ -124,12 +129,9 @@ def build_silver(
     re-run stage after a lost executor could count twice; the per-code
     counts are read from the quarantine's partition column.
     """
-    tagged = tag_trips(bronze)
     valid = deduplicate(valid_candidates(bronze))
     replace_table(stamp_run(valid, run_id, run_time), valid_dir, ["_source_year_month"])
-
-    bad = quarantine_rows(stamp_run(invalid_rows(tagged), run_id, run_time))
-    replace_table(bad, quarantine_dir, ["error_type"])
+    replace_table(quarantine(bronze, run_id, run_time), quarantine_dir, ["error_type"])
 
     counts_row = bronze.agg(
         F.count(F.lit(1)).alias("total"),

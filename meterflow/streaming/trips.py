@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.lineage import period_from_name
 from meterflow.functions.timeparts import wall_month
-from meterflow.operators.quality import ERRORS, tag_rules, valid_rows
-from meterflow.plans.silver import tag_trips
+from meterflow.operators.quality import ERRORS, any_broken, tag_rules
+from meterflow.plans.silver import broken_rows, valid_candidates
 from meterflow.plans.trips import (
     BRONZE_MONTH_PATTERN,
     BUSINESS_KEY,
@@ -144,20 +144,19 @@ def silver_stream(
     go to the quarantine as they arrive, and each micro-batch appends its
     quality counts.
     """
-    tagged = tag_trips(trip_file_stream(spark, landing_dir)).withColumns(
-        {
-            "_quality_run_id": F.lit(run_id),
-            "_processed_at_utc": F.lit(run_time).cast("timestamp"),
-        }
-    )
-    valid = valid_rows(tagged).dropDuplicates(BUSINESS_KEY)
+    stream = trip_file_stream(spark, landing_dir)
+    run_columns = {
+        "_quality_run_id": F.lit(run_id),
+        "_processed_at_utc": F.lit(run_time).cast("timestamp"),
+    }
+    valid = valid_candidates(stream).withColumns(run_columns).dropDuplicates(BUSINESS_KEY)
     valid_writer = (
         valid.writeStream.format("parquet")
         .option("path", valid_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/valid")
         .outputMode("append")
     )
-    bad = tagged.where(F.size(ERRORS) > 0).withColumn("error_type", F.explode(ERRORS))
+    bad = broken_rows(stream).withColumns(run_columns).withColumn("error_type", F.explode(ERRORS))
     bad_writer = (
         bad.writeStream.format("parquet")
         .option("path", quarantine_dir)
@@ -170,7 +169,7 @@ def silver_stream(
         per_code = error_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         per_code.write.mode("overwrite").parquet(f"{metrics_dir}/batch={batch_id}")
 
-    metrics_writer = tagged.writeStream.foreachBatch(metrics).option(
+    metrics_writer = tag_rules(stream, TRIP_RULES).writeStream.foreachBatch(metrics).option(
         "checkpointLocation", f"{checkpoint_dir}/metrics"
     )
     for query in (_start(valid_writer, once), _start(bad_writer, once), _start(metrics_writer, once)):
@@ -226,8 +225,8 @@ def plausible_pickups(stream: DataFrame) -> DataFrame:
     file_month = period_from_name(F.col("_source_file"), FILE_MONTH_PATTERN)
     pickup_month = wall_month(F.col(PICKUP))
     prior = F.date_format(F.add_months(F.to_date(F.concat(file_month, F.lit("-01"))), -1), "yyyy-MM")
-    checked = tag_rules(stream, TRIP_RULES)
-    return valid_rows(checked).where((pickup_month == file_month) | (pickup_month == prior))
+    valid = stream.where(~any_broken(TRIP_RULES))
+    return valid.where((pickup_month == file_month) | (pickup_month == prior))
 
 
 def windowed_zone_stream(
