@@ -9,7 +9,8 @@ defaults of :mod:`meterflow.plans.catalog`.
 from __future__ import annotations
 
 RUN_ID_SQL = "'20260701T020000Z'"
-RUN_TIME_SQL = "TIMESTAMPTZ '2026-07-01 02:00:00+00'"
+# The run time as a plain timestamp: the instant 2026-07-01 02:00 UTC read in UTC.
+RUN_TIME_SQL = "TIMESTAMP '2026-07-01 02:00:00'"
 
 _TRIP_COLUMNS = [
     ("VendorID", "int"),
@@ -453,14 +454,15 @@ JOIN (SELECT {KEY_SQL}, _source_file, arg_min(tip_amount, _record_hash) AS tip
  AND o.payment_type IS NOT DISTINCT FROM r.payment_type""")
 
 INGEST_UNSEEN_FILES_SQL = """SELECT file_name, arg_max(dataset, landed_at) AS dataset,
-       arg_max(declared_month, landed_at) AS declared_month, max(landed_at) AS landed_at
+       arg_max(declared_month, landed_at) AS declared_month,
+       CAST(timezone('UTC', max(landed_at)) AS TIMESTAMP) AS landed_at
 FROM landed_files
 WHERE (suffix(file_name, '.parquet') OR suffix(file_name, '.csv'))
   AND file_name NOT IN (SELECT file_name FROM load_history WHERE status = 'SUCCEEDED')
 GROUP BY file_name"""
 
 RESUME_INTERRUPTED_LOAD_SQL = """SELECT file_name, run_id AS last_run_id, status AS last_status,
-       started_at AS last_started_at
+       CAST(timezone('UTC', started_at) AS TIMESTAMP) AS last_started_at
 FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY started_at DESC, run_id DESC) AS rn
       FROM load_history)
 WHERE rn = 1 AND status <> 'SUCCEEDED'"""
