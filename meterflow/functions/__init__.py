@@ -4,6 +4,7 @@ from meterflow.functions.lineage import file_base_name, period_from_name, record
 from meterflow.functions.codes import decode
 from meterflow.functions.timeparts import (
     hour_start,
+    micros_between,
     minutes_between,
     wall_clock,
     wall_date,
@@ -15,6 +16,7 @@ __all__ = [
     "decode",
     "file_base_name",
     "hour_start",
+    "micros_between",
     "minutes_between",
     "period_from_name",
     "record_hash",

@@ -33,6 +33,31 @@ def hour_start(ts: Column) -> Column:
     )
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the wall-clock time, on the wall clock.
+
+    Built from the value's own fields with an explicit UTC zone, because
+    difference functions on zone-less timestamps consult the session zone and
+    shift times that fall in a daylight-saving gap.
+    """
+    return F.unix_micros(
+        F.make_timestamp(
+            F.year(ts),
+            F.month(ts),
+            F.dayofmonth(ts),
+            F.hour(ts),
+            F.minute(ts),
+            F.date_part(F.lit("SECOND"), ts),
+            F.lit("UTC"),
+        )
+    )
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock."""
+    return wall_micros(end) - wall_micros(start)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end`` as a double, counted on the wall clock."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    return micros_between(start, end) / F.lit(60_000_000.0)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.timeparts import hour_start
+from meterflow.functions.timeparts import hour_start, micros_between
 
 
 def _sessionise(
@@ -35,7 +35,7 @@ def _sessionise(
     running_end = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(
         running_end.isNull()
-        | (F.timestamp_diff("SECOND", running_end, F.col(start)) > gap_seconds),
+        | (micros_between(running_end, F.col(start)) > gap_seconds * 1_000_000),
         1,
     ).otherwise(0)
     flagged = df.withColumn("_new", new)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.codes import decode
@@ -19,6 +19,7 @@ from meterflow.functions.lineage import key_hash, period_from_name
 from meterflow.functions.numeric import safe_ratio
 from meterflow.functions.timeparts import (
     hour_start,
+    micros_between,
     minutes_between,
     wall_clock,
     wall_date,
@@ -135,7 +136,7 @@ def payment_mix_by_borough(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def speed_by_hour_of_day(silver: DataFrame) -> DataFrame:
     """Mean speed (total miles / total hours) and lower-median minutes by ISO
     weekday and pickup hour, over trips with distance > 0 and at most 6 hours."""
-    micros = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
+    micros = micros_between(F.col(PICKUP), F.col(DROPOFF))
     trips = silver.where((F.col("trip_distance") > 0) & (micros <= 6 * 3600 * 1_000_000)).select(
         (F.weekday(F.col(PICKUP)) + 1).alias("weekday"),
         F.hour(F.col(PICKUP)).alias("hour"),
@@ -462,6 +463,12 @@ def surcharge_revenue_by_month(silver: DataFrame, zones: DataFrame) -> DataFrame
     )
 
 
+def _wall_literal(value: datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, built from text so that neither the
+    Python process's nor the session's time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def trips_in_progress_by_hour(
     silver: DataFrame,
     zones: DataFrame,
@@ -474,7 +481,7 @@ def trips_in_progress_by_hour(
     hour start after it, so the work is two events per trip plus a running
     sum over a grid of hours per borough -- no per-hour expansion of trips.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
+    micros = micros_between(F.col(PICKUP), F.col(DROPOFF))
     short = silver.where(micros <= 6 * 3600 * 1_000_000)
     hour = F.expr("INTERVAL 1 HOUR")
     pickup_hour = hour_start(F.col(PICKUP))
@@ -500,8 +507,8 @@ def trips_in_progress_by_hour(
         "borough",
         F.explode(
             F.sequence(
-                F.lit(first_hour).cast("timestamp_ntz"),
-                F.lit(last_hour).cast("timestamp_ntz"),
+                _wall_literal(first_hour),
+                _wall_literal(last_hour),
                 hour,
             )
         ).alias("h"),
@@ -512,8 +519,8 @@ def trips_in_progress_by_hour(
         Window.unboundedPreceding, Window.currentRow
     )
     counted = combined.withColumn("in_progress", F.sum("d").over(running))
-    in_range = (F.col("h") >= F.lit(first_hour).cast("timestamp_ntz")) & (
-        F.col("h") <= F.lit(last_hour).cast("timestamp_ntz")
+    in_range = (F.col("h") >= _wall_literal(first_hour)) & (
+        F.col("h") <= _wall_literal(last_hour)
     )
     return counted.where(in_range).select(
         F.col("h").alias("hour_start"), "borough", F.col("in_progress").cast("bigint")

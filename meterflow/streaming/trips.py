@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.lineage import period_from_name
-from meterflow.functions.timeparts import wall_month
+from meterflow.functions.timeparts import wall_micros, wall_month
 from meterflow.operators.quality import ERRORS, any_broken, tag_rules
 from meterflow.plans.silver import broken_rows, valid_candidates
 from meterflow.plans.trips import (
@@ -211,8 +211,7 @@ def quality_metrics_stream(
 def event_time(ts: str) -> Column:
     """A wall-clock ``timestamp_ntz`` as the instant it denotes in UTC (tz-independent),
     the type watermarks and event-time windows need."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)))
+    return F.timestamp_micros(wall_micros(F.col(ts)))
 
 
 def plausible_pickups(stream: DataFrame) -> DataFrame:
