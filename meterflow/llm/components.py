@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,54 @@ def link_components(links: DataFrame) -> DataFrame:
             "links",
         )
     return roots.select("id", F.col("root.id").alias("root"))
+
+
+def linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Component and number of links of classes of equal rows: (key, class_id, n_links).
+
+    ``classes`` holds ``key``, ``first_id`` (smallest id of its rows) and
+    ``copies``. ``found`` holds what tasks report of verified links between
+    classes: ``key``, ``links`` (rows linked to) and ``root`` (a class linked
+    to it, directly or not). ``class_id`` is the smallest id of the component;
+    ``n_links`` counts the other copies of the class too.
+    """
+    roots = link_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    counts = found.groupBy("key").agg(F.sum("links").alias("links"))
+    joined = saved(
+        classes.select("key", "first_id", "copies")
+        .join(counts, "key", "left")
+        .join(roots.withColumnRenamed("id", "key"), "key", "left")
+        .select(
+            "key",
+            "first_id",
+            F.coalesce("root", "key").alias("root"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        ),
+        "class-links",
+    )
+    named = joined.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    return joined.join(named, "root").select("key", "class_id", "n_links")
+
+
+def forest(linked: np.ndarray) -> np.ndarray:
+    """Smallest reachable row of each row of a symmetric link matrix."""
+    labels = np.arange(len(linked))
+    while True:
+        lower = np.minimum(labels, np.where(linked, labels, len(labels)).min(axis=1, initial=len(labels)))
+        lower = lower[lower]
+        if (lower == labels).all():
+            return labels
+        labels = lower
+
+
+def reported(keys: pa.ChunkedArray, linked: np.ndarray, copies: np.ndarray) -> pa.Table:
+    """What a task reports of the links among its classes: at most one row for each class."""
+    links = linked @ copies
+    some = np.flatnonzero(links)
+    return pa.table(
+        {
+            "key": keys.take(pa.array(some)),
+            "links": pa.array(links[some], pa.int64()),
+            "root": keys.take(pa.array(forest(linked)[some])),
+        }
+    )

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.components import link_components
+from meterflow.llm.components import linked_classes, reported
 from meterflow.llm.storage import saved
 from meterflow.llm.text import WordHashes, gram_hashes, plain_words
 
@@ -66,7 +66,7 @@ def _signatures(n: int, bands: int, rows: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(found, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "text_key", "gram_key", "n_grams", "bands"],
+                names=["doc_id", "text_key", "key", "n_grams", "bands"],
             )
 
     return run
@@ -105,24 +105,11 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return counts
 
 
-def forest(linked: np.ndarray) -> np.ndarray:
-    """Smallest reachable row of each row of a symmetric link matrix."""
-    labels = np.arange(len(linked))
-    while True:
-        lower = np.minimum(labels, np.where(linked, labels, len(labels)).min(axis=1))
-        lower = lower[lower]
-        if (lower == labels).all():
-            return labels
-        labels = lower
-
-
 def _verified(threshold: float):
     def run(table: pa.Table) -> pa.Table:
         first, second = table.column("first")[0].as_py(), table.column("second")[0].as_py()
         band = table.column("band")[0].as_py()
         block = table.column("block").to_numpy()
-        keys = table.column("gram_key")
-        weights = table.column("copies").to_numpy()
         bands = np.array(table.column("bands").to_pylist(), np.int64)
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("grams")]
         sizes = np.array([len(x) for x in sets])
@@ -140,15 +127,7 @@ def _verified(threshold: float):
                 union = sizes[a][:, None] + sizes[b][None, :] - common
                 linked[np.ix_(a, b)] = new & (common >= threshold * union - 1e-6)
                 linked |= linked.T
-        links = linked @ weights
-        some = np.flatnonzero(links)
-        return pa.table(
-            {
-                "gram_key": keys.take(pa.array(some)),
-                "links": pa.array(links[some], pa.int64()),
-                "root": keys.take(pa.array(forest(linked)[some])),
-            }
-        )
+        return reported(table.column("key"), linked, table.column("copies").to_numpy())
 
     return run
 
@@ -168,16 +147,16 @@ def similar_documents(
     is null where every doc_id of the class is.
     """
     bands = bands_for(threshold, recall, rows)
-    texts = docs.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("text_key"), "text")
     signed = saved(
         texts.mapInArrow(
             _signatures(n, bands, rows),
-            "doc_id long, text_key binary, gram_key binary, n_grams long, bands array<long>",
+            "doc_id long, text_key binary, key binary, n_grams long, bands array<long>",
         ),
         "signatures",
     )
     classes = saved(
-        signed.where("gram_key is not null").groupBy("gram_key").agg(
+        signed.where("key is not null").groupBy("key").agg(
             F.min("doc_id").alias("first_id"),
             F.min("text_key").alias("text_key"),
             F.count("*").alias("copies"),
@@ -187,37 +166,22 @@ def similar_documents(
         "classes",
     )
     found = saved(_links(texts, classes, n, threshold), "similar")
-    roots = link_components(found.select(F.col("gram_key").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("gram_key").agg(F.sum("links").alias("links"))
-    joined = saved(
-        classes.select("gram_key", "first_id", "copies")
-        .join(counts, "gram_key", "left")
-        .join(roots.withColumnRenamed("id", "gram_key"), "gram_key", "left")
-        .select(
-            "gram_key",
-            "first_id",
-            F.coalesce("root", "gram_key").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        ),
-        "class-links",
-    )
-    named = joined.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    members = joined.join(named, "root").select("gram_key", "class_id", "n_links")
-    return signed.select("doc_id", "gram_key").join(members, "gram_key", "left").select(
+    members = linked_classes(classes, found)
+    return signed.select("doc_id", "key").join(members, "key", "left").select(
         "doc_id",
-        F.when(F.col("gram_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
 def _links(texts: DataFrame, classes: DataFrame, n: int, threshold: float) -> DataFrame:
     """Verified links between different n-gram sets, as counts and a spanning forest per task."""
-    placed = classes.select("gram_key", "n_grams", F.posexplode("bands").alias("band", "hash"))
+    placed = classes.select("key", "n_grams", F.posexplode("bands").alias("band", "hash"))
     buckets = placed.groupBy("band", "hash").agg(
         F.count("*").alias("classes"),
         F.sum("n_grams").alias("grams"),
-        F.bit_xor(F.xxhash64("gram_key")).alias("members"),
-        F.bit_xor(F.hash("gram_key")).alias("members_too"),
+        F.bit_xor(F.xxhash64("key")).alias("members"),
+        F.bit_xor(F.hash("key")).alias("members_too"),
     )
     # Buckets with the same members hold the same pairs: the first of them is enough.
     buckets = saved(
@@ -233,8 +197,8 @@ def _links(texts: DataFrame, classes: DataFrame, n: int, threshold: float) -> Da
         ),
         "buckets",
     )
-    members = saved(placed.join(buckets, ["band", "hash"]).select("gram_key", "band", "hash", "blocks"), "members")
-    wanted = members.select("gram_key").distinct().join(classes, "gram_key")
+    members = saved(placed.join(buckets, ["band", "hash"]).select("key", "band", "hash", "blocks"), "members")
+    wanted = members.select("key").distinct().join(classes, "key")
     sets = (
         texts.select("text_key", "text")
         .join(wanted.select("text_key"), "text_key", "left_semi")
@@ -242,18 +206,18 @@ def _links(texts: DataFrame, classes: DataFrame, n: int, threshold: float) -> Da
         .agg(F.first("text").alias("text"))
         .mapInArrow(_gram_sets(n), "text_key binary, grams binary")
     )
-    sets = saved(wanted.join(sets, "text_key").select("gram_key", "copies", "bands", "grams"), "gram-sets")
-    block = F.pmod(F.xxhash64("gram_key"), F.col("blocks")).cast("int")
+    sets = saved(wanted.join(sets, "text_key").select("key", "copies", "bands", "grams"), "gram-sets")
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     meeting = (
         members.withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first", F.least("block", "other"))
         .withColumn("second", F.greatest("block", "other"))
         .drop("other", "blocks")
-        .join(sets, "gram_key")
+        .join(sets, "key")
     )
     return meeting.groupBy("band", "hash", "first", "second").applyInArrow(
-        _verified(threshold), "gram_key binary, links long, root binary"
+        _verified(threshold), "key binary, links long, root binary"
     )
 
 
