@@ -48,32 +48,35 @@ class WordTokens(dict):
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenize new words: plain ones all at once, as each closes with its last token."""
-        stems = {word: word.rstrip(_MARKS).decode() for word in words}
-        plain = list({stem for stem in stems.values() if stem.isalpha()})
-        ids = self.encoded([" ".join(plain)])[0]
+        stems = {word: word.rstrip(_MARKS) for word in words}
+        plain = [stem for stem in set(stems.values()) if stem not in self and stem.decode().isalpha()]
+        ids = self.encoded([b" ".join(plain).decode()])[0]
         ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-        if len(ends) != len(plain):
-            plain = []
-        raw = ids.tobytes()
-        cut = {stem: raw[start:end] for stem, start, end in zip(plain, [0, *ends], ends)}
-        tails = {word: word[len(stem.encode()) :] for word, stem in stems.items() if stem in cut}
-        other = list({tail for tail in tails.values() if tail} | (words - tails.keys()))
-        found = {b"": b""} | {word: x.tobytes() for word, x in zip(other, self.encoded([w.decode() for w in other]))}
-        self.update((word, cut[stems[word]] + found[tails[word]] if word in tails else found[word]) for word in words)
-
-    def of(self, text: str) -> bytes:
-        raw = text.encode("utf-8", "replace")
-        # Letter case matters only for special tokens and where an accent may join the letter before it.
-        if b"<|" not in raw and b"\xcc" not in raw and b"\xcd" not in raw:
-            raw = raw.translate(_LOWER)
-        words = raw.split()
-        new = {word for word in set(words) if word not in self}
-        if len(self) + len(new) > MAX_REMEMBERED:
+        if len(ends) == len(plain):
+            raw = ids.tobytes()
+            self.update((stem, raw[start:end]) for stem, start, end in zip(plain, [0, *ends], ends))
+        # Marks after a letter or digit are tokens of their own.
+        marked = {w: (s, w[len(s) :]) for w, s in stems.items() if w not in self and s in self and s[-1:].isalnum()}
+        other = [w for w in words.union(marks for _, marks in marked.values()) if w not in self and w not in marked]
+        self.update(zip(other, (x.tobytes() for x in self.encoded([w.decode() for w in other]))))
+        self.update((word, self[stem] + self[marks]) for word, (stem, marks) in marked.items())
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        """Token ids of every text."""
+        split = []
+        for text in texts:
+            raw = text.encode("utf-8", "replace")
+            # Letter case matters only for special tokens and where an accent may join the letter before it.
+            if b"<|" not in raw and b"\xcc" not in raw and b"\xcd" not in raw:
+                raw = raw.translate(_LOWER)
+            split.append(raw.split())
+        words = set().union(*split)
+        if len(self) > MAX_REMEMBERED:
             self.clear()
-            new = set(words)
+        new = {word for word in words if word not in self}
         if new:
             self.learn(new)
-        return b"".join(map(self.__getitem__, words))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
@@ -156,12 +159,12 @@ def fill_sequences(examples: Iterator[Example], limits: Limits) -> Iterator[list
             if score[at] >= 0:
                 take(at, waiting[at].size - waiting[at].start)
                 continue
-            # Nothing fits whole: cut the longest example, or one with a prompt if no loss tokens are left.
-            lengths = [int(min(left[0], e.size - e.start, max(0, e.prompt - e.start) + left[2])) for e in waiting]
-            at = max(range(len(waiting)), key=lambda i: (lengths[i], wants[i, 0]))
+            # Nothing fits whole: cut the longest piece that the limits allow, a prompt if no loss tokens are left.
+            lengths = np.minimum(np.minimum(left[0], wants[:, 0]), wants[:, 0] - wants[:, 2] + left[2])
+            at = int((lengths * (room[0] + 1) + np.minimum(wants[:, 0], room[0])).argmax())
             if lengths[at] < 1:
                 break
-            take(at, lengths[at])
+            take(at, int(lengths[at]))
         yield sequence
 
 
@@ -172,9 +175,12 @@ def _packed(path: str | None, end: int, limits: Limits):
 
         def examples() -> Iterator[Example]:
             for batch in batches:
-                for doc_id, prompt, text in zip(*(batch.column(c) for c in ("doc_id", "prompt", "text"))):
-                    before = tokens.of(prompt.as_py() or "")
-                    yield Example(doc_id.as_py(), before + tokens.of(text.as_py() or "") + closing, len(before) // 4)
+                for at in range(0, batch.num_rows, 64):
+                    rows = batch.slice(at, 64).to_pydict()
+                    prompts = tokens.of([t or "" for t in rows["prompt"]])
+                    texts = tokens.of([t or "" for t in rows["text"]])
+                    for doc_id, before, after in zip(rows["doc_id"], prompts, texts):
+                        yield Example(doc_id, before + after + closing, len(before) // 4)
 
         first = TaskContext.get().partitionId() << 32
         rows = []

@@ -19,9 +19,9 @@ TEXTS = [
 
 def test_words_give_the_same_ids_as_whole_texts():
     words, whole = WordTokens(PATH), Tokenizer.from_file(PATH)
-    for text in TEXTS:
+    for text, found in zip(TEXTS, words.of([text or "" for text in TEXTS])):
         ids = whole.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(words.of(text or ""), "<u4").tolist() == ids, text
+        assert np.frombuffer(found, "<u4").tolist() == ids, text
 
 
 def test_every_token_lies_in_one_piece(spark):
