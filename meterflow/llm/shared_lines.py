@@ -16,7 +16,7 @@ from meterflow.llm.storage import saved
 
 def _line_key(line: Column) -> Column:
     """96 bits of a line, white space at its ends ignored; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.struct(F.xxhash64(bare).alias("h"), F.hash(bare).alias("k")))
 
 
