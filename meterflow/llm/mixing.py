@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.storage import saved
 
 RESOLUTION = 1000
-CHUNK_SIZE = 16_000_000
+CHUNK_SIZE = 4_000_000
 
 
 def source_sizes(docs: DataFrame, source: str = "source") -> DataFrame:
@@ -74,6 +74,7 @@ def mixed_documents(
     weights: dict[str, float] | None = None,
     exponent: float = 0.7,
     block_size: int = 100_000,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """All rows of ``docs`` as a struct ``row`` with their place in the mixture.
 
@@ -85,6 +86,7 @@ def mixed_documents(
     weight is the source's size to the power of ``exponent``, which lifts small
     sources. Every source needs a positive weight. A null source is a source
     of its own. A document longer than a block takes up the slots it covers.
+    ``columns`` names what ``row`` carries; by default it is every column.
     """
     sizes = source_sizes(docs, source)
     if weights is None:
@@ -100,13 +102,17 @@ def mixed_documents(
         )
     plan = saved(period_slots(weighted), "mixture").withColumnRenamed("source", "mixed")
 
-    draw = F.xxhash64(F.col("row.doc_id"), F.col("row.text"))
-    size = F.coalesce(F.length("row.text"), F.lit(0)).cast("long") + 1
+    draw = F.xxhash64("doc_id", "text")
+    size = F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
     # Chunks follow the random order, so running sums need no task that holds a whole source.
     chunk = F.floor(F.shiftrightunsigned("draw", 40) * F.ceil(F.col("size") / CHUNK_SIZE) / 2**24)
     rows = (
-        docs.select(F.struct("*").alias("row"))
-        .select("row", F.col(f"row.{source}").cast("string").alias("source"), draw.alias("draw"), size.alias("length"))
+        docs.select(
+            F.struct(*(columns or ["*"])).alias("row"),
+            F.col(source).cast("string").alias("source"),
+            draw.alias("draw"),
+            size.alias("length"),
+        )
         .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("mixed")))
         .withColumn("chunk", chunk)
     )
@@ -116,7 +122,7 @@ def mixed_documents(
         F.col("source").alias("s"), F.col("chunk").alias("c"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before")
     )
     within = (
-        Window.partitionBy("source", "chunk").orderBy("draw", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("source", "chunk").orderBy("draw", "length").rowsBetween(Window.unboundedPreceding, -1)
     )
     place = F.col("before") + F.coalesce(F.sum("length").over(within), F.lit(0))
     turn = F.size("slots")

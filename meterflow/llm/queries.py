@@ -80,7 +80,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in a mixture of all sources."""
     docs = read_table(spark, folder, "documents")
-    return mixed_documents(docs).select("row.doc_id", "source", "block", "slot", "place")
+    return mixed_documents(docs, columns=["doc_id"]).select("row.doc_id", "source", "block", "slot", "place")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
