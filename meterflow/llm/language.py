@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 VOCABULARY = "piece_bpe_32k.model"
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 120_000
 MAX_RUN = 48
 _LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 _FLOOR = 1e-7
