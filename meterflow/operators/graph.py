@@ -102,8 +102,10 @@ def pagerank(
             .agg(F.max(F.abs(F.col("x") - F.col("_old"))))
             .first()[0]
         )
-        if moved is not None and moved <= tolerance:
+        if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError("pagerank did not converge")
     total = Window.partitionBy()
     return ranks.select("id", (F.col("x") / F.sum("x").over(total)).alias("rank"))
 

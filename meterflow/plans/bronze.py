@@ -20,6 +20,8 @@ from meterflow.plans.trips import (
 from meterflow.sources.landing import require_columns
 from meterflow.sources.sinks import append_rows, read_layer, replace_partitions, replace_table
 
+BRONZE_PARTITIONS = ["_source_year_month", "_source_file"]
+
 
 def stamp_lineage(
     df: DataFrame, dataset: str, run_id: str, run_time: datetime
@@ -90,14 +92,15 @@ def zone_file_audit(bronze_zone_rows: DataFrame, run_id: str, run_time: datetime
 def ingest_trips(
     spark: SparkSession, landed: DataFrame, bronze_dir: str, run_id: str, run_time: datetime
 ) -> DataFrame:
-    """Write bronze trips partitioned by source month, replacing only the months
-    present, and return the audit rows of this run.
+    """Write bronze trips partitioned by source month and file, replacing only the
+    files present, and return the audit rows of this run. Re-deliveries share
+    the month NULL, so a month alone would let one erase another.
 
     The audit is counted from the written table (two columns, filtered on
     this run id), so it reports what bronze holds rather than a second pass
     over the landing files.
     """
-    replace_partitions(bronze_trips(landed, run_id, run_time), bronze_dir, ["_source_year_month"])
+    replace_partitions(bronze_trips(landed, run_id, run_time), bronze_dir, BRONZE_PARTITIONS)
     written = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA).where(
         F.col("_ingestion_run_id") == run_id
     )

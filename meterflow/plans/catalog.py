@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.lineage import record_hash
 from meterflow.operators.enrich import repeated_keys, require_unique_key
-from meterflow.operators.quality import violations
+from meterflow.operators.quality import any_broken, violations
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
@@ -25,7 +25,7 @@ from meterflow.plans import operations as ops
 from meterflow.plans import pipeline
 from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
-from meterflow.plans.trips import TRIP_RULES
+from meterflow.plans.trips import BUSINESS_KEY, TRIP_RULES, ZONE_FILE
 from meterflow.session import run_folder
 from meterflow.sources.sinks import append_rows, replace_single_file
 from meterflow.sources.tables import read_table
@@ -53,6 +53,14 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return silver_layer.silver_trips(bronze(spark, folder), RUN_ID, RUN_TIME)
 
 
+def silver_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The business keys of silver trips (lazy), for reports that use no other column.
+
+    Any copy of a trip has the same key, so no fingerprint has to choose one.
+    """
+    return trips(spark, folder).where(~any_broken(TRIP_RULES)).select(*BUSINESS_KEY).distinct()
+
+
 # ---------------------------------------------------------------- bronze
 
 
@@ -180,7 +188,7 @@ def _single_file_report(spark: SparkSession, report: DataFrame, name: str) -> Da
 def gold_revenue_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Top 10 pickup zones by revenue, written as one file."""
     z = _checked_zones(spark, folder)
-    report = gold_layer.revenue_by_pickup_zone(silver(spark, folder), z)
+    report = gold_layer.revenue_by_pickup_zone(silver_keys(spark, folder), z)
     return _single_file_report(spark, report, "revenue_by_pickup_zone")
 
 
@@ -216,7 +224,7 @@ def candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_rollup_borough_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by pickup borough and month, with borough subtotals and a grand total."""
-    return reports.revenue_rollup_borough_month(silver(spark, folder), zones(spark, folder))
+    return reports.revenue_rollup_borough_month(silver_keys(spark, folder), zones(spark, folder))
 
 
 def revenue_cube_vendor_payment(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,32 +234,32 @@ def revenue_cube_vendor_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_mix_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per payment label and pickup borough, one column per label."""
-    return reports.payment_mix_by_borough(silver(spark, folder), zones(spark, folder))
+    return reports.payment_mix_by_borough(silver_keys(spark, folder), zones(spark, folder))
 
 
 def speed_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """Mean speed and median minutes by weekday and hour."""
-    return reports.speed_by_hour_of_day(silver(spark, folder))
+    return reports.speed_by_hour_of_day(silver_keys(spark, folder))
 
 
 def fare_percentiles_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Exact percentiles of totals per pickup borough."""
-    return reports.fare_percentiles_by_borough(silver(spark, folder), zones(spark, folder))
+    return reports.fare_percentiles_by_borough(silver_keys(spark, folder), zones(spark, folder))
 
 
 def approx_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based percentiles of totals per pickup borough."""
-    return reports.approx_total_quantiles(silver(spark, folder), zones(spark, folder))
+    return reports.approx_total_quantiles(silver_keys(spark, folder), zones(spark, folder))
 
 
 def approx_distinct_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct drop-off zones per pickup zone."""
-    return reports.approx_distinct_destinations(silver(spark, folder))
+    return reports.approx_distinct_destinations(silver_keys(spark, folder))
 
 
 def approx_heavy_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Routes carrying at least 1% of silver trips."""
-    return reports.approx_heavy_routes(silver(spark, folder))
+    return reports.approx_heavy_routes(silver_keys(spark, folder))
 
 
 def approx_unique_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,47 +284,47 @@ def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_rank_within_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup zones ranked by revenue within their borough."""
-    return reports.zone_rank_within_borough(silver(spark, folder), zones(spark, folder))
+    return reports.zone_rank_within_borough(silver_keys(spark, folder), zones(spark, folder))
 
 
 def running_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue with month-to-date and 7-day rolling sums."""
-    return reports.running_daily_revenue(silver(spark, folder))
+    return reports.running_daily_revenue(silver_keys(spark, folder))
 
 
 def day_over_day_change(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup zone, change in trips and revenue from its previous active day."""
-    return reports.day_over_day_change(silver(spark, folder))
+    return reports.day_over_day_change(silver_keys(spark, folder))
 
 
 def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup zone and clock hour."""
-    return reports.hourly_zone_demand(silver(spark, folder))
+    return reports.hourly_zone_demand(silver_keys(spark, folder))
 
 
 def od_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination matrix of silver trips."""
-    return reports.od_matrix(silver(spark, folder))
+    return reports.od_matrix(silver_keys(spark, folder))
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 busiest routes between different zones."""
-    return reports.top_routes(silver(spark, folder), zones(spark, folder))
+    return reports.top_routes(silver_keys(spark, folder), zones(spark, folder))
 
 
 def unmatched_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Silver trips per zone id that the lookup lacks."""
-    return reports.unmatched_zone_trips(silver(spark, folder), zones(spark, folder))
+    return reports.unmatched_zone_trips(silver_keys(spark, folder), zones(spark, folder))
 
 
 def inactive_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup zones with no silver trip at either end."""
-    return reports.inactive_zones(silver(spark, folder), zones(spark, folder))
+    return reports.inactive_zones(silver_keys(spark, folder), zones(spark, folder))
 
 
 def pickup_only_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Zones seen only as pickup, or only as drop-off."""
-    return reports.pickup_only_zones(silver(spark, folder))
+    return reports.pickup_only_zones(silver_keys(spark, folder))
 
 
 def surcharge_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,13 +335,13 @@ def surcharge_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def trips_in_progress_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trips under way at each hour start of the first half of 2026, per borough."""
     return reports.trips_in_progress_by_hour(
-        silver(spark, folder), zones(spark, folder), TRIP_SPAN_FIRST_HOUR, TRIP_SPAN_LAST_HOUR
+        silver_keys(spark, folder), zones(spark, folder), TRIP_SPAN_FIRST_HOUR, TRIP_SPAN_LAST_HOUR
     )
 
 
 def zone_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Busy spells per pickup zone (no gap above 30 minutes)."""
-    return reports.zone_activity_sessions(silver(spark, folder))
+    return reports.zone_activity_sessions(silver_keys(spark, folder))
 
 
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,16 +398,23 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "load_history")
 
 
+def _load_chosen(spark: SparkSession, folder: str, files: DataFrame, out: str) -> None:
+    """Load the trips and the lookup named in ``files``; record each once it is in bronze."""
+    history_dir = f"{out}/load_history"
+    ops.load_files(spark, files, trips(spark, folder), f"{out}/bronze", history_dir, RUN_ID, RUN_TIME)
+    lookup = files.where(F.col("file_name") == ZONE_FILE).select("file_name").distinct()
+    if not lookup.isEmpty():
+        bronze_layer.ingest_zones(spark, zones(spark, folder), f"{out}/bronze_zones", RUN_ID, RUN_TIME)
+        append_rows(ops.history_rows(lookup, RUN_ID, RUN_TIME, RUN_TIME), history_dir)
+
+
 def ingest_unseen_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose landed files no run loaded successfully, load their trips into
-    bronze and record them in a copy of the load history; returns the choice."""
+    """Choose landed files no run loaded successfully, load them into bronze and
+    record them in a copy of the load history; returns the choice."""
     chosen = ops.unseen_files(landed_files(spark, folder), load_history(spark, folder))
     out = run_folder(spark, "incremental")
-    history_dir = f"{out}/load_history"
-    append_rows(load_history(spark, folder), history_dir)
-    ops.load_files(spark, chosen, trips(spark, folder), f"{out}/bronze", history_dir, RUN_ID, RUN_TIME)
-    if chosen.where(F.col("dataset") == "taxi_zone_lookup").limit(1).count():
-        bronze_layer.ingest_zones(spark, zones(spark, folder), f"{out}/bronze_zones", RUN_ID, RUN_TIME)
+    append_rows(load_history(spark, folder), f"{out}/load_history")
+    _load_chosen(spark, folder, chosen, out)
     return chosen
 
 
@@ -407,16 +422,7 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose latest load attempt did not finish; they are reloaded into
     bronze so each of their rows is held once."""
     pending = ops.interrupted_files(load_history(spark, folder))
-    out = run_folder(spark, "resume")
-    ops.load_files(
-        spark,
-        pending.select("file_name"),
-        trips(spark, folder),
-        f"{out}/bronze",
-        f"{out}/load_history",
-        RUN_ID,
-        RUN_TIME,
-    )
+    _load_chosen(spark, folder, pending, run_folder(spark, "resume"))
     return pending
 
 
@@ -485,17 +491,17 @@ def compact_silver_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Zones grouped by trip links in either direction."""
-    return reports.zone_connected_components(silver(spark, folder))
+    return reports.zone_connected_components(silver_keys(spark, folder))
 
 
 def zone_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted PageRank of zones over trip flows."""
-    return reports.zone_flow_pagerank(silver(spark, folder))
+    return reports.zone_flow_pagerank(silver_keys(spark, folder))
 
 
 def zone_travel_time_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Fastest typical travel time from the busiest pickup zone."""
-    return reports.zone_travel_time_paths(silver(spark, folder))
+    return reports.zone_travel_time_paths(silver_keys(spark, folder))
 
 
 # ---------------------------------------------------------------- models
@@ -523,12 +529,12 @@ def payment_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly pickup forecast per zone for the last month."""
-    return models.zone_demand_forecast(silver(spark, folder))
+    return models.zone_demand_forecast(silver_keys(spark, folder))
 
 
 def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup zones clustered by weekly demand shape."""
-    return models.zone_demand_clusters(silver(spark, folder))
+    return models.zone_demand_clusters(silver_keys(spark, folder))
 
 
 def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,18 +73,14 @@ def load_files(
     """Load the trip rows of ``files`` into bronze and record each file as loaded.
     Returns the audit of this run.
 
-    Bronze is replaced one source-month partition at a time, so every
-    partition a chosen file falls in is rebuilt from all landed rows of that
-    month: replacing it never drops the rows of another file of the same
-    month. The month list is small and broadcast (after a size check) for a
-    semi join, so only those months' rows are read onward.
+    Bronze is replaced file by file, so the rows of other files stay. Files
+    without a trip row, the lookup among them, are not recorded.
     """
-    month = period_from_name(F.col("_source_file"), BRONZE_MONTH_PATTERN)
-    chosen = files.select(F.col("file_name").alias("_source_file"))
-    months = bounded_broadcast(chosen.select(month.alias("_m")).distinct())
-    rows = trips.join(months, month.eqNullSafe(months["_m"]), "left_semi")
+    names = files.select(F.col("file_name").alias("_source_file")).distinct()
+    rows = trips.join(names, "_source_file", "left_semi")
     audit = bronze_layer.ingest_trips(spark, rows, bronze_dir, run_id, run_time)
-    append_rows(history_rows(files.select("file_name"), run_id, run_time, run_time), history_dir)
+    loaded = audit.select(F.col("_source_file").alias("file_name"))
+    append_rows(history_rows(loaded, run_id, run_time, run_time), history_dir)
     return audit
 
 
@@ -107,7 +103,7 @@ def reprocess_month(
         period_from_name(F.col("_source_file"), BRONZE_MONTH_PATTERN) == month
     )
     replace_partitions(
-        bronze_layer.bronze_trips(rows, run_id, run_time), bronze_dir, ["_source_year_month"]
+        bronze_layer.bronze_trips(rows, run_id, run_time), bronze_dir, bronze_layer.BRONZE_PARTITIONS
     )
     month_rows = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA).where(
         F.col("_source_year_month") == month

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,23 @@ def replace_single_file(df: DataFrame, path: str) -> None:
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored layer with its known schema, so an empty layer reads as empty
-    and partition values keep their declared types."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Read a stored layer: known columns with their declared types, others as stored.
+
+    An empty layer reads as empty. Columns that ``schema`` does not know keep
+    their place after the column they were stored behind.
+    """
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = schema
+    fields, before = list(schema), -1
+    for field in stored:
+        names = [known.name for known in fields]
+        if field.name not in names:
+            fields.insert(before + 1, field)
+            before += 1
+        else:
+            before = names.index(field.name)
+    return spark.read.schema(StructType(fields)).parquet(path).select(*(field.name for field in fields))

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from meterflow.functions.lineage import record_hash
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import catalog, pipeline
 from meterflow.plans import silver as silver_layer
@@ -125,3 +126,28 @@ def test_reloading_a_file_keeps_each_row_once(spark, scratch):
     assert runs["2026-04"] == ["run-b"]
     assert all(v == ["run-a"] for k, v in runs.items() if k != "2026-04")
     assert spark.read.parquet(f"{scratch}/history").count() == 1
+
+
+def test_redeliveries_survive_each_other(spark, scratch):
+    trips = catalog.trips(spark, data_dir("sf0.001"))
+    first = trips.limit(40).withColumn("_source_file", F.lit("green_tripdata_2026-03_rev1.parquet"))
+    second = trips.limit(5).withColumn("_source_file", F.lit("green_tripdata_2026-04_rev1.parquet"))
+    for rows in (first, second, second):
+        bronze_layer.ingest_trips(spark, rows, f"{scratch}/bronze", "run", catalog.RUN_TIME)
+    stored = read_layer(spark, f"{scratch}/bronze", BRONZE_TRIP_SCHEMA)
+    counts = {r["_source_file"]: r["count"] for r in stored.groupBy("_source_file").count().collect()}
+    assert sorted(counts.values()) == [5, 40]
+
+
+def test_unknown_columns_reach_silver(spark, scratch):
+    trips = catalog.trips(spark, data_dir("sf0.001")).withColumn("meter_version", F.lit("v7"))
+    bronze_layer.ingest_trips(spark, trips, f"{scratch}/bronze", "run", catalog.RUN_TIME)
+    stored = read_layer(spark, f"{scratch}/bronze", BRONZE_TRIP_SCHEMA)
+    run = silver_layer.build_silver(
+        spark, stored, f"{scratch}/valid", f"{scratch}/quarantine", f"{scratch}/audit", "run", catalog.RUN_TIME
+    )
+    valid = silver_layer.read_valid(spark, run.valid_dir)
+    assert valid.where("meter_version = 'v7'").count() == valid.count() > 0
+    assert "meter_version" in silver_layer.read_quarantine(spark, run.quarantine_dir).columns
+    landed = trips.select(record_hash(trips).alias("_record_hash")).distinct()
+    assert valid.join(landed, "_record_hash", "left_anti").count() == 0
