@@ -1,6 +1,6 @@
 """Column expressions built only from Spark's built-in functions."""
 
-from meterflow.functions.lineage import file_base_name, period_from_name, record_hash
+from meterflow.functions.lineage import period_from_name, record_hash
 from meterflow.functions.codes import decode
 from meterflow.functions.timeparts import (
     hour_start,
@@ -14,7 +14,6 @@ from meterflow.functions.numeric import round_half_up, safe_ratio
 
 __all__ = [
     "decode",
-    "file_base_name",
     "hour_start",
     "micros_between",
     "minutes_between",

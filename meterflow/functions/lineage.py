@@ -13,11 +13,6 @@ NULL_TOKEN = "__NULL__"
 HASH_SEPARATOR = "||"
 
 
-def file_base_name(path: Column) -> Column:
-    """Last path segment of a file URI (``s3://b/x/y.parquet`` -> ``y.parquet``)."""
-    return F.regexp_extract(path, r"([^/]+)$", 1)
-
-
 def period_from_name(name: Column, pattern: str) -> Column:
     """First capture group of ``pattern`` in ``name``, NULL when it does not match."""
     return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))

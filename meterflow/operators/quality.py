@@ -59,14 +59,6 @@ def any_broken(rules: Sequence[Rule]) -> Column:
     return out
 
 
-def valid_rows(tagged: DataFrame, column: str = ERRORS) -> DataFrame:
-    return tagged.where(F.size(column) == 0)
-
-
-def invalid_rows(tagged: DataFrame, column: str = ERRORS) -> DataFrame:
-    return tagged.where(F.size(column) > 0)
-
-
 def quarantine_rows(
     invalid: DataFrame, column: str = ERRORS, error_column: str = "error_type"
 ) -> DataFrame:
