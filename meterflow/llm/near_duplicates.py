@@ -199,11 +199,11 @@ def _links(texts: DataFrame, classes: DataFrame, n: int, threshold: float) -> Da
     )
     members = saved(placed.join(buckets, ["band", "hash"]).select("key", "band", "hash", "blocks"), "members")
     wanted = members.select("key").distinct().join(classes, "key")
+    # Copies of a text merge in the tasks that read them, so none of them are shuffled.
     sets = (
-        texts.select("text_key", "text")
-        .join(wanted.select("text_key"), "text_key", "left_semi")
-        .groupBy("text_key")
+        texts.groupBy("text_key")
         .agg(F.first("text").alias("text"))
+        .join(wanted.select("text_key"), "text_key", "left_semi")
         .mapInArrow(_gram_sets(n), "text_key binary, grams binary")
     )
     sets = saved(wanted.join(sets, "text_key").select("key", "copies", "bands", "grams"), "gram-sets")
