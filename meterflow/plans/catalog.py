@@ -27,7 +27,7 @@ from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
 from meterflow.plans.trips import BUSINESS_KEY, TRIP_RULES, ZONE_FILE
 from meterflow.session import run_folder
-from meterflow.sources.sinks import append_rows, replace_single_file
+from meterflow.sources.sinks import append_rows, replace_single_file, replace_table
 from meterflow.sources.tables import read_table
 
 # Run id and time used when a job is started without explicit ones.
@@ -140,6 +140,30 @@ def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return silver_layer.read_quarantine(spark, run.quarantine_dir).select(*QUARANTINE_COLUMNS)
 
 
+MONTH_RUN_ID = "20260702T020000Z"
+MONTH_RUN_TIME = datetime(2026, 7, 2, 2, 0, 0, tzinfo=timezone.utc)
+
+
+def quarantine_by_month(spark: SparkSession, folder: str, month: str = "2026-03") -> DataFrame:
+    """Store the quarantine by error type and month, rebuild one month of it; returns all stored rows."""
+    path = f"{run_folder(spark, 'quarantine')}/trips"
+    rows = bronze(spark, folder)
+    silver_layer.store_quarantine(rows, path, RUN_ID, RUN_TIME)
+    silver_layer.rebuild_quarantine_month(spark, rows, month, path, MONTH_RUN_ID, MONTH_RUN_TIME)
+    left_out = ["_record_hash", "_processed_at_utc"]
+    return silver_layer.read_quarantine(spark, path).select(*[c for c in QUARANTINE_COLUMNS if c not in left_out])
+
+
+def silver_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips with the values of their latest delivery, stored by source month."""
+    path = f"{run_folder(spark, 'corrected')}/trips"
+    latest = silver_layer.latest_delivery(candidates(spark, folder), landed_files(spark, folder))
+    replace_table(silver_layer.stamp_run(latest, RUN_ID, RUN_TIME), path, ["_source_year_month"])
+    return silver_layer.read_valid(spark, path).select(
+        *BUSINESS_KEY, "_source_file", "fare_amount", "tip_amount", "corrected"
+    )
+
+
 def silver_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The silver job; returns this run's rows of the quality-audit history."""
     run = _silver_job(spark, folder)
@@ -387,6 +411,11 @@ def corrected_tip_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return feed_reports.corrected_tip_deltas(candidates(spark, folder))
 
 
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each pickup month as it stood after every delivery."""
+    return feed_reports.revenue_restatement(silver(spark, folder), landed_files(spark, folder))
+
+
 # ---------------------------------------------------------------- operations
 
 

@@ -489,3 +489,34 @@ FROM silver""")
 
 COMPACT_SILVER_FILES_SQL = _over_silver("""SELECT _record_hash, _source_file, _source_year_month, total_amount
 FROM silver""")
+
+
+QUARANTINE_BY_MONTH_SQL = f"""WITH {SILVER_CTES}
+SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
+       trip_distance, total_amount, payment_type, tip_amount, _source_file, _source_year_month, _dq_errors,
+       CASE WHEN _source_year_month = '2026-03' THEN '20260702T020000Z' ELSE {RUN_ID_SQL} END AS _quality_run_id,
+       unnest(_dq_errors) AS error_type
+FROM tagged WHERE len(_dq_errors) > 0"""
+
+SILVER_LATEST_DELIVERY_SQL = f"""WITH {SILVER_CTES}, last AS (
+  SELECT file_name, max(landed_at) AS landed_at FROM landed_files GROUP BY file_name
+), ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY {KEY_SQL}
+           ORDER BY last.landed_at DESC NULLS LAST, _source_file, _record_hash) AS place,
+         first_value(_record_hash) OVER (PARTITION BY {KEY_SQL} ORDER BY _source_file, _record_hash) AS usual
+  FROM candidates c LEFT JOIN last ON _source_file = last.file_name
+)
+SELECT {KEY_SQL}, _source_file, fare_amount, tip_amount, _record_hash <> usual AS corrected
+FROM ranked WHERE place = 1"""
+
+REVENUE_RESTATEMENT_SQL = f"""WITH {SILVER_CTES}, first AS (
+  SELECT file_name, min(landed_at) AS first_landed_at FROM landed_files GROUP BY file_name
+), delivered AS (
+  SELECT strftime(lpep_pickup_datetime, '%Y-%m') AS pickup_month, _source_file, count(*) AS trips,
+         coalesce(sum(total_amount) FILTER (NOT isnan(total_amount)), 0) AS revenue
+  FROM silver GROUP BY 1, 2
+)
+SELECT pickup_month, _source_file, first_landed_at, trips, revenue,
+       sum(revenue) OVER (PARTITION BY pickup_month ORDER BY first_landed_at NULLS LAST, _source_file)
+         AS revenue_to_date
+FROM delivered LEFT JOIN first ON _source_file = file_name"""

@@ -33,7 +33,7 @@ from meterflow.plans.trips import (
     TRIP_RULES,
     dedup_order,
 )
-from meterflow.sources.sinks import append_rows, read_layer, replace_table
+from meterflow.sources.sinks import append_rows, read_layer, replace_partitions, replace_table
 
 SILVER_TRIP_SCHEMA = StructType(
     BRONZE_TRIP_SCHEMA.fields
@@ -48,6 +48,8 @@ QUARANTINE_SCHEMA = StructType(
     SILVER_TRIP_SCHEMA.fields + [StructField("error_type", StringType())]
 )
 
+QUARANTINE_PARTITIONS = ["error_type", "_source_year_month"]
+
 
 def tag_trips(bronze: DataFrame) -> DataFrame:
     """Add the row fingerprint and the list of broken rules to every bronze row."""
@@ -102,6 +104,48 @@ def quarantine(bronze: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
     return quarantine_rows(stamp_run(broken_rows(bronze), run_id, run_time))
 
 
+def latest_delivery(candidates: DataFrame, landed: DataFrame) -> DataFrame:
+    """Valid trips, of each business key the row whose file landed last.
+
+    Files that ``landed`` does not list count as landed before all others; ties
+    go to the smallest file name, then fingerprint. ``corrected`` tells whether
+    the row differs from the one that the ordinary dedup keeps.
+    """
+    last = landed.groupBy(F.col("file_name").alias("_source_file")).agg(F.max("landed_at").alias("landed_at"))
+    age = F.coalesce(-F.unix_micros("landed_at"), F.lit(2**63 - 1))
+    name = F.struct(F.col("_source_file").isNull(), F.col("_source_file"), F.col("_record_hash").alias("hash"))
+    row = F.struct(*candidates.columns)
+    kept = (
+        candidates.join(last, "_source_file", "left")
+        .groupBy(*[F.col(c).alias(f"_key_{c}") for c in BUSINESS_KEY])
+        .agg(F.min_by(row, F.struct(age, name)).alias("row"), F.min(name).alias("first"))
+    )
+    return kept.select("row.*", (F.col("row._record_hash") != F.col("first.hash")).alias("corrected"))
+
+
+def store_quarantine(bronze: DataFrame, path: str, run_id: str, run_time: datetime) -> None:
+    """Write the whole quarantine by error type and source month."""
+    replace_table(quarantine(bronze, run_id, run_time), path, QUARANTINE_PARTITIONS)
+
+
+def rebuild_quarantine_month(
+    spark: SparkSession, bronze: DataFrame, month: str, path: str, run_id: str, run_time: datetime
+) -> None:
+    """Rebuild one source month of a quarantine written by :func:`store_quarantine`.
+
+    Other months are not touched. Where an error no longer occurs in the month,
+    its partition is overwritten with no rows.
+    """
+    in_month = F.col("_source_year_month") == month
+    fresh = quarantine(bronze.where(in_month), run_id, run_time)
+    replace_partitions(fresh, path, QUARANTINE_PARTITIONS)
+    stored = read_quarantine(spark, path).where(in_month).select("error_type").distinct()
+    ended = stored.join(fresh.select("error_type").distinct(), "error_type", "left_anti")
+    for code in [r["error_type"] for r in ended.collect()]:  # nine codes at most
+        none = fresh.where(F.lit(False)).drop(*QUARANTINE_PARTITIONS)
+        replace_table(none, f"{path}/error_type={code}/_source_year_month={month}")
+
+
 @dataclass
 class SilverRun:
     valid_dir: str

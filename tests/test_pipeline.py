@@ -151,3 +151,18 @@ def test_unknown_columns_reach_silver(spark, scratch):
     assert "meter_version" in silver_layer.read_quarantine(spark, run.quarantine_dir).columns
     landed = trips.select(record_hash(trips).alias("_record_hash")).distinct()
     assert valid.join(landed, "_record_hash", "left_anti").count() == 0
+
+
+def test_rebuilt_quarantine_month_drops_errors_that_ended(spark, scratch):
+    bronze = catalog.bronze(spark, data_dir("sf0.001"))
+    path, month = f"{scratch}/quarantine", F.col("_source_year_month") == "2026-03"
+    silver_layer.store_quarantine(bronze, path, "first", T0)
+    before = silver_layer.read_quarantine(spark, path)
+    assert before.where(month).count() > 0
+    others = before.where(~F.coalesce(month, F.lit(False))).count()
+    for fixed in (bronze.where("trip_distance >= 0"), bronze.where(~month)):
+        silver_layer.rebuild_quarantine_month(spark, fixed, "2026-03", path, "second", T1)
+        stored = silver_layer.read_quarantine(spark, path)
+        expected = silver_layer.quarantine(fixed.where(month), "second", T1)
+        assert stored.where(month).count() == expected.count()
+        assert stored.where("_quality_run_id = 'first'").count() == others

@@ -56,6 +56,9 @@ REPORT_CASES = [
     ("vendor_monthly_kpis", ref.VENDOR_MONTHLY_KPIS_SQL),
     ("duplicate_trip_groups", ref.DUPLICATE_TRIP_GROUPS_SQL),
     ("corrected_tip_deltas", ref.CORRECTED_TIP_DELTAS_SQL),
+    ("revenue_restatement", ref.REVENUE_RESTATEMENT_SQL),
+    ("silver_latest_delivery", ref.SILVER_LATEST_DELIVERY_SQL),
+    ("quarantine_by_month", ref.QUARANTINE_BY_MONTH_SQL),
 ]
 
 
