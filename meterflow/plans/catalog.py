@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.lineage import record_hash
-from meterflow.operators.enrich import repeated_keys, require_unique_key
+from meterflow.operators.enrich import one_per_key, repeated_keys, require_unique_key
 from meterflow.operators.quality import any_broken, violations
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import feed as feed_reports
@@ -232,7 +232,7 @@ def gold_tip_by_dropoff_borough(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_top_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every pickup day's most expensive silver trip with zone names."""
-    return gold_layer.daily_top_trip(silver(spark, folder), _checked_zones(spark, folder))
+    return gold_layer.daily_top_trip(silver(spark, folder), one_per_key(zones(spark, folder), "LocationID"))
 
 
 # ---------------------------------------------------------------- reports over silver

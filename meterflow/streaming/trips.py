@@ -214,38 +214,51 @@ def event_time(ts: str) -> Column:
     return F.timestamp_micros(wall_micros(F.col(ts)))
 
 
+def _pickup_fits_file() -> Column:
+    """TRUE where the pickup falls in the month that the file's name declares or the month before."""
+    file_month = period_from_name(F.col("_source_file"), FILE_MONTH_PATTERN)
+    pickup_month = wall_month(F.col(PICKUP))
+    prior = F.date_format(F.add_months(F.to_date(F.concat(file_month, F.lit("-01"))), -1), "yyyy-MM")
+    return F.coalesce((pickup_month == file_month) | (pickup_month == prior), F.lit(False))
+
+
 def plausible_pickups(stream: DataFrame) -> DataFrame:
     """Valid rows whose pickup falls in the file's declared month or the month before.
 
     A watermark follows the largest event time seen, so a single pickup
     dated months ahead (a clock fault) would mark all later rows as late;
-    such rows are kept out of event-time aggregates.
+    such rows are kept out of event-time aggregates, see :func:`implausible_pickups`.
     """
-    file_month = period_from_name(F.col("_source_file"), FILE_MONTH_PATTERN)
-    pickup_month = wall_month(F.col(PICKUP))
-    prior = F.date_format(F.add_months(F.to_date(F.concat(file_month, F.lit("-01"))), -1), "yyyy-MM")
-    valid = stream.where(~any_broken(TRIP_RULES))
-    return valid.where((pickup_month == file_month) | (pickup_month == prior))
+    return stream.where(~any_broken(TRIP_RULES)).where(_pickup_fits_file())
+
+
+def implausible_pickups(stream: DataFrame) -> DataFrame:
+    """The valid rows that :func:`plausible_pickups` leaves out, files without a month included."""
+    return stream.where(~any_broken(TRIP_RULES)).where(~_pickup_fits_file())
 
 
 def windowed_zone_stream(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
+    set_aside_dir: str,
     checkpoint_dir: str,
     window: str,
     slide: str | None = None,
-    watermark: str = "2 days",
+    watermark: str = "180 days",
     once: bool = True,
 ) -> None:
     """Pickups and revenue per pickup zone and event-time window.
 
     Updated windows are written per micro-batch (update mode); a window's
-    latest row is its current value, see :func:`latest_windows`.
+    latest row is its current value, see :func:`latest_windows`. A month may be
+    delivered again long after it ended, so the ``watermark`` covers half a
+    year; the state is bounded by zones x windows of that time. Valid rows with
+    an implausible pickup are stored in ``set_aside_dir`` instead, so that
+    both tables together hold every valid row.
     """
-    rows = plausible_pickups(trip_file_stream(spark, landing_dir)).withColumn(
-        "event_time", event_time(PICKUP)
-    )
+    stream = trip_file_stream(spark, landing_dir)
+    rows = plausible_pickups(stream).withColumn("event_time", event_time(PICKUP))
     win = F.window("event_time", window, slide) if slide else F.window("event_time", window)
     counts = (
         rows.withWatermark("event_time", watermark)
@@ -270,7 +283,15 @@ def windowed_zone_stream(
         .foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_dir}/windows")
     )
-    _run(_start(writer, once))
+    aside = (
+        implausible_pickups(stream)
+        .writeStream.format("parquet")
+        .option("path", set_aside_dir)
+        .option("checkpointLocation", f"{checkpoint_dir}/set-aside")
+        .outputMode("append")
+    )
+    for query in (_start(writer, once), _start(aside, once)):
+        _run(query)
 
 
 def latest_windows(spark: SparkSession, out_dir: str) -> DataFrame:
