@@ -20,14 +20,15 @@ from meterflow.operators.quality import any_broken, violations
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
+from meterflow.plans import merge
 from meterflow.plans import models
 from meterflow.plans import operations as ops
 from meterflow.plans import pipeline
 from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
-from meterflow.plans.trips import BUSINESS_KEY, TRIP_RULES, ZONE_FILE
+from meterflow.plans.trips import BRONZE_TRIP_SCHEMA, BUSINESS_KEY, TRIP_RULES, ZONE_FILE
 from meterflow.session import run_folder
-from meterflow.sources.sinks import append_rows, replace_single_file, replace_table
+from meterflow.sources.sinks import append_rows, read_layer, replace_single_file, replace_table
 from meterflow.sources.tables import read_table
 
 # Run id and time used when a job is started without explicit ones.
@@ -164,6 +165,24 @@ def silver_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge silver month by month, re-deliveries first; returns the stored trips."""
+    out = run_folder(spark, "merged")
+    valid_dir, quarantine_dir = f"{out}/valid", f"{out}/quarantine"
+    bronze_layer.ingest_trips(spark, trips(spark, folder), f"{out}/bronze", RUN_ID, RUN_TIME)
+    stored = read_layer(spark, f"{out}/bronze", BRONZE_TRIP_SCHEMA)
+    merge.create_silver(stored, valid_dir, quarantine_dir, RUN_ID, RUN_TIME)
+    month = F.col("_source_year_month")
+    for latest in [row[0] for row in stored.select(month).distinct().orderBy(month.asc_nulls_first()).collect()]:
+        arrived = stored.where(month.isNull() | (month <= F.lit(latest).cast("string")))
+        merge.merge_month(
+            spark, arrived, latest, valid_dir, quarantine_dir, f"{out}/audit", latest or "re-deliveries", RUN_TIME
+        )
+    return silver_layer.read_valid(spark, valid_dir).select(
+        *BUSINESS_KEY, "_source_file", "_source_year_month", "fare_amount", "tip_amount"
+    )
+
+
 def silver_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The silver job; returns this run's rows of the quality-audit history."""
     run = _silver_job(spark, folder)

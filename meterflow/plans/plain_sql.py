@@ -192,6 +192,9 @@ SELECT * EXCLUDE (_dq_errors, _record_hash, _source_year_month),
        {RUN_TIME_SQL} AS _processed_at_utc
 FROM silver"""
 
+SILVER_INCREMENTAL_MERGE_SQL = f"""WITH {SILVER_CTES}
+SELECT {KEY_SQL}, _source_file, _source_year_month, fare_amount, tip_amount FROM silver"""
+
 SILVER_QUARANTINE_SQL = f"""WITH {SILVER_CTES}
 SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
        trip_distance, total_amount, payment_type, tip_amount, _source_file, _source_year_month,

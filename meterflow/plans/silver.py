@@ -33,7 +33,7 @@ from meterflow.plans.trips import (
     TRIP_RULES,
     dedup_order,
 )
-from meterflow.sources.sinks import append_rows, read_layer, replace_partitions, replace_table
+from meterflow.sources.sinks import append_rows, clear_partition, read_layer, replace_partitions, replace_table
 
 SILVER_TRIP_SCHEMA = StructType(
     BRONZE_TRIP_SCHEMA.fields
@@ -129,21 +129,21 @@ def store_quarantine(bronze: DataFrame, path: str, run_id: str, run_time: dateti
 
 
 def rebuild_quarantine_month(
-    spark: SparkSession, bronze: DataFrame, month: str, path: str, run_id: str, run_time: datetime
+    spark: SparkSession, bronze: DataFrame, month: str | None, path: str, run_id: str, run_time: datetime
 ) -> None:
     """Rebuild one source month of a quarantine written by :func:`store_quarantine`.
 
-    Other months are not touched. Where an error no longer occurs in the month,
-    its partition is overwritten with no rows.
+    ``None`` stands for the rows without a month. Other months are not touched.
+    Where an error no longer occurs in the month, its partition is overwritten
+    with no rows.
     """
-    in_month = F.col("_source_year_month") == month
+    in_month = F.col("_source_year_month").eqNullSafe(month)
     fresh = quarantine(bronze.where(in_month), run_id, run_time)
     replace_partitions(fresh, path, QUARANTINE_PARTITIONS)
     stored = read_quarantine(spark, path).where(in_month).select("error_type").distinct()
     ended = stored.join(fresh.select("error_type").distinct(), "error_type", "left_anti")
     for code in [r["error_type"] for r in ended.collect()]:  # nine codes at most
-        none = fresh.where(F.lit(False)).drop(*QUARANTINE_PARTITIONS)
-        replace_table(none, f"{path}/error_type={code}/_source_year_month={month}")
+        clear_partition(fresh, path, {"error_type": code, "_source_year_month": month})
 
 
 @dataclass
@@ -155,6 +155,30 @@ class SilverRun:
     counts: dict[str, int]
 
 
+def append_audit(
+    spark: SparkSession,
+    bronze: DataFrame,
+    valid: DataFrame,
+    invalid: DataFrame,
+    audit_dir: str,
+    run_id: str,
+    run_time: datetime,
+) -> dict[str, int]:
+    """Append the quality audit of stored silver and quarantine rows and the bronze rows behind them."""
+    row = bronze.agg(F.count(F.lit(1)).alias("total"), F.count_if(any_broken(TRIP_RULES)).alias("invalid")).first()
+    kept = valid.count()
+    counts = {
+        TOTAL_RECORDS: row["total"],
+        VALID_RECORDS: kept,
+        INVALID_RECORDS: row["invalid"],
+        DUPLICATES_REMOVED: row["total"] - row["invalid"] - kept,
+    }
+    summary = summary_metrics(spark, counts, TRIP_DATASET, "silver", run_id, run_time)
+    by_type = errors_by_type(invalid.select("error_type"), TRIP_DATASET, "silver", run_id, run_time)
+    append_rows(summary.unionByName(by_type), audit_dir)
+    return counts
+
+
 def build_silver(
     spark: SparkSession,
     bronze: DataFrame,
@@ -171,34 +195,25 @@ def build_silver(
     counts of the stored valid table and of bronze, and invalid rows from a
     scan of the rule columns only) rather than from accumulators, which a
     re-run stage after a lost executor could count twice; the per-code
-    counts are read from the quarantine's partition column.
+    counts are read from the quarantine's partition column. Both writes are
+    rebalanced by partition, so that file sizes follow the data rather than
+    the number of tasks.
     """
     valid = deduplicate(valid_candidates(bronze))
-    replace_table(stamp_run(valid, run_id, run_time), valid_dir, ["_source_year_month"])
-    replace_table(quarantine(bronze, run_id, run_time), quarantine_dir, ["error_type"])
-
-    counts_row = bronze.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(any_broken(TRIP_RULES)).alias("invalid"),
-    ).first()
-    total = int(counts_row["total"])
-    invalid = int(counts_row["invalid"])
-    valid_count = read_valid(spark, valid_dir).count()
-    counts = {
-        TOTAL_RECORDS: total,
-        VALID_RECORDS: valid_count,
-        INVALID_RECORDS: invalid,
-        DUPLICATES_REMOVED: total - invalid - valid_count,
-    }
-    summary = summary_metrics(spark, counts, TRIP_DATASET, "silver", run_id, run_time)
-    by_type = errors_by_type(
-        read_layer(spark, quarantine_dir, QUARANTINE_SCHEMA).select("error_type"),
-        TRIP_DATASET,
-        "silver",
+    by_month = stamp_run(valid, run_id, run_time).hint("rebalance", "_source_year_month")
+    replace_table(by_month, valid_dir, ["_source_year_month"])
+    by_error = quarantine(bronze, run_id, run_time).hint("rebalance", "error_type")
+    replace_table(by_error, quarantine_dir, ["error_type"])
+
+    counts = append_audit(
+        spark,
+        bronze,
+        read_valid(spark, valid_dir),
+        read_quarantine(spark, quarantine_dir),
+        audit_dir,
         run_id,
         run_time,
     )
-    append_rows(summary.unionByName(by_type), audit_dir)
     return SilverRun(valid_dir, quarantine_dir, audit_dir, run_id, counts)
 
 

@@ -23,6 +23,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def clear_partition(rows: DataFrame, path: str, values: dict[str, str | None]) -> None:
+    """Overwrite one partition with no rows; ``rows`` gives the columns of the table."""
+    folders = [f"{name}={value or '__HIVE_DEFAULT_PARTITION__'}" for name, value in values.items()]
+    replace_table(rows.where("false").drop(*values), "/".join([path, *folders]))
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table; partitions absent from ``df`` disappear."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -74,6 +74,7 @@ JOB_CASES = [
     ("reprocess_month", ref.REPROCESS_MONTH_SQL),
     ("silver_by_pickup_date", ref.SILVER_BY_PICKUP_DATE_SQL),
     ("compact_silver_files", ref.COMPACT_SILVER_FILES_SQL),
+    ("silver_incremental_merge", ref.SILVER_INCREMENTAL_MERGE_SQL),
 ]
 
 
