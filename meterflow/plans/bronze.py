@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from meterflow.plans.trips import (
     ZONE_DATASET,
     ZONE_FILE,
 )
-from meterflow.sources.landing import require_columns
+from meterflow.sources.landing import read_csv_lookup, read_delivered_files, require_columns
 from meterflow.sources.sinks import append_rows, read_layer, replace_partitions, replace_table
 
 BRONZE_PARTITIONS = ["_source_year_month", "_source_file"]
@@ -140,3 +141,23 @@ def ingest_run(
         .where(F.col("ingestion_run_id") == run_id)
         .orderBy("dataset", "_source_file")
     )
+
+
+def ingest_files(
+    spark: SparkSession,
+    trip_files: Sequence[str],
+    zone_file: str,
+    trips_dir: str,
+    zones_dir: str,
+    audit_dir: str,
+    run_id: str,
+    run_time: datetime,
+) -> DataFrame:
+    """The ingest job over landed files: monthly Parquet deliveries and the lookup's CSV.
+
+    Every trip file is read with its own schema. A listed file that is missing
+    raises an error before anything is written.
+    """
+    trips = read_delivered_files(spark, trip_files)
+    zones = read_csv_lookup(spark, zone_file)
+    return ingest_run(spark, trips, zones, trips_dir, zones_dir, audit_dir, run_id, run_time)

@@ -62,37 +62,6 @@ def silver_keys(spark: SparkSession, folder: str) -> DataFrame:
     return trips(spark, folder).where(~any_broken(TRIP_RULES)).select(*BUSINESS_KEY).distinct()
 
 
-# ---------------------------------------------------------------- bronze
-
-
-def bronze_trip_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load trips into bronze by source month; return rows read per file."""
-    out = run_folder(spark, "bronze")
-    audit = bronze_layer.ingest_trips(spark, trips(spark, folder), f"{out}/trips", RUN_ID, RUN_TIME)
-    return audit.orderBy("_source_file")
-
-
-def bronze_zone_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the zone lookup into bronze as a whole; return its single audit row."""
-    out = run_folder(spark, "bronze")
-    return bronze_layer.ingest_zones(spark, zones(spark, folder), f"{out}/zones", RUN_ID, RUN_TIME)
-
-
-def bronze_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The ingest job: trips and zones into bronze, one audit batch appended."""
-    out = run_folder(spark, "bronze")
-    return bronze_layer.ingest_run(
-        spark,
-        trips(spark, folder),
-        zones(spark, folder),
-        f"{out}/trips",
-        f"{out}/zones",
-        f"{out}/audit",
-        RUN_ID,
-        RUN_TIME,
-    )
-
-
 # ---------------------------------------------------------------- silver
 
 

@@ -168,22 +168,6 @@ ZONE_LOOKUP_CHECK_SQL = """SELECT LocationID, CAST(count(*) AS BIGINT) AS row_co
 FROM taxi_zones GROUP BY LocationID
 HAVING LocationID IS NULL OR count(*) > 1"""
 
-BRONZE_TRIP_INGEST_SQL = f"""SELECT 'green_taxi_trips' AS dataset, _source_file,
-       nullif(regexp_extract(_source_file, '^green_tripdata_(\\d{{4}}-\\d{{2}})\\.parquet$', 1), '')
-         AS source_year_month,
-       CAST(count(*) AS BIGINT) AS records_read, 'bronze' AS layer,
-       {RUN_ID_SQL} AS ingestion_run_id, {RUN_TIME_SQL} AS audited_at_utc
-FROM trip_records GROUP BY _source_file ORDER BY _source_file"""
-
-BRONZE_ZONE_INGEST_SQL = f"""SELECT 'taxi_zone_lookup' AS dataset, 'taxi_zone_lookup.csv' AS _source_file,
-       CAST(NULL AS VARCHAR) AS source_year_month, CAST(count(*) AS BIGINT) AS records_read,
-       'bronze' AS layer, {RUN_ID_SQL} AS ingestion_run_id, {RUN_TIME_SQL} AS audited_at_utc
-FROM taxi_zones"""
-
-BRONZE_INGEST_RUN_SQL = f"""SELECT * FROM ({BRONZE_TRIP_INGEST_SQL})
-UNION ALL BY NAME SELECT * FROM ({BRONZE_ZONE_INGEST_SQL})
-ORDER BY dataset, _source_file"""
-
 SILVER_VALID_TRIPS_SQL = f"""WITH {SILVER_CTES}
 SELECT * EXCLUDE (_dq_errors, _record_hash, _source_year_month),
        'green_taxi_trips' AS _dataset, {RUN_ID_SQL} AS _ingestion_run_id,

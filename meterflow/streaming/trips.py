@@ -11,7 +11,7 @@ replayed batch idempotent.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.lineage import period_from_name
 from meterflow.functions.timeparts import wall_micros, wall_month
 from meterflow.operators.quality import ERRORS, any_broken, tag_rules
+from meterflow.plans.bronze import BRONZE_PARTITIONS, bronze_trips, trip_file_audit
 from meterflow.plans.silver import broken_rows, valid_candidates
-from meterflow.plans.trips import (
-    BRONZE_MONTH_PATTERN,
-    BUSINESS_KEY,
-    FILE_MONTH_PATTERN,
-    PICKUP,
-    TRIP_DATASET,
-    TRIP_RULES,
-    TRIP_SCHEMA,
-)
+from meterflow.plans.trips import BUSINESS_KEY, FILE_MONTH_PATTERN, PICKUP, TRIP_RULES, TRIP_SCHEMA
+from meterflow.sources.sinks import replace_partitions, replace_table
 
 NO_ERROR = "NONE"
 
@@ -64,16 +58,6 @@ def _start(writer, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def batch_run_id() -> Column:
-    """Run id of the micro-batch: its start instant in UTC to the microsecond.
-
-    ``current_timestamp()`` is fixed for the whole micro-batch, so all rows
-    of one batch share the id and later batches sort after earlier ones.
-    """
-    utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
-    return F.concat(F.date_format(utc, "yyyyMMdd'T'HHmmss.SSSSSS"), F.lit("Z"))
-
-
 def bronze_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -84,45 +68,19 @@ def bronze_stream(
 ) -> None:
     """Ingest landing trip files into bronze continuously.
 
-    Rows are stamped with lineage (run id and time of their micro-batch)
-    and appended to bronze partitioned by source month through the file
-    sink, whose commit log makes the output exactly-once. A second query on
-    the same files appends one ingestion-audit row per file per batch.
+    Every micro-batch holds whole files. It replaces their partitions of bronze
+    and writes one audit row per file under the same run id, so a batch that is
+    replayed after a stop leaves each row once. Later batches have larger ids.
     """
-    stream = trip_file_stream(spark, landing_dir)
-    stamped = stream.withColumns(
-        {
-            "_dataset": F.lit(TRIP_DATASET),
-            "_ingestion_run_id": batch_run_id(),
-            "_ingested_at_utc": F.current_timestamp(),
-            "_source_year_month": period_from_name(F.col("_source_file"), BRONZE_MONTH_PATTERN),
-        }
-    )
-    rows = (
-        stamped.writeStream.format("parquet")
-        .option("path", bronze_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/bronze")
-        .partitionBy("_source_year_month")
-        .outputMode("append")
-    )
 
-    def audit(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("_source_file").agg(F.count(F.lit(1)).alias("records_read")).select(
-            F.lit(TRIP_DATASET).alias("dataset"),
-            "_source_file",
-            period_from_name(F.col("_source_file"), BRONZE_MONTH_PATTERN).alias("source_year_month"),
-            F.col("records_read").cast("bigint"),
-            F.lit("bronze").alias("layer"),
-            batch_run_id().alias("ingestion_run_id"),
-            F.current_timestamp().alias("audited_at_utc"),
-        )
-        counts.write.mode("overwrite").parquet(f"{audit_dir}/batch={batch_id}")
+    def load(batch: DataFrame, batch_id: int) -> None:
+        started = datetime.now(timezone.utc)
+        run_id = f"{started:%Y%m%dT%H%M%S.%f}Z"
+        replace_partitions(bronze_trips(batch, run_id, started), bronze_dir, BRONZE_PARTITIONS)
+        replace_table(trip_file_audit(batch, run_id, started), f"{audit_dir}/batch={batch_id}")
 
-    counter = stream.writeStream.foreachBatch(audit).option(
-        "checkpointLocation", f"{checkpoint_dir}/audit"
-    )
-    for query in (_start(rows, once), _start(counter, once)):
-        _run(query)
+    writer = trip_file_stream(spark, landing_dir).writeStream.foreachBatch(load)
+    _run(_start(writer.option("checkpointLocation", f"{checkpoint_dir}/bronze"), once))
 
 
 def silver_stream(
@@ -237,6 +195,16 @@ def implausible_pickups(stream: DataFrame) -> DataFrame:
     return stream.where(~any_broken(TRIP_RULES)).where(~_pickup_fits_file())
 
 
+def _set_aside(stream: DataFrame, out_dir: str, checkpoint_dir: str):
+    return (
+        implausible_pickups(stream)
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", f"{checkpoint_dir}/set-aside")
+        .outputMode("append")
+    )
+
+
 def windowed_zone_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -283,14 +251,7 @@ def windowed_zone_stream(
         .foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_dir}/windows")
     )
-    aside = (
-        implausible_pickups(stream)
-        .writeStream.format("parquet")
-        .option("path", set_aside_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/set-aside")
-        .outputMode("append")
-    )
-    for query in (_start(writer, once), _start(aside, once)):
+    for query in (_start(writer, once), _start(_set_aside(stream, set_aside_dir, checkpoint_dir), once)):
         _run(query)
 
 
@@ -307,16 +268,21 @@ def zone_session_stream(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
+    set_aside_dir: str,
     checkpoint_dir: str,
     gap: str = "30 minutes",
-    watermark: str = "2 days",
+    watermark: str = "180 days",
     once: bool = True,
 ) -> None:
     """Session windows of pickups per zone; a session is written once the
-    watermark closes it (append mode through the file sink)."""
-    rows = plausible_pickups(trip_file_stream(spark, landing_dir)).withColumn(
-        "event_time", event_time(PICKUP)
-    )
+    watermark closes it (append mode through the file sink).
+
+    As with :func:`windowed_zone_stream`, the ``watermark`` covers months that
+    are delivered again, and ``set_aside_dir`` gets the valid rows with an
+    implausible pickup. :func:`zone_sessions` adds the sessions still open.
+    """
+    stream = trip_file_stream(spark, landing_dir)
+    rows = plausible_pickups(stream).withColumn("event_time", event_time(PICKUP))
     sessions = (
         rows.withWatermark("event_time", watermark)
         .groupBy(F.session_window("event_time", gap).alias("s"), "PULocationID")
@@ -335,4 +301,24 @@ def zone_session_stream(
         .option("checkpointLocation", f"{checkpoint_dir}/sessions")
         .outputMode("append")
     )
-    _run(_start(writer, once))
+    for query in (_start(writer, once), _start(_set_aside(stream, set_aside_dir, checkpoint_dir), once)):
+        _run(query)
+
+
+def zone_sessions(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """All sessions that :func:`zone_session_stream` has seen.
+
+    ``closed`` ones are final; the others come from the stream's state and may
+    still grow or merge.
+    """
+    columns = "PULocationID int, session_start timestamp, session_end timestamp, trips long, revenue double"
+    state = spark.read.format("statestore").load(f"{checkpoint_dir}/sessions").select("value.*")
+    still_open = state.select(
+        "PULocationID",
+        F.col("session_window.start").alias("session_start"),
+        F.col("session_window.end").alias("session_end"),
+        F.col("count").alias("trips"),
+        F.col("sum").alias("revenue"),
+    )
+    written = spark.read.schema(columns).parquet(out_dir)
+    return written.withColumn("closed", F.lit(True)).unionByName(still_open.withColumn("closed", F.lit(False)))

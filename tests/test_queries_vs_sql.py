@@ -14,9 +14,6 @@ CASES = [
     ("trip_record_fingerprint", ref.TRIP_RECORD_FINGERPRINT_SQL, False),
     ("trip_rule_violations", ref.TRIP_RULE_VIOLATIONS_SQL, False),
     ("zone_lookup_check", ref.ZONE_LOOKUP_CHECK_SQL, False),
-    ("bronze_trip_ingest", ref.BRONZE_TRIP_INGEST_SQL, True),
-    ("bronze_zone_ingest", ref.BRONZE_ZONE_INGEST_SQL, True),
-    ("bronze_ingest_run", ref.BRONZE_INGEST_RUN_SQL, True),
     ("silver_valid_trips", ref.SILVER_VALID_TRIPS_SQL, False),
     ("silver_quarantine", ref.SILVER_QUARANTINE_SQL, False),
     ("silver_quality_audit", ref.SILVER_QUALITY_AUDIT_SQL, False),

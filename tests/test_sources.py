@@ -2,11 +2,14 @@
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.plans import bronze, catalog
 from meterflow.sources.landing import read_csv_lookup, read_delivered_files
 from meterflow.sources.sinks import append_rows, replace_partitions, replace_single_file, replace_table
+from tests.support import data_dir
 
 
 def test_each_file_read_with_its_own_schema(spark, scratch):
@@ -54,3 +57,26 @@ def test_write_modes(spark, scratch):
     files = [n for n in os.listdir(f"{scratch}/r") if n.endswith(".parquet")]
     assert len(files) == 1
     assert [r[0] for r in spark.read.parquet(f"{scratch}/r").collect()][:3] == [99, 98, 97]
+
+
+def test_ingest_job_reads_landed_files_and_stops_for_a_missing_one(spark, scratch):
+    names = ["green_tripdata_2026-01.parquet", "green_tripdata_2026-03_rev1.parquet"]
+    source = data_dir("sf0.001")
+    for name in names:
+        duckdb.sql(
+            f"COPY (SELECT * EXCLUDE (_source_file) FROM '{source}/trip_records.parquet' "
+            f"WHERE _source_file = '{name}') TO '{scratch}/{name}' (FORMAT parquet)"
+        )
+    duckdb.sql(f"COPY (SELECT * FROM '{source}/taxi_zones.parquet') TO '{scratch}/zones.csv' (HEADER)")
+    tables = f"{scratch}/trips", f"{scratch}/lookup", f"{scratch}/audit"
+
+    def ingest(files):
+        paths = [f"{scratch}/{name}" for name in files]
+        return bronze.ingest_files(spark, paths, f"{scratch}/zones.csv", *tables, "run", catalog.RUN_TIME)
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        ingest([*names, "green_tripdata_2026-02.parquet"])
+    read = {row["_source_file"]: row["records_read"] for row in ingest(names).collect()}
+    given = catalog.trips(spark, source).groupBy("_source_file").count().collect()
+    expected = {row[0]: row[1] for row in given if row[0] in names}
+    assert read == expected | {"taxi_zone_lookup.csv": catalog.zones(spark, source).count()}

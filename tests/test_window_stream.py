@@ -33,3 +33,21 @@ def test_windows_and_rows_set_aside_hold_every_valid_trip(spark, scratch):
     aside = spark.read.parquet(f"{scratch}/aside").count()
     assert counted > aside > 0
     assert counted + aside == valid
+
+
+def test_bronze_stream_gives_rows_and_audit_one_run_id(spark, scratch):
+    folder = data_dir("sf0.001")
+    os.makedirs(f"{scratch}/landing")
+    for run in ("2026-01", "2026-03_rev1"):
+        name = f"green_tripdata_{run}.parquet"
+        duckdb.sql(
+            f"COPY (SELECT * EXCLUDE (_source_file) FROM '{folder}/trip_records.parquet' "
+            f"WHERE _source_file = '{name}') TO '{scratch}/landing/{name}' (FORMAT parquet)"
+        )
+        # The second run starts from the checkpoint of the first.
+        tables = f"{scratch}/bronze", f"{scratch}/audit", f"{scratch}/checkpoints"
+        streams.bronze_stream(spark, f"{scratch}/landing", *tables)
+    stored = spark.read.parquet(f"{scratch}/bronze").groupBy("_source_file", "_ingestion_run_id").count()
+    audit = spark.read.parquet(f"{scratch}/audit").select("_source_file", "ingestion_run_id", "records_read")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, audit.collect()))
+    assert stored.select("_ingestion_run_id").distinct().count() == 2
