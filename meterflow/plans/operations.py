@@ -6,12 +6,11 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.lineage import period_from_name
 from meterflow.functions.timeparts import wall_date
-from meterflow.operators.enrich import bounded_broadcast
 from meterflow.operators.measures import top_per_group
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans.trips import BRONZE_MONTH_PATTERN, BRONZE_TRIP_SCHEMA, TRIP_DATASET
@@ -155,21 +154,26 @@ def compact(
     """Rewrite a partitioned layer into files of about ``target_rows`` rows.
 
     Rows of each partition are spread by hash over max(1, rows // target)
-    buckets, so every bucket holds about rows/buckets >= target rows and
-    no task holds a whole partition. The copy goes to a new folder below
-    ``root`` and a one-row pointer table then switches readers to it.
+    buckets. Every bucket is a task and a file of its own, so file sizes do not
+    depend on the session's shuffle partitions and no task holds a whole
+    partition. The copy goes to a new folder below ``root`` and a one-row
+    pointer table then switches readers to it.
     """
     layer = read_layer(spark, source_dir, schema)
-    sizes = layer.groupBy(partition_column).agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = bounded_broadcast(sizes)
-    sized = layer.join(sizes, layer[partition_column].eqNullSafe(sizes[partition_column])).drop(
-        sizes[partition_column]
+    buckets = F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / F.lit(target_rows))).cast("int")
+    # One row per partition of the layer.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (
+        layer.groupBy(F.col(partition_column).alias("_part"))
+        .agg(buckets.alias("_buckets"))
+        .withColumn("_first", F.coalesce(F.sum("_buckets").over(before), F.lit(0)).cast("int"))
     )
-    buckets = F.greatest(F.lit(1), F.floor(F.col("_rows") / F.lit(target_rows)))
-    hashed = F.pmod(F.xxhash64(*[c for c in layer.columns if c != partition_column]), buckets)
-    spread = sized.withColumn("_bucket", hashed).repartition(partition_column, "_bucket")
+    files = sizes.agg(F.sum("_buckets")).first()[0] or 1
+    hashed = F.pmod(F.xxhash64(*[c for c in layer.columns if c != partition_column]), F.col("_buckets"))
+    sized = layer.join(sizes, F.col(partition_column).eqNullSafe(F.col("_part")))
+    spread = sized.repartitionById(files, (F.col("_first") + hashed).cast("int"))
     target = f"{root}/v-{uuid.uuid4().hex[:12]}"
-    spread.drop("_rows", "_bucket").write.mode("errorifexists").partitionBy(partition_column).parquet(target)
+    spread.select(*layer.columns).write.mode("errorifexists").partitionBy(partition_column).parquet(target)
     pointer = spark.range(1).select(F.lit(target).alias("location"))
     pointer.coalesce(1).write.mode("overwrite").parquet(f"{root}/_current")
     return target

@@ -15,9 +15,12 @@ def test_compaction_same_rows_and_file_sizes(spark, scratch):
         spark, bronze, f"{scratch}/v", f"{scratch}/q", f"{scratch}/a", catalog.RUN_ID, catalog.RUN_TIME
     )
     target = 500
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
     location = ops.compact(
         spark, run.valid_dir, silver_layer.SILVER_TRIP_SCHEMA, "_source_year_month", target, f"{scratch}/c"
     )
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert ops.current_location(spark, f"{scratch}/c") == location
     before = silver_layer.read_valid(spark, run.valid_dir)
     after = silver_layer.read_valid(spark, location)
@@ -36,3 +39,4 @@ def test_compaction_same_rows_and_file_sizes(spark, scratch):
         if r["count"] < target / 2:
             small[r["_source_year_month"]] = small.get(r["_source_year_month"], 0) + 1
     assert all(n <= 1 for n in small.values())
+    assert max(r["count"] for r in sizes) < 2 * target
