@@ -5,8 +5,8 @@ declared up front (no inference on a stream), oldest file first, a bounded
 number of files per micro-batch. Every query keeps a checkpoint; a
 restarted query resumes from it, and file sinks log their commits, so a
 stop and restart neither loses nor repeats a file. Writers inside
-``foreachBatch`` overwrite a folder named for the batch, which makes a
-replayed batch idempotent.
+``foreachBatch`` overwrite the partitions of their own files or batch, which
+makes a replayed batch idempotent.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.lineage import period_from_name
 from meterflow.functions.timeparts import wall_micros, wall_month
-from meterflow.operators.quality import ERRORS, any_broken, tag_rules
+from meterflow.operators.quality import ERRORS, any_broken, quarantine_rows, tag_rules
 from meterflow.plans.bronze import BRONZE_PARTITIONS, bronze_trips, trip_file_audit
-from meterflow.plans.silver import broken_rows, valid_candidates
+from meterflow.plans.silver import broken_rows, deduplicate, valid_candidates
 from meterflow.plans.trips import BUSINESS_KEY, FILE_MONTH_PATTERN, PICKUP, TRIP_RULES, TRIP_SCHEMA
 from meterflow.sources.sinks import replace_partitions, replace_table
 
@@ -96,42 +96,37 @@ def silver_stream(
 ) -> None:
     """Validate and deduplicate trips as they land.
 
-    Valid rows pass a stateful de-duplication on the business key: the
-    first arriving row of a key survives and later arrivals are dropped;
-    the state lives in the checkpoint, so it survives restarts. Invalid rows
-    go to the quarantine as they arrive, and each micro-batch appends its
-    quality counts.
+    The first arriving row of a business key survives. Each micro-batch is
+    compared with what earlier batches stored for the same pickup months, so no
+    state grows with the number of trips. Invalid rows go to the quarantine and
+    the batch's quality counts are written beside it. All partitions carry the
+    number of their batch; a batch that is replayed overwrites its own.
     """
-    stream = trip_file_stream(spark, landing_dir)
     run_columns = {
         "_quality_run_id": F.lit(run_id),
         "_processed_at_utc": F.lit(run_time).cast("timestamp"),
     }
-    valid = valid_candidates(stream).withColumns(run_columns).dropDuplicates(BUSINESS_KEY)
-    valid_writer = (
-        valid.writeStream.format("parquet")
-        .option("path", valid_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/valid")
-        .outputMode("append")
-    )
-    bad = broken_rows(stream).withColumns(run_columns).withColumn("error_type", F.explode(ERRORS))
-    bad_writer = (
-        bad.writeStream.format("parquet")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .partitionBy("error_type")
-        .outputMode("append")
-    )
-
-    def metrics(batch: DataFrame, batch_id: int) -> None:
-        per_code = error_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        per_code.write.mode("overwrite").parquet(f"{metrics_dir}/batch={batch_id}")
 
-    metrics_writer = tag_rules(stream, TRIP_RULES).writeStream.foreachBatch(metrics).option(
-        "checkpointLocation", f"{checkpoint_dir}/metrics"
-    )
-    for query in (_start(valid_writer, once), _start(bad_writer, once), _start(metrics_writer, once)):
-        _run(query)
+    def build(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("bigint")
+        month = wall_month(F.col(PICKUP))
+        valid = deduplicate(valid_candidates(batch)).withColumns(run_columns | {"pickup_month": month, "_batch": number})
+        if batch_id > 0:
+            months = [row[0] for row in batch.select(month).distinct().collect()]  # few for one delivery
+            # Structs compare NULL fields as equal, as the business key needs.
+            key = F.struct(*BUSINESS_KEY).alias("_key")
+            columns = valid.select(*BUSINESS_KEY, "pickup_month", "_batch").schema
+            stored = batch.sparkSession.read.schema(columns).parquet(valid_dir)
+            earlier = stored.where(F.col("pickup_month").isin(months) & (F.col("_batch") < batch_id)).select(key)
+            valid = valid.select("*", key).join(earlier, "_key", "left_anti").drop("_key")
+        replace_partitions(valid.hint("rebalance", "pickup_month"), valid_dir, ["pickup_month", "_batch"])
+        invalid = quarantine_rows(broken_rows(batch).withColumns(run_columns | {"_batch": number}))
+        replace_partitions(invalid.hint("rebalance", "error_type"), quarantine_dir, ["error_type", "_batch"])
+        counts = error_counts(tag_rules(batch, TRIP_RULES)).withColumn("batch_id", number)
+        replace_table(counts, f"{metrics_dir}/batch={batch_id}")
+
+    writer = trip_file_stream(spark, landing_dir).writeStream.foreachBatch(build)
+    _run(_start(writer.option("checkpointLocation", f"{checkpoint_dir}/silver"), once))
 
 
 def error_counts(tagged: DataFrame) -> DataFrame:
