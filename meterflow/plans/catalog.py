@@ -166,6 +166,11 @@ def trip_record_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("_source_file", record_hash(raw).alias("_record_hash"))
 
 
+def delivery_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and range of every column of every delivered trip file."""
+    return feed_reports.delivery_column_profile(trips(spark, folder))
+
+
 def trip_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw trip with the list of rules it breaks."""
     return trips(spark, folder).select(
