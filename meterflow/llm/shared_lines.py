@@ -59,16 +59,14 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int, precision: int
     return spread.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact.select("line"))
 
 
-def without_shared_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, max_share: float = 0.5
-) -> DataFrame:
+def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with widespread lines taken out of ``text``; all other columns pass through.
 
     A line is boilerplate if ``min_sites`` distinct sites or more hold it. A
-    text of which more than ``max_share`` of the characters are such lines is a
-    copy of a page rather than a page with boilerplate: it stays whole, for
-    document-level deduplication to judge. Blank lines stay. Null and empty
-    texts and rows without a site pass; the latter lose shared lines as well.
+    text without any other line is a copy of a page rather than a page with
+    boilerplate: it stays whole, for document-level deduplication to judge.
+    Blank lines stay. Null and empty texts and rows without a site pass; the
+    latter lose shared lines as well.
     """
     shared = saved(widespread_lines(docs, site, min_sites), "shared-lines")
     text = F.col("text")
@@ -91,10 +89,10 @@ def without_shared_lines(
         ),
         "\n",
     )
-    cleaned = F.when(F.length("left") >= (1 - max_share) * F.length(whole), F.col("left")).otherwise(whole)
+    cleaned = F.when(F.col("left").rlike(r"[^ \t\r\f\x0B\n]"), F.col("left")).otherwise(whole)
     return (
         rows.join(found, "key", "left")
         .select("row", F.when(F.col("shared").isNotNull(), left).alias("left"))
-        .select(F.col("row").withField("text", F.when(F.col("left").isNull(), whole).otherwise(cleaned)).alias("row"))
+        .select(F.col("row").withField("text", cleaned).alias("row"))
         .select("row.*")
     )

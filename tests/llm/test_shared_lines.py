@@ -26,5 +26,13 @@ def test_removes_boilerplate_and_keeps_copies(spark):
     assert sorted(map(tuple, cleaned.collect()), key=repr) == sorted([*want, (None, f"{own(7)}7", None, "x")], key=repr)
 
 
+def test_short_pages_lose_long_shared_passages(spark):
+    passage = "\n".join(f"sentence {n} of a passage that many sites show below their pages" for n in range(6))
+    rows = [(k, f"only line of page {k}\n\n{passage}", f"s{k}") for k in range(12)] + [(50, f"{passage}\n \n", "s1")]
+    cleaned = without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    want = {k: f"only line of page {k}\n" for k in range(12)} | {50: rows[-1][1]}
+    assert {r.doc_id: r.text for r in cleaned.collect()} == want
+
+
 def test_empty_table(spark):
     assert without_shared_lines(spark.createDataFrame([], "text string, source string")).collect() == []
