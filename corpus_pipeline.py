@@ -40,8 +40,12 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids in sequences of at most 4096 tokens, packed in the order of the mixture."""
-    return packed_sequences(docs)
+    """Token ids in sequences of at most 4096 tokens, packed in the order of the mixture.
+
+    A table read from several files does not come back in the order it was
+    written in, so the order is worked out from the documents again.
+    """
+    return packed_sequences(in_mixture_order(docs, columns=["doc_id", "text"]))
 
 
 STAGES = [

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meterflow.llm.packing import WINDOW
 
 
 def test_stages_on_small_documents(spark):
@@ -21,3 +22,17 @@ def test_stages_on_small_documents(spark):
     assert len(kept) == docs.count() > 0.7 * raw.count()
     pieces = corpus_pipeline.packed(spark, docs, folder)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == kept
+
+
+def test_sequences_follow_the_mixture_whatever_the_order_of_files(spark):
+    rows = [(k, f"word{k} " * 20, "en", f"s{k % 2}") for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rank = {r.doc_id: n for n, r in enumerate(corpus_pipeline.mixed(spark, docs, "").collect())}
+    stored = corpus_pipeline.saved(docs.repartition(5, "doc_id"), "test-stage")
+    pieces = corpus_pipeline.packed(spark, stored, "").groupBy("doc_id").agg(F.min("sequence_id").alias("at"))
+    packed = sorted((r.at, rank[r.doc_id]) for r in pieces.collect())
+    # Of the documents before any packed one, no more than a window of them may still wait.
+    last = -1
+    for done, (_, place) in enumerate(packed):
+        last = max(last, place)
+        assert last - done <= WINDOW
