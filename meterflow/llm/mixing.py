@@ -1,20 +1,21 @@
 """Interleave sources so that every stretch of the result has the target mixture.
 
 The documents of a source, in a fixed random order, are cut into blocks of
-equal size. The i-th block of a source with weight w may run from slot
-(i - 1) / w on and is due by slot i / w. Filling each slot with the released
-block that is due first keeps every source within one block of its weight at
-every slot. The schedule repeats, so only one period of it is worked out.
+equal size, and every half block gets a slot of its own. The sources are the
+leaves of a binary tree. Each node deals its slots to its two branches in
+proportion to their exact weights, so that a branch is never more than half a
+slot off its share of the node. In a Huffman tree these errors add up to less
+than 1.7 slots, which is less than one block, however long the mixture gets.
+The slot of a half block follows from its number alone; no schedule is stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import heapq
 
-from meterflow.llm.storage import saved
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-RESOLUTION = 1000
 CHUNK_SIZE = 4_000_000
 
 
@@ -25,47 +26,35 @@ def source_sizes(docs: DataFrame, source: str = "source") -> DataFrame:
     )
 
 
-def period_slots(weights: DataFrame) -> DataFrame:
-    """Slots of each source in one period of the schedule.
+def branches(weights: list[float]) -> list[list[tuple[float, bool]]]:
+    """Way from each source up to the root of the tree: (share of the node above, whether dealt first)."""
+    heap = [(weight, k) for k, weight in enumerate(weights)]
+    heapq.heapify(heap)
+    above: dict[int, tuple[int, float, bool]] = {}
+    for node in range(len(weights), 2 * len(weights) - 1):
+        (small, one), (large, other) = heapq.heappop(heap), heapq.heappop(heap)
+        above[one] = node, small / (small + large), True
+        above[other] = node, large / (small + large), False
+        heapq.heappush(heap, (small + large, node))
+    ways = []
+    for at in range(len(weights)):
+        way = []
+        while at in above:
+            at, share, first = above[at]
+            way.append((share, first))
+        ways.append(way)
+    return ways
 
-    ``weights`` holds the sources of the mixture (source, size, weight), of
-    which there are few enough for one row. Returns (source, size, slots,
-    period); weights are rounded to parts of about 1 / RESOLUTION, with one
-    slot at least.
-    """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    parts = F.greatest(F.lit(1), F.round(share * RESOLUTION)).cast("int")
-    one = weights.withColumn("parts", parts).agg(
-        F.sort_array(F.collect_list(F.struct("source", "size", "parts"))).alias("sources"),
-        F.sum("parts").cast("int").alias("period"),
-    ).where("period > 0").withColumn("none", F.transform("sources", lambda _: F.lit(0)))
-
-    def earliest(done, slot):
-        """Place of the released block with the earliest deadline."""
-
-        def window(source, at):
-            placed = done[at]
-            release = F.floor(placed * F.col("period") / source["parts"])
-            due = F.ceil((placed + 1) * F.col("period") / source["parts"])
-            return F.when((placed < source["parts"]) & (release <= slot), F.struct(due.alias("due"), at.alias("at")))
-
-        return F.array_min(F.transform("sources", window))["at"]
-
-    def fill(state, slot):
-        chosen = F.array(earliest(state["done"], slot))
-        return F.transform(
-            chosen,
-            lambda at: F.struct(
-                F.transform(state["done"], lambda n, i: n + (i == at).cast("int")).alias("done"),
-                F.concat(state["order"], F.array(at)).alias("order"),
-            ),
-        )[0]
-
-    start = F.struct(F.col("none").alias("done"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.col("period") - 1), start, fill, lambda state: state["order"])
-    placed = one.withColumn("order", order).select("period", "order", F.posexplode("sources").alias("at", "s"))
-    slots = F.filter(F.transform("order", lambda at, slot: F.when(at == F.col("at"), slot)), lambda x: x.isNotNull())
-    return placed.select("s.source", "s.size", slots.alias("slots"), "period")
+
+def slot_of(number: Column, way: Column) -> Column:
+    """Slot of the half block ``number`` (from 0) of a source, given its way up the tree."""
+
+    def up(at: Column, step: Column) -> Column:
+        turn = (at + 0.5) / step["share"]
+        # Whole numbers are ties between both branches; rounding errors must not give one slot to both.
+        return F.when(step["first"], F.ceil(turn * (1 - 1e-12)) - 1).otherwise(F.floor(turn * (1 + 1e-12)))
+
+    return F.aggregate(way, number.cast("long"), up)
 
 
 def mixed_documents(
@@ -82,25 +71,24 @@ def mixed_documents(
     source holds its weight to within one block of ``block_size`` characters,
     as long as it has documents left; then the others go on in their
     proportions. No row is left out or repeated. ``block`` numbers the blocks
-    of a source. ``weights`` gives target weights by source; without it a
-    weight is the source's size to the power of ``exponent``, which lifts small
-    sources. Every source needs a positive weight. A null source is a source
-    of its own. A document longer than a block takes up the slots it covers.
+    of a source; a slot holds half a block. ``weights`` gives target weights by
+    source; without it a weight is the source's size to the power of
+    ``exponent``, which lifts small sources. Every source needs a positive
+    weight. A null source is a source of its own. A document longer than a block takes up the slots it covers.
     ``columns`` names what ``row`` carries; by default it is every column.
     """
-    sizes = source_sizes(docs, source)
+    # Sorted, so that the same documents always give the same tree.
+    sizes = {r.source: r.size for r in source_sizes(docs, source).orderBy("source").collect()}
     if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("size", F.lit(exponent)))
-    else:
-        given = docs.sparkSession.createDataFrame(list(weights.items()), "named string, weight double")
-        weighted = sizes.join(F.broadcast(given), F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
-        weighted = weighted.withColumn(
-            "weight",
-            F.when(F.col("weight") > 0, F.col("weight")).otherwise(
-                F.raise_error(F.concat(F.lit("no positive weight for source "), F.coalesce("source", F.lit("null"))))
-            ),
-        )
-    plan = saved(period_slots(weighted), "mixture").withColumnRenamed("source", "mixed")
+        weights = {name: total**exponent for name, total in sizes.items()}
+    for name in sizes:
+        if not weights.get(name, 0) > 0:
+            raise ValueError(f"no positive weight for source {name}")
+    ways = branches([weights[name] for name in sizes])
+    plan = docs.sparkSession.createDataFrame(
+        [(name, total, way) for (name, total), way in zip(sizes.items(), ways)],
+        "mixed string, size long, way array<struct<share: double, first: boolean>>",
+    )
 
     draw = F.xxhash64("doc_id", "text")
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
@@ -125,12 +113,11 @@ def mixed_documents(
         Window.partitionBy("source", "chunk").orderBy("draw", "length").rowsBetween(Window.unboundedPreceding, -1)
     )
     place = F.col("before") + F.coalesce(F.sum("length").over(within), F.lit(0))
-    turn = F.size("slots")
     return (
         rows.join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("chunk") == F.col("c")))
         .withColumn("place", place)
         .withColumn("block", F.floor(F.col("place") / block_size))
-        .withColumn("slot", F.floor(F.col("block") / turn) * F.col("period") + F.col("slots")[(F.col("block") % turn).cast("int")])
+        .withColumn("slot", slot_of(F.floor(2 * F.col("place") / block_size), F.col("way")))
         .select("row", "source", "block", "slot", "place")
     )
 

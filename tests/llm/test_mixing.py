@@ -1,24 +1,39 @@
 """Every stretch of the mixture must hold its sources within one block of their weights."""
 
 import random
-from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterflow.llm.mixing import in_mixture_order, mixed_documents, period_slots
+from meterflow.llm.mixing import branches, in_mixture_order, mixed_documents, slot_of
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = {"a": 0.5, "b": 0.2, "c": 0.171, "d": 0.129}
-    rows = period_slots(spark.createDataFrame([(s, 1, w) for s, w in weights.items()], "source string, size long, weight double")).collect()
-    slots = {slot: r.source for r in rows for slot in r.slots}
-    period = rows[0].period
-    assert sorted(slots) == list(range(period))
-    parts = {r.source: len(r.slots) for r in rows}
-    placed = Counter()
-    for slot in range(period):
-        placed[slots[slot]] += 1
-        assert all(abs(placed[s] - (slot + 1) * n / period) < 1 for s, n in parts.items())
+@pytest.mark.parametrize(
+    "weights",
+    [
+        [0.5, 0.2, 0.171, 0.129],
+        [0.61803, 0.38187, 0.0001],
+        [1.0],
+        [0.25, 0.75],
+        [3.0**-k for k in range(9)],
+        [1, 1, 2, 3, 5, 8, 13, 21, 34],
+        [1 / (k + 2.5) for k in range(40)],
+    ],
+)
+def test_every_slot_is_within_one_block_of_the_exact_weights(spark, weights):
+    slots = 40_000
+    shares = [w / sum(weights) for w in weights]
+    rows = [(k, int(w * slots) + 3, way) for k, (w, way) in enumerate(zip(shares, branches(weights)))]
+    plan = spark.createDataFrame(rows, "source int, n int, way array<struct<share: double, first: boolean>>")
+    halves = plan.select("source", "way", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("number"))
+    found = halves.select("source", slot_of(F.col("number"), F.col("way")).alias("slot")).where(F.col("slot") < slots)
+    order = sorted((r.slot, r.source) for r in found.collect())
+    assert [slot for slot, _ in order] == list(range(slots))
+    placed = np.zeros((slots, len(weights)))
+    placed[np.arange(slots), [source for _, source in order]] = 0.5
+    target = np.outer(np.arange(1, slots + 1) / 2, shares)
+    assert np.abs(placed.cumsum(axis=0) - target).max() < 1
 
 
 def made_up_documents(spark):
