@@ -3,7 +3,12 @@
 Every line is reduced to a hash. HyperLogLog sketches of the sites that hold a
 line merge by aggregation, so a line on a third of all pages costs no more
 than a rare one. Where an estimate lies near the threshold, the sites are
-counted exactly. Everything runs in built-in functions.
+counted exactly. Short lines such as "Yes." reach many sites by chance, and the
+more so the larger the corpus. Text carries about one bit a letter, so of N
+lines about N / 2^b repeat a given one of b bytes. Shared lines that follow one
+another are judged together, and go if more sites hold them than that. So the
+entries of a menu go, and a short sentence within a text stays. Everything runs
+in built-in functions.
 """
 
 from __future__ import annotations
@@ -14,9 +19,13 @@ from pyspark.sql import functions as F
 from meterflow.llm.storage import saved
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\f\v"))
+
+
 def _line_key(line: Column) -> Column:
     """96 bits of a line, white space at its ends ignored; null for a blank line."""
-    bare = F.btrim(line, F.lit(" \t\r\f\v"))
+    bare = _bare(line)
     return F.when(bare != "", F.struct(F.xxhash64(bare).alias("h"), F.hash(bare).alias("k")))
 
 
@@ -25,7 +34,7 @@ def _text_key(text: Column) -> Column:
 
 
 def widespread_lines(docs: DataFrame, site: str, min_sites: int, precision: int = 12) -> DataFrame:
-    """Keys of the lines of ``docs`` that ``min_sites`` or more distinct sites hold.
+    """Lines of ``docs`` that ``min_sites`` or more distinct sites hold: (line, sites), by key.
 
     A sketch of 2^precision registers errs by about 1.04 / sqrt(2^precision);
     estimates within four such errors of the threshold are counted exactly.
@@ -56,36 +65,49 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int, precision: int
         .agg(F.count("*").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
-    return spread.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact.select("line"))
+    return spread.where(F.col("sites") > min_sites + margin).unionByName(exact)
 
 
 def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with widespread lines taken out of ``text``; all other columns pass through.
 
-    A line is boilerplate if ``min_sites`` distinct sites or more hold it. A
-    text without any other line is a copy of a page rather than a page with
+    A line is boilerplate if ``min_sites`` distinct sites or more hold it, and
+    more than chance explains for it and the shared lines next to it. A text
+    without any other line is a copy of a page rather than a page with
     boilerplate: it stays whole, for document-level deduplication to judge.
     Blank lines stay. Null and empty texts and rows without a site pass; the
     latter lose shared lines as well.
     """
     shared = saved(widespread_lines(docs, site, min_sites), "shared-lines")
     text = F.col("text")
+    n_lines = docs.agg(F.sum(F.length(text) - F.length(F.translate(text, "\n", "")) + 1)).first()[0] or 0
+    lines = F.transform(
+        F.split(text, "\n"),
+        lambda line, at: F.struct(_line_key(line).alias("line"), at.alias("at"), F.octet_length(_bare(line)).alias("size")),
+    )
+    # Blank lines do not part neighbours, so turns count the others only.
     found = (
         docs.select(
             _text_key(text).alias("key"),
-            F.explode(F.array_distinct(F.transform(F.split(text, "\n"), _line_key))).alias("line"),
+            F.posexplode(F.filter(lines, lambda line: line["line"].isNotNull())).alias("turn", "own"),
         )
-        .where("line is not null")
+        .select("key", "turn", "own.*")
         .join(shared, "line")
         .groupBy("key")
-        .agg(F.collect_set("line").alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "at", "size", "sites"))).alias("lines"))
+        .select("key", F.posexplode("lines").alias("n", "own"))
+        .groupBy("key", (F.col("own.turn") - F.col("n")).alias("run"))
+        .agg(F.sum("own.size").alias("size"), F.min("own.sites").alias("sites"), F.collect_list("own.at").alias("places"))
+        .where(F.col("size") > F.log2(F.lit(n_lines) / F.col("sites")))
+        .groupBy("key")
+        .agg(F.flatten(F.collect_list("places")).alias("shared"))
     )
     rows = docs.select(F.struct("*").alias("row"), F.when(text.isNotNull(), _text_key(text)).alias("key"))
     whole = F.col("row.text")
     left = F.array_join(
         F.filter(
             F.split(whole, "\n"),
-            lambda line: ~F.coalesce(F.array_contains(F.col("shared"), _line_key(line)), F.lit(False)),
+            lambda line, at: ~F.array_contains(F.col("shared"), at),
         ),
         "\n",
     )

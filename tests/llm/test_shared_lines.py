@@ -34,5 +34,15 @@ def test_short_pages_lose_long_shared_passages(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == want
 
 
+def test_short_sentences_stay_and_menus_go(spark):
+    own = lambda k: [f"line {n} of the text of page {k}" for n in range(6)]
+    talk = lambda k: "\n".join([*own(k)[:3], "Yes.", *own(k)[3:]])
+    menu = "Home\n\nAbout us\nLog in\n"
+    rows = [(k, (menu if k % 9 == 0 else "") + talk(k), f"s{k % 40}") for k in range(360)]
+    cleaned = without_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    want = {k: ("\n" if k % 9 == 0 else "") + talk(k) for k in range(360)}
+    assert {r.doc_id: r.text.replace("\n\n", "\n") for r in cleaned.collect()} == want
+
+
 def test_empty_table(spark):
     assert without_shared_lines(spark.createDataFrame([], "text string, source string")).collect() == []
