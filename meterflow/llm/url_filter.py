@@ -1,10 +1,12 @@
 """Allow or block pages by URL rules, and hosts without a rule by their links.
 
 A rule names a host and the start of a path; it covers the host's subdomains,
-and the longest fitting rule wins. Where none fits, trust and distrust decide:
-personalised PageRank carries trust from hosts with allowed pages along links,
-and distrust from hosts with blocked pages against them, since who links to
-bad hosts is suspect. Everything runs in built-in functions.
+and the longest fitting rule wins. Where none fits, trust and distrust decide.
+Personalised PageRank carries trust from hosts with allowed pages along links.
+Distrust travels against links, since who links to bad hosts is suspect: it is
+the chance that a walk along a host's links ends at a blocked page, so it does
+not shrink with the number of other hosts that link there. Everything runs in
+built-in functions.
 """
 
 from __future__ import annotations
@@ -52,11 +54,14 @@ def host_rules(hosts: DataFrame, rules: list[tuple[str, str, bool]]) -> DataFram
     )
 
 
-def propagated(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, max_rounds: int) -> DataFrame:
-    """Personalised PageRank: (host, score) from ``seeds`` (host, seed) over ``links`` (a, b, share).
+def propagated(
+    seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, max_rounds: int, waiting=F.sum
+) -> DataFrame:
+    """Scores (host, score) that spread from ``seeds`` (host, seed) over ``links`` (a, b, share).
 
-    A host passes ``damping`` of its score on, split by share. Scores are not
-    scaled to a sum of one, so a seed without links keeps its own value.
+    A host passes ``damping`` of its score on, times the share of each link.
+    Scores are not scaled to a sum of one, so a seed without links keeps its
+    own value. Rounds end once ``waiting`` of what moves is below ``tolerance``.
     """
     scores = seeds.select("host", F.col("seed").alias("score"))
     moving = scores
@@ -69,7 +74,7 @@ def propagated(seeds: DataFrame, links: DataFrame, damping: float, tolerance: fl
             .select(F.col("b").alias("host"), "score"),
             "moving-scores",
         )
-        if (moving.agg(F.sum("score")).first()[0] or 0.0) < tolerance:
+        if (moving.agg(waiting("score")).first()[0] or 0.0) < tolerance:
             return scores
         scores = saved(
             scores.unionByName(moving).groupBy("host").agg(F.sum("score").alias("score")), "host-scores"
@@ -92,7 +97,8 @@ def judged_pages(
     host's ``trust`` and ``distrust``. A seed is the share of a host's pages
     that rules allow or block. A page without a rule is blocked if distrust
     reaches ``threshold`` and exceeds trust. Rows without a host are allowed.
-    ``tolerance`` bounds the total score still on its way when rounds end.
+    ``tolerance`` bounds what is still on its way when rounds end: all trust
+    together, and the distrust of each host.
     """
     host, path = url_parts(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -121,17 +127,20 @@ def judged_pages(
         "host-links",
     )
 
-    def shares(start: str, end: str) -> DataFrame:
-        links = edges.select(F.col(start).alias("a"), F.col(end).alias("b"), "n")
-        total = links.groupBy("a").agg(F.sum("n").alias("total"))
-        return links.join(total, "a").select("a", "b", (F.col("n") / F.col("total")).alias("share"))
+    total = edges.groupBy("a").agg(F.sum("n").alias("total"))
+    shares = edges.join(total, "a").select("a", "b", (F.col("n") / F.col("total")).alias("share"))
+    # A walk that ends at a blocked page of a host does not go on from there.
+    open_share = F.col("share") * (1 - F.coalesce("blocked", F.lit(0.0)))
+    against = shares.join(seeds.select(F.col("host").alias("a"), "blocked"), "a", "left").select(
+        F.col("b").alias("a"), F.col("a").alias("b"), open_share.alias("share")
+    )
 
-    def spread(seed: str, links: DataFrame, name: str) -> DataFrame:
+    def spread(seed: str, links: DataFrame, name: str, waiting) -> DataFrame:
         start = seeds.where(F.col(seed) > 0).select("host", F.col(seed).alias("seed"))
-        return propagated(start, links, damping, tolerance, max_rounds).withColumnRenamed("score", name)
+        return propagated(start, links, damping, tolerance, max_rounds, waiting).withColumnRenamed("score", name)
 
-    scores = spread("trusted", shares("a", "b"), "trust").join(
-        spread("blocked", shares("b", "a"), "distrust"), "host", "full"
+    scores = spread("trusted", shares, "trust", F.sum).join(
+        spread("blocked", against, "distrust", F.max), "host", "full"
     )
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     allowed = F.coalesce(F.col("best.allow"), ~((distrust >= threshold) & (distrust > trust)))

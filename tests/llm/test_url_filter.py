@@ -45,5 +45,15 @@ def test_distrust_travels_against_links(spark):
     assert abs(found[2].distrust - 0.85) < 1e-9 and abs(found[5].trust - 0.85) < 1e-9
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/p">x</a>' for h in hosts)
+    rows = [(0, "http://bad.net/es/1", link("worse.net")), (1, "http://worse.net/es/1", link("bad.net"))]
+    rows += [(k, f"http://farm{k}.org/", link("bad.net")) for k in range(2, 60)]
+    rows += [(60, "http://press.org/", link("bad.net", "a.org", "b.org", "c.org"))]
+    found = {r.page_id: r for r in judged_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()}
+    assert all(found[k].verdict == "block" and abs(found[k].distrust - 0.85) < 1e-9 for k in range(2, 60))
+    assert found[60].verdict == "allow" and abs(found[60].distrust - 0.85 / 4) < 1e-9
+
+
 def test_empty_table(spark):
     assert judged_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).collect() == []
