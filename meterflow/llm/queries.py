@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.centroids import clustered_vectors
 from meterflow.llm.language import identified_documents, learn_languages
 from meterflow.llm.licenses import licensed_documents
+from meterflow.llm.main_text import extracted_pages
 from meterflow.llm.mixing import mixed_documents
 from meterflow.llm.near_duplicates import similar_documents
 from meterflow.llm.packing import packed_sequences
@@ -99,3 +101,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vector_components(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every vector under a cosine of 0.98 or more within its label."""
     return similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector after ten rounds of k-means with eight centroids, in whole numbers."""
+    return clustered_vectors(read_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, without menus, notices and comments."""
+    return extracted_pages(read_table(spark, folder, "pages"))
