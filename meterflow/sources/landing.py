@@ -35,13 +35,18 @@ def read_delivered_files(
 
 def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file with a header row and inferred column types, keeping
-    every value's text as written (no trimming of leading or trailing spaces)."""
+    every value's text as written (no trimming of leading or trailing spaces).
+
+    Quoted values may hold commas, line breaks and quotes; a quote in them is doubled.
+    """
     return spark.read.csv(
         path,
         header=True,
         inferSchema=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        multiLine=True,
+        escape='"',
     )
 
 

@@ -80,3 +80,17 @@ def test_ingest_job_reads_landed_files_and_stops_for_a_missing_one(spark, scratc
     given = catalog.trips(spark, source).groupBy("_source_file").count().collect()
     expected = {row[0]: row[1] for row in given if row[0] in names}
     assert read == expected | {"taxi_zone_lookup.csv": catalog.zones(spark, source).count()}
+
+
+def test_csv_values_with_quotes_commas_and_line_breaks(spark, scratch):
+    path = os.path.join(scratch, "taxi_zone_lookup.csv")
+    with open(path, "w", newline="") as f:
+        # made-up lookup rows for the test
+        f.write('LocationID,Borough,Zone\n1,Queens,"JFK ""Main"" Gate, East"\n2,"Two\nlines","back\\slash"\n3,, x \n')
+    df = read_csv_lookup(spark, path)
+    assert dict(df.dtypes)["LocationID"] == "int"
+    assert sorted(map(tuple, df.collect())) == [
+        (1, "Queens", 'JFK "Main" Gate, East'),
+        (2, "Two\nlines", "back\\slash"),
+        (3, None, " x "),
+    ]
