@@ -24,6 +24,7 @@ from meterflow.plans import merge
 from meterflow.plans import models
 from meterflow.plans import operations as ops
 from meterflow.plans import pipeline
+from meterflow.plans import release
 from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
 from meterflow.plans.trips import BRONZE_TRIP_SCHEMA, BUSINESS_KEY, TRIP_RULES, ZONE_FILE
@@ -124,6 +125,16 @@ def quarantine_by_month(spark: SparkSession, folder: str, month: str = "2026-03"
     return silver_layer.read_quarantine(spark, path).select(*[c for c in QUARANTINE_COLUMNS if c not in left_out])
 
 
+def quarantine_release(spark: SparkSession, folder: str, retired_rule: str = "INVALID_TOTAL_AMOUNT") -> DataFrame:
+    """Run the silver job, then retire a rule; returns the trips that moved from the quarantine into silver."""
+    run = _silver_job(spark, folder)
+    tables = run.valid_dir, run.quarantine_dir, run.audit_dir
+    released = release.release_rule(
+        spark, bronze(spark, folder), retired_rule, *tables, MONTH_RUN_ID, MONTH_RUN_TIME
+    )
+    return released.select(*BUSINESS_KEY, "_source_file", "fare_amount", "tip_amount")
+
+
 def silver_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Silver trips with the values of their latest delivery, stored by source month."""
     path = f"{run_folder(spark, 'corrected')}/trips"
@@ -361,6 +372,11 @@ def zone_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.zone_activity_sessions(silver_keys(spark, folder))
 
 
+def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of trips per pickup zone that could have shared a ride."""
+    return reports.shared_ride_potential(silver_keys(spark, folder))
+
+
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every silver trip with zone names, date, time of day and payment label."""
     return reports.enriched_trips(silver(spark, folder), zones(spark, folder))

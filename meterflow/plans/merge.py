@@ -14,19 +14,11 @@ from pyspark.sql import functions as F
 
 from meterflow.plans import silver as silver_layer
 from meterflow.plans.trips import BUSINESS_KEY
-from meterflow.session import run_folder
-from meterflow.sources.sinks import clear_partition, replace_partitions
+from meterflow.sources.sinks import clear_partition, replace_partitions, written_copy
 
 MONTH = "_source_year_month"
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table of its own, since the merge overwrites what it reads."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _keyed(df: DataFrame) -> DataFrame:
     """Structs compare NULL fields as equal, as the business key needs."""
     return df.withColumn("_key", F.struct(*BUSINESS_KEY))
@@ -58,7 +50,7 @@ def merge_month(
     in_month = F.col(MONTH).eqNullSafe(month)
     stored = _keyed(silver_layer.read_valid(spark, valid_dir))
     fresh = _keyed(
-        _written(silver_layer.silver_trips(bronze.where(in_month), run_id, run_time), "merge-month")
+        written_copy(silver_layer.silver_trips(bronze.where(in_month), run_id, run_time), "merge-month")
     )
     # Stored rows that the month no longer delivers; none when it arrives for the first time.
     gone = stored.where(in_month).join(fresh, ["_key", "_source_file", "_record_hash"], "left_anti")
@@ -71,13 +63,13 @@ def merge_month(
     contested = rivals.withColumn("_stored", F.lit(True)).unionByName(
         arriving.withColumn("_stored", F.lit(False)), allowMissingColumns=True
     )
-    winners = _keyed(_written(silver_layer.deduplicate(contested.drop("_key")), "merge-winners"))
+    winners = _keyed(written_copy(silver_layer.deduplicate(contested.drop("_key")), "merge-winners"))
     lost = rivals.join(winners, ["_key", "_source_file", "_record_hash"], "left_anti")
     changed = lost.select(MONTH).union(winners.where(~F.col("_stored")).select(MONTH)).distinct()
     months = list({month, *(row[0] for row in changed.collect())})  # one value per month of deliveries
 
     untouched = stored.where(_in_months(months) & ~in_month).join(winners.select("_key"), "_key", "left_anti")
-    merged = _written(
+    merged = written_copy(
         untouched.unionByName(winners.where(_in_months(months)).drop("_stored"), allowMissingColumns=True).drop("_key"),
         "merge-result",
     )

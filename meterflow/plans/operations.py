@@ -14,7 +14,7 @@ from meterflow.functions.timeparts import wall_date
 from meterflow.operators.measures import top_per_group
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans.trips import BRONZE_MONTH_PATTERN, BRONZE_TRIP_SCHEMA, TRIP_DATASET
-from meterflow.sources.sinks import append_rows, read_layer, replace_partitions
+from meterflow.sources.sinks import append_rows, clear_partition, read_layer, replace_partitions
 
 SUCCEEDED = "SUCCEEDED"
 LOADABLE_SUFFIXES = (".parquet", ".csv")
@@ -95,18 +95,21 @@ def reprocess_month(
     """Rebuild one bronze month from its landed files; other months are untouched.
 
     The file-name prefix is pushed to the scan, then the exact month
-    pattern selects the month's files.
+    pattern selects the month's files. Files that are no longer delivered leave bronze.
     """
     prefix = f"green_tripdata_{month}"
     rows = trips.where(F.col("_source_file").startswith(prefix)).where(
         period_from_name(F.col("_source_file"), BRONZE_MONTH_PATTERN) == month
     )
-    replace_partitions(
-        bronze_layer.bronze_trips(rows, run_id, run_time), bronze_dir, bronze_layer.BRONZE_PARTITIONS
-    )
+    fresh = bronze_layer.bronze_trips(rows, run_id, run_time)
+    replace_partitions(fresh, bronze_dir, bronze_layer.BRONZE_PARTITIONS)
     month_rows = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA).where(
         F.col("_source_year_month") == month
     )
+    stored, delivered = (df.select("_source_file").distinct() for df in (month_rows, rows))
+    for row in stored.join(delivered, "_source_file", "left_anti").collect():  # the files of one month
+        clear_partition(fresh, bronze_dir, {"_source_year_month": month, "_source_file": row["_source_file"]})
+        spark.catalog.refreshByPath(bronze_dir)
     append_rows(bronze_layer.trip_file_audit(month_rows, run_id, run_time), audit_dir)
     return month_rows
 

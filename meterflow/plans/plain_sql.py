@@ -371,6 +371,18 @@ FROM (SELECT *, sum(new) OVER (PARTITION BY PULocationID ORDER BY lpep_pickup_da
             FROM silver))
 GROUP BY PULocationID, sid""")
 
+SHARED_RIDE_POTENTIAL_SQL = _over_silver("""SELECT PULocationID, CAST(sum(n) AS BIGINT) AS trips,
+       CAST(sum(n // 2) AS BIGINT) AS shared_pairs, sum(n // 2) / sum(n) AS saved_share
+FROM (SELECT PULocationID, DOLocationID, run, count(*) AS n
+      FROM (SELECT *, sum(new) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY lpep_pickup_datetime
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+            FROM (SELECT *, CASE WHEN lpep_pickup_datetime - lag(lpep_pickup_datetime) OVER (
+                                   PARTITION BY PULocationID, DOLocationID ORDER BY lpep_pickup_datetime)
+                                   <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS new
+                  FROM silver))
+      GROUP BY PULocationID, DOLocationID, run)
+GROUP BY PULocationID""")
+
 ENRICHED_TRIPS_SQL = _over_silver(f"""SELECT s._record_hash, s._source_file, s.PULocationID, s.DOLocationID,
        pz.Borough AS pickup_borough, pz.Zone AS pickup_zone, pz.service_zone AS pickup_service_zone,
        dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone, dz.service_zone AS dropoff_service_zone,
@@ -507,3 +519,8 @@ SELECT pickup_month, _source_file, first_landed_at, trips, revenue,
        sum(revenue) OVER (PARTITION BY pickup_month ORDER BY first_landed_at NULLS LAST, _source_file)
          AS revenue_to_date
 FROM delivered LEFT JOIN first ON _source_file = file_name"""
+
+QUARANTINE_RELEASE_SQL = f"""WITH {SILVER_CTES}
+SELECT {KEY_SQL}, _source_file, fare_amount, tip_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY _source_file, _record_hash) AS rn
+  FROM tagged WHERE _dq_errors = ['INVALID_TOTAL_AMOUNT']) WHERE rn = 1"""

@@ -547,6 +547,24 @@ def zone_activity_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFram
     )
 
 
+def shared_ride_potential(silver: DataFrame, max_wait_minutes: int = 5) -> DataFrame:
+    """Most pairs of trips per pickup zone that could have shared a ride.
+
+    Two trips can share if they have the same route and start at most
+    ``max_wait_minutes`` apart; a trip shares once. On a route, pickups that follow
+    each other within the limit form a run. Neighbours in a run can share, and no
+    trip can share outside its run, so a run of n trips gives n // 2 pairs.
+    """
+    route = F.struct("PULocationID", "DOLocationID").alias("route")
+    runs = gap_sessions(
+        silver.select(route, PICKUP), "route", PICKUP, max_wait_minutes * 60, {"trips": F.count(F.lit(1))}
+    )
+    totals = runs.groupBy("route.PULocationID").agg(
+        F.sum("trips").alias("trips"), F.sum(F.expr("trips DIV 2")).alias("shared_pairs")
+    )
+    return totals.withColumn("saved_share", F.col("shared_pairs") / F.col("trips"))
+
+
 def enriched_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Every silver trip with zone names per role, trip date, time of day and payment label.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,6 +23,7 @@ from meterflow.operators.audit import (
 from meterflow.operators.dedup import keep_first
 from meterflow.operators.quality import (
     ERRORS,
+    Rule,
     any_broken,
     quarantine_rows,
     tag_rules,
@@ -163,9 +165,10 @@ def append_audit(
     audit_dir: str,
     run_id: str,
     run_time: datetime,
+    rules: Sequence[Rule] = TRIP_RULES,
 ) -> dict[str, int]:
     """Append the quality audit of stored silver and quarantine rows and the bronze rows behind them."""
-    row = bronze.agg(F.count(F.lit(1)).alias("total"), F.count_if(any_broken(TRIP_RULES)).alias("invalid")).first()
+    row = bronze.agg(F.count(F.lit(1)).alias("total"), F.count_if(any_broken(rules)).alias("invalid")).first()
     kept = valid.count()
     counts = {
         TOTAL_RECORDS: row["total"],

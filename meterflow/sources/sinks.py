@@ -1,20 +1,55 @@
 """Write modes used by the layers.
 
 Each write states its own overwrite mode instead of relying on a session
-default, so a job behaves the same under any session configuration.
+default, so a job behaves the same under any session configuration. Columns
+are noted beside each table when they first appear, so that reading a layer does
+not open the footer of every file to find them.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from meterflow.session import run_folder
+
+# Folder inside a table that holds one line per set of columns written to it.
+NOTES = "_schemas"
+
+
+def _noted_schemas(spark: SparkSession, path: str) -> list[StructType]:
+    try:
+        rows = spark.read.text(f"{path}/{NOTES}").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [StructType.fromJson(json.loads(row.value)) for row in rows]
+
+
+def _note_schema(df: DataFrame, path: str) -> None:
+    """Note the columns of ``df``, if any of them is new to the table."""
+    known = {field.name for schema in _noted_schemas(df.sparkSession, path) for field in schema}
+    if not known.issuperset(df.columns):
+        line = df.sparkSession.range(1, numPartitions=1).select(F.lit(df.schema.json()))
+        line.write.mode("append").text(f"{path}/{NOTES}")
+
+
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of its own, for jobs that overwrite what they read."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
+    _note_schema(df, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -35,11 +70,13 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _note_schema(df, path)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the table; earlier rows are kept."""
-    df.write.mode("append").parquet(path)
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append ``df`` to the table, partitioned as it is; earlier rows are kept."""
+    _note_schema(df, path)
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def replace_single_file(df: DataFrame, path: str) -> None:
@@ -50,20 +87,27 @@ def replace_single_file(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def _stored_columns(spark: SparkSession, path: str, schema: StructType) -> list[StructField]:
+    """Columns of a stored table: as noted by its writers, else from the footers of its files."""
+    noted = _noted_schemas(spark, path)
+    if noted:
+        return [field for columns in noted for field in columns]
+    try:
+        return list(spark.read.option("mergeSchema", "true").parquet(path).schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return list(schema)
+
+
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored layer: known columns with their declared types, others as stored.
 
     An empty layer reads as empty. Columns that ``schema`` does not know keep
     their place after the column they were stored behind.
     """
-    try:
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        stored = schema
     fields, before = list(schema), -1
-    for field in stored:
+    for field in _stored_columns(spark, path, schema):
         names = [known.name for known in fields]
         if field.name not in names:
             fields.insert(before + 1, field)

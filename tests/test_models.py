@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from meterflow.plans import catalog
+from meterflow.plans import catalog, models
 from tests.support import data_dir
 
 
@@ -60,3 +60,19 @@ def test_anomaly_scores_one_per_trip(spark):
     n = catalog.silver(spark, folder).where(F.col("fare_amount") > 0).count()
     assert scores.count() == n
     assert scores.where(F.col("anomaly_score") < 0).count() == 0
+
+
+def test_payment_classifier_finds_a_planted_signal(spark):
+    """Card trips are made to come from one vendor and cash trips from another."""
+    folder = data_dir("sf0.01")
+    silver = catalog.silver(spark, folder).withColumn("VendorID", F.col("payment_type").cast("int"))
+    r = models.payment_type_classifier(silver, catalog.zones(spark, folder)).first()
+    assert r["model_auc"] >= 0.95
+
+
+def test_payment_classifier_with_one_class_in_the_test_month(spark):
+    folder = data_dir("sf0.001")
+    june = F.date_format(F.to_date("lpep_pickup_datetime"), "yyyy-MM") == "2026-06"
+    silver = catalog.silver(spark, folder).where(~june | (F.col("payment_type") == 1))
+    r = models.payment_type_classifier(silver, catalog.zones(spark, folder)).first()
+    assert r["test_rows"] > 0 and r["model_auc"] is None and r["majority_share"] == 1.0

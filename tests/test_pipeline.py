@@ -9,7 +9,7 @@ from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import catalog, pipeline
 from meterflow.plans import silver as silver_layer
 from meterflow.plans.trips import BRONZE_TRIP_SCHEMA
-from meterflow.sources.sinks import read_layer
+from meterflow.sources.sinks import read_layer, replace_partitions
 from tests.support import data_dir, normalised
 
 T0 = datetime(2026, 7, 1, 2, 0, tzinfo=timezone.utc)
@@ -108,6 +108,29 @@ def test_reprocess_month_leaves_other_months_untouched(spark, scratch):
     assert sorted(normalised(after.collect()), key=str) == before
 
 
+def test_reprocessing_drops_files_that_are_no_longer_delivered(spark, scratch):
+    from meterflow.plans import operations as ops
+
+    trips = catalog.trips(spark, data_dir("sf0.001"))
+    bronze_dir, march = f"{scratch}/bronze", F.col("_source_file") == "green_tripdata_2026-03.parquet"
+    bronze_layer.ingest_trips(spark, trips, bronze_dir, "run-a", T0)
+    month = ops.reprocess_month(spark, trips.where(~march), "2026-03", bronze_dir, f"{scratch}/audit", "run-b", T1)
+    assert month.count() == 0
+    stored = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA)
+    assert stored.where(march).count() == 0 and stored.count() == trips.where(~march).count()
+
+
+def test_columns_of_a_layer_are_found_without_opening_its_files(spark, scratch):
+    path = f"{scratch}/layer"
+    first = spark.createDataFrame([(1, "a")], "v int, p string")
+    replace_partitions(first, path, ["p"])
+    replace_partitions(first.selectExpr("2 AS v", "'x' AS extra", "'b' AS p"), path, ["p"])
+    replace_partitions(first, path, ["p"])
+    assert spark.read.text(f"{path}/_schemas").count() == 2
+    rows = read_layer(spark, path, first.schema)
+    assert sorted(map(tuple, rows.select("v", "extra", "p").collect())) == [(1, None, "a"), (2, "x", "b")]
+
+
 def test_reloading_a_file_keeps_each_row_once(spark, scratch):
     from meterflow.plans import operations as ops
 

@@ -45,6 +45,7 @@ REPORT_CASES = [
     ("surcharge_revenue_by_month", ref.SURCHARGE_REVENUE_BY_MONTH_SQL),
     ("trips_in_progress_by_hour", ref.TRIPS_IN_PROGRESS_BY_HOUR_SQL),
     ("zone_activity_sessions", ref.ZONE_ACTIVITY_SESSIONS_SQL),
+    ("shared_ride_potential", ref.SHARED_RIDE_POTENTIAL_SQL),
     ("enriched_trips", ref.ENRICHED_TRIPS_SQL),
     ("source_month_mismatch", ref.SOURCE_MONTH_MISMATCH_SQL),
     ("refund_dispute_summary", ref.REFUND_DISPUTE_SUMMARY_SQL),
@@ -67,6 +68,7 @@ def test_report_matches_sql(spark, name, sql):
 JOB_CASES = [
     ("ingest_unseen_files", ref.INGEST_UNSEEN_FILES_SQL),
     ("resume_interrupted_load", ref.RESUME_INTERRUPTED_LOAD_SQL),
+    ("quarantine_release", ref.QUARANTINE_RELEASE_SQL),
     ("reconcile_landed_files", ref.RECONCILE_LANDED_FILES_SQL),
     ("reprocess_month", ref.REPROCESS_MONTH_SQL),
     ("silver_by_pickup_date", ref.SILVER_BY_PICKUP_DATE_SQL),
