@@ -57,13 +57,14 @@ def link_components(links: DataFrame) -> DataFrame:
 
 
 def linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
-    """Component and number of links of classes of equal rows: (key, class_id, n_links).
+    """Component and number of links of classes of equal rows: (key, class_id, n_links, root).
 
     ``classes`` holds ``key``, ``first_id`` (smallest id of its rows) and
     ``copies``. ``found`` holds what tasks report of verified links between
     classes: ``key``, ``links`` (rows linked to) and ``root`` (a class linked
     to it, directly or not). ``class_id`` is the smallest id of the component;
-    ``n_links`` counts the other copies of the class too.
+    ``n_links`` counts the other copies of the class too. ``root`` is the same for all
+    classes of a component, and for no others.
     """
     roots = link_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("key").agg(F.sum("links").alias("links"))
@@ -80,7 +81,7 @@ def linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
         "class-links",
     )
     named = joined.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return joined.join(named, "root").select("key", "class_id", "n_links")
+    return joined.join(named, "root").select("key", "class_id", "n_links", "root")
 
 
 def forest(linked: np.ndarray) -> np.ndarray:

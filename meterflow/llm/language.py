@@ -24,18 +24,22 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 VOCABULARY = "piece_bpe_32k.model"
 MAX_REMEMBERED = 120_000
-MAX_RUN = 48
+LONG = 48
 _LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 _FLOOR = 1e-7
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece probabilities by language; the row after the last piece is for unknown characters."""
+    """Piece probabilities by language; the row after the last piece is for unknown characters.
+
+    ``typical`` is the log probability per byte of the texts each language was learned from.
+    """
 
     vocabulary: str
     languages: list[str]
     chances: np.ndarray
+    typical: np.ndarray
 
 
 @lru_cache(maxsize=2)
@@ -113,23 +117,44 @@ def learn_languages(docs: DataFrame, folder: str | None = None) -> LanguageModel
         chances[counts.column("piece").to_numpy()[own], k] += counts.column("n").to_numpy()[own]
     chances /= chances.sum(axis=0, keepdims=True)
     chances[size] = _FLOOR
-    return LanguageModel(VOCABULARY, languages, chances)
+    pieces = _pieces(_located(folder))[0]
+    # The mark of a word's start stands for the space before it.
+    sizes = np.array([len(pieces.id_to_piece(k).replace("▁", " ").encode()) for k in range(size)] + [1])
+    typical = (chances * np.log(chances)).sum(axis=0) / (chances * sizes[:, None]).sum(axis=0)
+    return LanguageModel(VOCABULARY, languages, chances, typical)
 
 
 def word_chances(words: list[str], places: dict[str, int], longest: int, chances: np.ndarray) -> np.ndarray:
-    """Log probability of words of one length in every language, over all segmentations."""
-    length = len(words[0])
+    """Log probability of words in every language, over all segmentations.
+
+    ``reached`` holds the last ``longest`` places of a forward pass that all words make
+    together. It is rescaled on the way, so a word may have any length.
+    """
+    order = sorted(range(len(words)), key=lambda k: -len(words[k]))
+    words = [words[k] for k in order]
+    lengths = np.array([len(word) for word in words])
     table = np.vstack([chances, np.zeros(chances.shape[1])])
     unknown, impossible = len(chances) - 1, len(chances)
-    reached = np.zeros((length + 1, len(words), chances.shape[1]))
+    reached = np.zeros((longest, len(words), chances.shape[1]))
     reached[0] = 1
-    for end in range(1, length + 1):
-        for start in range(max(0, end - longest), end):
-            default = unknown if end - start == 1 else impossible
-            ids = np.fromiter((places.get(w[start:end], default) for w in words), np.int64, len(words))
-            if end - start == 1 or (ids != impossible).any():
-                reached[end] += reached[start] * table[ids]
-    return np.log(np.maximum(reached[length], 1e-300))
+    scale, found = np.zeros((2, len(words), chances.shape[1]))
+    for end in range(1, lengths[0] + 1):
+        going = int(np.searchsorted(-lengths, -end, "right"))
+        now = np.zeros((going, chances.shape[1]))
+        for size in range(1, min(longest, end) + 1):
+            default = unknown if size == 1 else impossible
+            ids = np.fromiter((places.get(w[end - size : end], default) for w in words[:going]), np.int64, going)
+            if size == 1 or (ids != impossible).any():
+                now += reached[(end - size) % longest, :going] * table[ids]
+        reached[end % longest, :going] = now
+        done = slice(int(np.searchsorted(-lengths, -end, "left")), going)
+        found[done] = scale[done] + np.log(now[done])
+        if end % 16 == 0:
+            top = reached[:, :going].max(axis=0)
+            reached[:, :going] /= top
+            scale[:going] += np.log(top)
+    found[order] = found.copy()
+    return found
 
 
 class _WordScores:
@@ -149,20 +174,18 @@ class _WordScores:
         return self.scores[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0)
 
     def learn(self, words: set[bytes]) -> None:
-        """Score the words that are not known yet; very long ones in runs of ``MAX_RUN`` characters."""
+        """Score the words that are not known yet: those of one length together, and all long ones."""
         if len(self.rows) > MAX_REMEMBERED:
             self.clear()
         new = [w for w in words if w not in self.rows]
-        runs, owners = defaultdict(list), defaultdict(list)
+        groups = defaultdict(list)
         for k, word in enumerate(new):
             text = "▁" + word.decode("utf-8", "replace")
-            for at in range(0, len(text), MAX_RUN):
-                run = text[at : at + MAX_RUN]
-                runs[len(run)].append(run)
-                owners[len(run)].append(k)
+            groups[min(len(text), LONG)].append((k, text))
         scores = np.zeros((len(new), self.chances.shape[1]))
-        for length, same in runs.items():
-            np.add.at(scores, owners[length], word_chances(same, self.places, self.longest, self.chances))
+        for group in groups.values():
+            which, texts = zip(*group)
+            scores[list(which)] = word_chances(texts, self.places, self.longest, self.chances)
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         self.scores = np.vstack([self.scores, scores])
 
@@ -174,7 +197,7 @@ def _predicted(model: LanguageModel, folder: str | None):
         scores = _WordScores(model, folder)
         for batch in batches:
             column = pc.struct_field(batch.column("row"), "text")
-            best, sure = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
+            best, sure, fit = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for at in range(0, batch.num_rows, 512):
                 texts = [letter_words(t.as_py()) for t in column.slice(at, 512)]
                 scores.learn(set().union(*texts))
@@ -183,22 +206,27 @@ def _predicted(model: LanguageModel, folder: str | None):
                         total = scores.of(words)
                         best[k] = total.argmax()
                         sure[k] = 1 / np.exp(total - total.max()).sum()
+                        size = sum(map(len, words)) + len(words)
+                        fit[k] = model.typical[best[k]] * size / total.max()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(names[best], pa.string()), pa.array(sure)],
-                names=["row", "lang_pred", "score"],
+                [batch.column("row"), pa.array(names[best], pa.string()), pa.array(sure), pa.array(fit)],
+                names=["row", "lang_pred", "score", "fit"],
             )
 
     return run
 
 
 def identified_documents(docs: DataFrame, model: LanguageModel, folder: str | None = None) -> DataFrame:
-    """All rows of ``docs`` as a struct ``row``, with ``lang_pred`` and ``score``.
+    """All rows of ``docs`` as a struct ``row``, with ``lang_pred``, ``score`` and ``fit``.
 
     Only ``text`` is read for a prediction. ``score`` is the probability of the
     predicted language among the learned ones. Texts that are null or hold no
     letter get ``und`` with score 0, as does every text if no language was
-    learned. Equal probabilities give the first language by name.
+    learned. Equal probabilities give the first language by name. ``fit`` tells how
+    well that language explains the text at all: about 1 for texts like those it was
+    learned from, less the less likely each letter is, and 0 for ``und``.
     """
     rows = docs.select(F.struct("*").alias("row"))
-    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    numbers = [StructField("score", DoubleType()), StructField("fit", DoubleType())]
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), *numbers])
     return rows.mapInArrow(_predicted(model, folder), schema)

@@ -69,14 +69,15 @@ def license_spans(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
-    min_cover: float = 0.8,
+    min_cover: float = 0.75,
     slack: int = 3,
 ) -> DataFrame:
     """Places of license notices in the distinct texts of ``docs``.
 
     Returns ``text_key`` (MD5 of the text), ``label``, ``exact`` (an unchanged
     phrase), ``first_word`` and ``last_word`` (starts of the first and last
-    matched run) and ``cover`` (share of the template found). Diagonals at most
+    matched run) and ``cover`` (share of the template's words in matched runs, so that
+    a changed word costs one word rather than three runs). Diagonals at most
     ``slack`` words apart are one span; notices need ``min_cover``.
     """
     templates = template_grams(docs.sparkSession, phrases, notices)
@@ -98,6 +99,7 @@ def license_spans(
     )
     order = Window.partitionBy("text_key", "template").orderBy("diagonal")
     apart = (F.col("diagonal") - F.lag("diagonal").over(order) > slack) | F.col("exact")
+    words = F.transform("places", lambda place: F.sequence(place, place + GRAM - 1))
     merged = (
         lines.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
         .withColumn("span", F.sum("apart").over(order))
@@ -105,15 +107,21 @@ def license_spans(
         .agg(
             F.min("first_word").alias("first_word"),
             F.max("last_word").alias("last_word"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
         )
-        .withColumn("cover", F.col("found") / F.col("size"))
+        .withColumn("found", F.size("places"))
+        .withColumn("cover", F.size(F.array_distinct(F.flatten(words))) / (F.col("size") + GRAM - 1))
     )
     verified = F.when(F.col("exact"), F.col("found") == F.col("size")).otherwise(
         (F.col("cover") >= min_cover)
         & (F.col("last_word") - F.col("first_word") < F.col("size") + slack * (F.col("size") - F.col("found") + 1))
     )
-    return merged.where(verified).select("text_key", "label", "exact", "first_word", "last_word", "cover")
+    # Notices that differ in a word start alike; the one that fits best names the license.
+    rivals = Window.partitionBy("text_key", "exact", "first_word")
+    best = merged.where(verified).withColumn("best", F.max("cover").over(rivals))
+    return best.where(F.col("exact") | (F.col("cover") == F.col("best"))).select(
+        "text_key", "label", "exact", "first_word", "last_word", "cover"
+    )
 
 
 def licensed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -146,6 +146,17 @@ def similar_documents(
     words. Rows that repeat a doc_id are documents of their own. ``class_id``
     is null where every doc_id of the class is.
     """
+    return _classed(docs, n, threshold, recall, rows).select(
+        "doc_id",
+        F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
+def _classed(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999, rows: int = 4
+) -> DataFrame:
+    """Every row's ``doc_id`` and ``text_key`` with its class; ``key`` is null for texts without words."""
     bands = bands_for(threshold, recall, rows)
     texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("text_key"), "text")
     signed = saved(
@@ -167,11 +178,7 @@ def similar_documents(
     )
     found = saved(_links(texts, classes, n, threshold), "similar")
     members = linked_classes(classes, found)
-    return signed.select("doc_id", "key").join(members, "key", "left").select(
-        "doc_id",
-        F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    return signed.select("doc_id", "text_key", "key").join(members, "key", "left")
 
 
 def _links(texts: DataFrame, classes: DataFrame, n: int, threshold: float) -> DataFrame:
@@ -224,9 +231,17 @@ def _links(texts: DataFrame, classes: DataFrame, n: int, threshold: float) -> Da
 def distinct_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each class of near duplicates: the one with the smallest doc_id.
 
-    All columns pass through. Of rows that repeat that doc_id one stays. Rows
-    with a null doc_id stay, as do null and empty texts.
+    All columns pass through. A null doc_id comes after all others, and of different
+    texts under one doc_id the smaller MD5 goes first. Different texts are never
+    taken for copies because they share a doc_id. Texts without words stay.
     """
-    kept = similar_documents(docs, **options).where("doc_id = class_id").select("doc_id").distinct()
-    chosen = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id is null"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    first = _classed(docs, **options).where("key IS NOT NULL").groupBy("root").agg(F.min(order).alias("first"))
+    chosen = first.select(F.struct("first.doc_id", "first.text_key").alias("id"))
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.md5("text")).alias("text_key")).alias("id"),
+        F.coalesce("text", F.lit("")).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]").alias("has_words"),
+    )
+    kept = rows.where("has_words").join(chosen, "id", "left_semi").dropDuplicates(["id"])
+    return kept.unionByName(rows.where("NOT has_words")).select("row.*")

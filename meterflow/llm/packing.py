@@ -11,34 +11,40 @@ example. Every task packs the rows it reads, so no rows are shuffled.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 700_000
 WINDOW = 512
-_LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-_MARKS = b".,!?;:"
+PART_SIZE = 16_000_000
+# ASCII signs but the apostrophe, between a letter or digit and white space.
+_SIGNS_AT_END = r"([\p{L}\p{N}])([!-&(-/:-@\[-`{-~]+)(\s)"
 
 
 class WordTokens(dict):
     """Token ids of words as little-endian bytes, remembered for a bounded number of words.
 
     For tokenizers that drop white space and cut texts there: the ids of a text
-    are then those of its words, one after another.
+    are then those of its words, one after another. Once ``MAX_REMEMBERED`` words are
+    known, only those that occur again stay.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.older: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -47,36 +53,62 @@ class WordTokens(dict):
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> None:
-        """Tokenize new words: plain ones all at once, as each closes with its last token."""
-        stems = {word: word.rstrip(_MARKS) for word in words}
-        plain = [stem for stem in set(stems.values()) if stem not in self and stem.decode().isalpha()]
-        ids = self.encoded([b" ".join(plain).decode()])[0]
+        """Tokenize new words: those of letters all at once, as each closes with its last token."""
+        # Lower-case ASCII letters pass normalization and splitting unchanged.
+        plain = {word for word in words if word.isalpha() and word.islower()}
+        self.update((word, array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()) for word in plain)
+        letters = [word for word in words - plain if word.decode().isalpha()]
+        ids = self.encoded([b" ".join(letters).decode()])[0]
         ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-        if len(ends) == len(plain):
+        if len(ends) == len(letters):
             raw = ids.tobytes()
-            self.update((stem, raw[start:end]) for stem, start, end in zip(plain, [0, *ends], ends))
-        # Marks after a letter or digit are tokens of their own.
-        marked = {w: (s, w[len(s) :]) for w, s in stems.items() if w not in self and s in self and s[-1:].isalnum()}
-        other = [w for w in words.union(marks for _, marks in marked.values()) if w not in self and w not in marked]
-        self.update(zip(other, (x.tobytes() for x in self.encoded([w.decode() for w in other]))))
-        self.update((word, self[stem] + self[marks]) for word, (stem, marks) in marked.items())
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        """Token ids of every text."""
-        split = []
-        for text in texts:
-            raw = text.encode("utf-8", "replace")
-            # Letter case matters only for special tokens and where an accent may join the letter before it.
-            if b"<|" not in raw and b"\xcc" not in raw and b"\xcd" not in raw:
-                raw = raw.translate(_LOWER)
-            split.append(raw.split())
-        words = set().union(*split)
+            self.update((word, raw[start:end]) for word, start, end in zip(letters, [0, *ends], ends))
+        other = [word for word in words if word not in self]
+        self.update(zip(other, (x.tobytes() for x in self.encoded([word.decode() for word in other]))))
+
+    def of(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """Token ids of every text; only distinct words are looked up one by one."""
+        # A copy, since ascii_lower misreads arrays that are slices of others.
+        texts = pa.array(texts, pa.large_string()).take(np.arange(len(texts)))
+        raw = texts.cast(pa.large_binary())
+        # Letter case matters only for special tokens and where an accent may join the letter before it.
+        cased = reduce(pc.or_, [pc.match_substring(raw, mark) for mark in (b"<|", b"\xcc", b"\xcd")])
+        # Signs that end a word are tokens of their own, so splitting them off leaves fewer distinct words.
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), _SIGNS_AT_END, r"\1 \2\3")
+        split = pc.ascii_split_whitespace(pc.if_else(cased, texts, apart))
+        words = split.flatten().dictionary_encode()
+        known = _as_bytes(words.dictionary)
         if len(self) > MAX_REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        new = {word for word in words if word not in self}
+        self[b""] = b""  # white space at the ends of a text
+        new = {word for word in known if word not in self}
+        again = new & self.older.keys()
+        self.update((word, self.older[word]) for word in again)
+        new -= again
         if new:
             self.learn(new)
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        parts = [self[word] for word in known]
+        ids = np.frombuffer(b"".join(parts), "<u4")
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        starts = np.cumsum(sizes) - sizes
+        which = words.indices.to_numpy()
+        ends = np.cumsum(sizes[which])
+        # Each token's place among the distinct words: where its word starts there, and its place in the word.
+        shift = starts[which] - (ends - sizes[which])
+        found = ids[np.repeat(shift, sizes[which]) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.r_[0, ends][split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [found[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+
+
+def _as_bytes(strings: pa.Array) -> list[bytes]:
+    """Values of a large_string array without nulls, read from its buffers."""
+    if not len(strings):
+        return []
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset).tolist()
+    data = data.to_pybytes() if data else b""
+    return [data[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -168,6 +200,18 @@ def fill_sequences(examples: Iterator[Example], limits: Limits) -> Iterator[list
         yield sequence
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that a part holds about ``PART_SIZE`` bytes of text, or one row."""
+    sizes = [pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy() for name in ("prompt", "text")]
+    ends = np.cumsum(np.add(*sizes, dtype=np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + PART_SIZE, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def _packed(path: str | None, end: int, limits: Limits):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
@@ -175,11 +219,9 @@ def _packed(path: str | None, end: int, limits: Limits):
 
         def examples() -> Iterator[Example]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 64):
-                    rows = batch.slice(at, 64).to_pydict()
-                    prompts = tokens.of([t or "" for t in rows["prompt"]])
-                    texts = tokens.of([t or "" for t in rows["text"]])
-                    for doc_id, before, after in zip(rows["doc_id"], prompts, texts):
+                for part in _parts(batch):
+                    prompts, texts = (tokens.of(part.column(name).fill_null("")) for name in ("prompt", "text"))
+                    for doc_id, before, after in zip(part.column("doc_id").to_pylist(), prompts, texts):
                         yield Example(doc_id, before + after + closing, len(before) // 4)
 
         first = TaskContext.get().partitionId() << 32

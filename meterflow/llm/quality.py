@@ -22,7 +22,9 @@ from meterflow.llm.text import WordHashes, gram_hashes
 WINDOW = 8
 _SPACES = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
-_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+# First bytes of characters from U+0800 on, among them all scripts that put no spaces between words.
+_WIDE = bytes(range(0xE0, 0xF5))
+_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_wide_chars"]
 
 
 def repeated_words(hashes: np.ndarray, window: int = WINDOW) -> int:
@@ -39,7 +41,7 @@ def repeated_words(hashes: np.ndarray, window: int = WINDOW) -> int:
 
 def _measure(text: str | None, seen: WordHashes) -> tuple[int, ...]:
     if not text:
-        return 0, 0, 0, 0, 0
+        return (0,) * len(_MEASURES)
     raw = text.encode("utf-8", "replace")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
@@ -49,13 +51,14 @@ def _measure(text: str | None, seen: WordHashes) -> tuple[int, ...]:
         len(raw) - len(raw.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(seen.of(words)),
+        len(raw) - len(raw.translate(None, _WIDE)),
     )
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = WordHashes()
     for batch in batches:
-        rows = np.array([_measure(t.as_py(), seen) for t in batch.column("text")], np.int64).reshape(-1, 5)
+        rows = np.array([_measure(t.as_py(), seen) for t in batch.column("text")], np.int64).reshape(-1, len(_MEASURES))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("host"), *(pa.array(c) for c in rows.T)],
             names=["doc_id", "host", *_MEASURES],
@@ -63,13 +66,16 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def mild_fault() -> Column:
-    """Many symbols, many repeated lines, or words of unusual length for running text."""
+    """Many symbols, many repeated lines, or words of unusual length for running text.
+
+    Length says nothing in scripts without spaces between words.
+    """
     length = F.col("word_chars") / F.greatest("n_words", F.lit(1))
     return (
         (F.col("n_symbols") > 0.1 * F.col("n_words"))
         | (F.col("n_dup_lines") > 0.05 * F.col("n_words"))
         | (F.col("n_repeat_words") > 0.15 * F.col("n_words"))
-        | ~length.between(3, 12)
+        | (~length.between(3, 12) & (2 * F.col("n_wide_chars") < F.col("word_chars")))
     )
 
 
@@ -103,8 +109,8 @@ def judged_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.
 
     Reads ``doc_id``, ``text`` and the column ``host``; returns one row per row
     with ``doc_id``, ``host``, the measures ``n_words``, ``word_chars`` (code
-    points in words), ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``,
-    then ``base_failed``, ``mild_fault``, ``host_rate`` and ``kept``. A text
+    points in words), ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and
+    ``n_wide_chars`` (code points from U+0800 on), then ``base_failed``, ``mild_fault``, ``host_rate`` and ``kept``. A text
     fails by itself with fewer than 20 words or more than 30% repeated words. A
     mild fault removes a document only where the shrunk failure rate of its
     host exceeds ``max_rate``. Null and empty texts have no words and fail.

@@ -4,11 +4,11 @@ Every line is reduced to a hash. HyperLogLog sketches of the sites that hold a
 line merge by aggregation, so a line on a third of all pages costs no more
 than a rare one. Where an estimate lies near the threshold, the sites are
 counted exactly. Short lines such as "Yes." reach many sites by chance, and the
-more so the larger the corpus. Text carries about one bit a letter, so of N
-lines about N / 2^b repeat a given one of b bytes. Shared lines that follow one
-another are judged together, and go if more sites hold them than that. So the
-entries of a menu go, and a short sentence within a text stays. Everything runs
-in built-in functions.
+more so the larger the corpus. Shared lines that follow one another are judged
+together: a long run is no chance, and a shorter one goes only if it stands on a
+good part of the pages of its sites. Neither changes with the size of the
+corpus. So the entries of a menu go, and a short sentence within a text stays.
+Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from meterflow.llm.storage import saved
 
 
+# Bytes of a run of shared lines that is never chance, and of one that always may be.
+LONG_RUN, SHORT_RUN = 64, 12
+# Share of a site's pages that show its boilerplate, at least.
+USUAL_SHARE = 0.05
+
+
 def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v"))
 
@@ -33,6 +39,21 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("t"), F.hash(text).alias("u"))
 
 
+def _lines(docs: DataFrame, site: str) -> DataFrame:
+    """Every line of every page with a site that is not blank: (line, site)."""
+    keys = F.transform(F.split("text", "\n"), _line_key)
+    rows = docs.where(F.col(site).isNotNull()).select(F.explode(keys).alias("line"), F.col(site).cast("string").alias("site"))
+    return rows.where("line is not null")
+
+
+def page_shares(docs: DataFrame, site: str, shared: DataFrame) -> DataFrame:
+    """For each line of ``shared``, the mean share of pages that show it on its sites: (line, share)."""
+    pages = docs.groupBy(F.col(site).cast("string").alias("site")).agg(F.count("*").alias("pages"))
+    held = _lines(docs, site).join(shared.select("line"), "line").groupBy("line", "site").agg(F.count("*").alias("n"))
+    share = F.least(F.col("n") / F.col("pages"), F.lit(1.0))
+    return held.join(pages, "site").groupBy("line").agg(F.avg(share).alias("share"))
+
+
 def widespread_lines(docs: DataFrame, site: str, min_sites: int, precision: int = 12) -> DataFrame:
     """Lines of ``docs`` that ``min_sites`` or more distinct sites hold: (line, sites), by key.
 
@@ -40,9 +61,7 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int, precision: int
     estimates within four such errors of the threshold are counted exactly.
     Rows without a site add none.
     """
-    lines = docs.where(F.col(site).isNotNull()).select(
-        F.explode(F.transform(F.split("text", "\n"), _line_key)).alias("line"), F.col(site).cast("string").alias("site")
-    ).where("line is not null")
+    lines = _lines(docs, site)
     # min and max tell lines of a single site, most of all lines, apart before any sketch is read.
     spread = (
         lines.groupBy("line")
@@ -71,16 +90,16 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int, precision: int
 def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """``docs`` with widespread lines taken out of ``text``; all other columns pass through.
 
-    A line is boilerplate if ``min_sites`` distinct sites or more hold it, and
-    more than chance explains for it and the shared lines next to it. A text
+    A line is boilerplate if ``min_sites`` distinct sites or more hold it, and if it
+    and the shared lines next to it are long or usual on the pages of these sites. A text
     without any other line is a copy of a page rather than a page with
     boilerplate: it stays whole, for document-level deduplication to judge.
     Blank lines stay. Null and empty texts and rows without a site pass; the
     latter lose shared lines as well.
     """
-    shared = saved(widespread_lines(docs, site, min_sites), "shared-lines")
+    widespread = saved(widespread_lines(docs, site, min_sites), "widespread-lines")
+    shared = saved(page_shares(docs, site, widespread), "shared-lines")
     text = F.col("text")
-    n_lines = docs.agg(F.sum(F.length(text) - F.length(F.translate(text, "\n", "")) + 1)).first()[0] or 0
     lines = F.transform(
         F.split(text, "\n"),
         lambda line, at: F.struct(_line_key(line).alias("line"), at.alias("at"), F.octet_length(_bare(line)).alias("size")),
@@ -94,11 +113,11 @@ def without_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
         .select("key", "turn", "own.*")
         .join(shared, "line")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "at", "size", "sites"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "at", "size", "share"))).alias("lines"))
         .select("key", F.posexplode("lines").alias("n", "own"))
         .groupBy("key", (F.col("own.turn") - F.col("n")).alias("run"))
-        .agg(F.sum("own.size").alias("size"), F.min("own.sites").alias("sites"), F.collect_list("own.at").alias("places"))
-        .where(F.col("size") > F.log2(F.lit(n_lines) / F.col("sites")))
+        .agg(F.sum("own.size").alias("size"), F.min("own.share").alias("share"), F.collect_list("own.at").alias("places"))
+        .where((F.col("size") >= LONG_RUN) | ((F.col("size") >= SHORT_RUN) & (F.col("share") >= USUAL_SHARE)))
         .groupBy("key")
         .agg(F.flatten(F.collect_list("places")).alias("shared"))
     )

@@ -54,18 +54,18 @@ def host_rules(hosts: DataFrame, rules: list[tuple[str, str, bool]]) -> DataFram
     )
 
 
-def propagated(
-    seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, max_rounds: int, waiting=F.sum
-) -> DataFrame:
+def propagated(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Scores (host, score) that spread from ``seeds`` (host, seed) over ``links`` (a, b, share).
 
     A host passes ``damping`` of its score on, times the share of each link.
     Scores are not scaled to a sum of one, so a seed without links keeps its
-    own value. Rounds end once ``waiting`` of what moves is below ``tolerance``.
+    own value. Rounds end once no host waits for ``tolerance`` or more. What moves
+    shrinks by ``damping`` a round, so this takes a number of rounds that grows with
+    the logarithm of all seeds together, whatever the links.
     """
     scores = seeds.select("host", F.col("seed").alias("score"))
     moving = scores
-    for _ in range(max_rounds):
+    while True:
         # Only what arrived in the last round moves on.
         moving = saved(
             moving.join(links, F.col("host") == F.col("a"))
@@ -74,12 +74,11 @@ def propagated(
             .select(F.col("b").alias("host"), "score"),
             "moving-scores",
         )
-        if (moving.agg(waiting("score")).first()[0] or 0.0) < tolerance:
+        if (moving.agg(F.max("score")).first()[0] or 0.0) < tolerance:
             return scores
         scores = saved(
             scores.unionByName(moving).groupBy("host").agg(F.sum("score").alias("score")), "host-scores"
         )
-    raise RuntimeError("host scores did not settle")
 
 
 def judged_pages(
@@ -88,7 +87,6 @@ def judged_pages(
     damping: float = 0.85,
     threshold: float = 0.5,
     tolerance: float = 1e-3,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Verdict on every row of ``pages`` (``page_id``, ``url`` and ``html`` are read).
 
@@ -97,8 +95,7 @@ def judged_pages(
     host's ``trust`` and ``distrust``. A seed is the share of a host's pages
     that rules allow or block. A page without a rule is blocked if distrust
     reaches ``threshold`` and exceeds trust. Rows without a host are allowed.
-    ``tolerance`` bounds what is still on its way when rounds end: all trust
-    together, and the distrust of each host.
+    ``tolerance`` bounds what is still on its way to each host when rounds end.
     """
     host, path = url_parts(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -135,13 +132,11 @@ def judged_pages(
         F.col("b").alias("a"), F.col("a").alias("b"), open_share.alias("share")
     )
 
-    def spread(seed: str, links: DataFrame, name: str, waiting) -> DataFrame:
+    def spread(seed: str, links: DataFrame, name: str) -> DataFrame:
         start = seeds.where(F.col(seed) > 0).select("host", F.col(seed).alias("seed"))
-        return propagated(start, links, damping, tolerance, max_rounds, waiting).withColumnRenamed("score", name)
+        return propagated(start, links, damping, tolerance).withColumnRenamed("score", name)
 
-    scores = spread("trusted", shares, "trust", F.sum).join(
-        spread("blocked", against, "distrust", F.max), "host", "full"
-    )
+    scores = spread("trusted", shares, "trust").join(spread("blocked", against, "distrust"), "host", "full")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     allowed = F.coalesce(F.col("best.allow"), ~((distrust >= threshold) & (distrust > trust)))
     return ruled.join(scores, "host", "left").select(

@@ -2,6 +2,7 @@
 
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
 
@@ -29,9 +30,29 @@ def test_forward_pass_sums_all_segmentations():
         ways = (places.get(word[:n], 5 if n == 1 else None) for n in range(1, min(3, len(word)) + 1))
         return sum(chances[p, k] * total(word[n:], k) for n, p in enumerate(ways, 1) if p is not None)
 
-    for word in ("ababab", "aabbxa"):
-        want = [math.log(total(word, k)) for k in range(2)]
-        assert np.allclose(word_chances([word], places, 3, chances)[0], want)
+    words = ["ababab", "a", "aabbxa", "ba"]
+    want = [[math.log(total(word, k)) for k in range(2)] for word in words]
+    assert np.allclose(word_chances(words, places, 3, chances), want)
+
+
+def test_forward_pass_over_a_long_word():
+    """A word of 200 characters against exact fractions, where doubles alone would underflow."""
+    places = {"a": 0, "b": 1, "ab": 2, "ba": 3, "aba": 4}
+    exact = [Fraction(k + 1, 10**6) for k in range(6)]
+    word = "".join(random.Random(3).choices("abx", k=200))
+    ways = [Fraction(1)]
+    for end in range(1, 201):
+        cuts = [(n, places.get(word[end - n : end], 5 if n == 1 else None)) for n in range(1, min(3, end) + 1)]
+        ways.append(sum(ways[end - n] * exact[p] for n, p in cuts if p is not None))
+    want = math.log(ways[-1].numerator) - math.log(ways[-1].denominator)
+    found = word_chances(["ab", word, "b" * 70], places, 3, np.array([[float(x)] for x in exact]))
+    assert math.isclose(found[1, 0], want, rel_tol=1e-12) and math.isclose(found[2, 0], 70 * math.log(2e-6))
+
+
+def test_a_language_without_labels_fits_badly(spark):
+    docs = spark.createDataFrame(made_up_texts(1, 300), SCHEMA)
+    found = identified_documents(docs, learn_languages(docs.where("lang != 'cc'"))).collect()
+    assert all((r.fit >= 0.6) == (r.row.lang != "cc") for r in found)
 
 
 def test_held_out_accuracy_and_odd_texts(spark):

@@ -42,3 +42,14 @@ def test_changed_notices(spark):
 
 def test_empty_table(spark):
     assert licensed_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_short_notices_with_a_changed_word(spark):
+    texts = {
+        1: ("Licensed under the GNU General Public License v3.", "gpl-3"),
+        2: ("This work is licensed under the Creative Commons Attribution-ShareAlike terms", "cc-by-sa"),
+        3: ("This work is licensed under a Creative Commons Attribution-NonCommercial license", "cc-by-nc"),
+        4: ("The GNU project and its general public license are well known", ""),
+    }
+    docs = spark.createDataFrame([(k, f"{FILL} {text} {FILL}") for k, (text, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licensed_documents(docs).collect()} == {k: want for k, (_, want) in texts.items()}

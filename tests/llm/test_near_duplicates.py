@@ -68,9 +68,11 @@ def test_one_document_of_each_class_stays(spark):
     rows = corpus()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = distinct_documents(docs).select("doc_id").collect()
-    want = {c for i, c, _ in brute_force(rows) if i is not None and i == c}
+    # An empty text and a class share the doc_id 900, and both stay.
+    want = [c for i, c, _ in brute_force(rows) if i is not None and i == c]
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(want)
-    assert sum(r.doc_id is None for r in kept) == 3
+    # Of the rows without a doc_id, the copy of another text goes.
+    assert sum(r.doc_id is None for r in kept) == 2
 
 
 def test_empty_table(spark):
@@ -80,3 +82,12 @@ def test_empty_table(spark):
 def test_band_count_reaches_the_recall():
     bands = bands_for(0.8, 0.999, 4)
     assert 1 - (1 - 0.8**4) ** bands >= 0.999 > 1 - (1 - 0.8**4) ** (bands - 1)
+
+
+def test_texts_are_not_lost_because_they_share_an_id(spark):
+    text = lambda topic: " ".join(f"{topic}{n}" for n in range(60))
+    rows = [(1, text("a"), "x"), (1, text("b"), "x"), (2, text("a"), "x"), (2, text("c"), "x"), (None, text("b"), "x")]
+    rows += [(None, text("d"), "x"), (None, text("d") + " end", "x"), (3, None, "x"), (3, "", "x"), (3, "", "x")]
+    kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
+    found = sorted(((r.doc_id, (r.text or "")[:2]) for r in kept), key=str)
+    assert found == sorted([(1, "a0"), (1, "b0"), (2, "c0"), (None, "d0"), (3, ""), (3, ""), (3, "")], key=str)

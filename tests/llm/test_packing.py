@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from meterflow.llm.packing import Example, Limits, WordTokens, fill_sequences, packed_sequences
@@ -24,6 +25,12 @@ def test_words_give_the_same_ids_as_whole_texts():
         assert np.frombuffer(found, "<u4").tolist() == ids, text
 
 
+def test_slices_of_a_batch():
+    words, texts = WordTokens(PATH), [t or "" for t in TEXTS] * 3
+    assert words.of(pa.array(texts).slice(7, 20)) == words.of(texts[7:27]) == words.of(texts)[7:27]
+    assert words.of([]) == []
+
+
 def test_every_token_lies_in_one_piece(spark):
     rng = random.Random(1)
     texts = TEXTS + [" ".join(rng.choices(["one", "deux", "drei.", "xyzzy"], k=rng.choice([3, 700, 9000]))) for _ in range(60)]

@@ -45,3 +45,11 @@ def test_mild_faults_count_only_on_bad_hosts(spark):
 
 def test_empty_table(spark):
     assert judged_documents(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_scripts_without_spaces_have_no_usual_word_length(spark):
+    """Made-up pages whose words are whole clauses."""
+    clause = lambda k, n: "".join(chr(0x4E00 + (k * 131 + n * 17 + i * 7) % 5000) for i in range(18))
+    rows = [(k, " ".join(clause(k, n) for n in range(30)), "cn") for k in range(60)]
+    judged = judged_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r.kept and not r.mild_fault for r in judged)

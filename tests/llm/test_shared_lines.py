@@ -46,3 +46,17 @@ def test_short_sentences_stay_and_menus_go(spark):
 
 def test_empty_table(spark):
     assert without_shared_lines(spark.createDataFrame([], "text string, source string")).collect() == []
+
+
+def test_what_goes_does_not_depend_on_the_size_of_the_corpus(spark):
+    """A notice on all pages goes and a sentence on few stays, also among very many other lines."""
+    rows = []
+    for k in range(800):
+        talk = "It was a good day.\n" if k % 80 < 2 else ""
+        rows.append((k, f"page {k} has this line\n{talk}and page {k} has this one\nAll rights reserved", f"s{k % 20}"))
+    for filler in (0, 20_000):
+        # The made-up page of a further site holds lines that no other page has.
+        other = (-1, "\n".join(f"line {n} of a very long page" for n in range(filler)), "other")
+        docs = spark.createDataFrame([*rows, other], "doc_id long, text string, source string")
+        cleaned = {r.doc_id: r.text for r in without_shared_lines(docs).collect()}
+        assert cleaned == {k: text.replace("\nAll rights reserved", "") for k, text, _ in [*rows, other]}

@@ -1,8 +1,9 @@
 """URL rules against a plain search, and verdicts that travel along links."""
 
+import random
 import re
 
-from meterflow.llm.url_filter import judged_pages
+from meterflow.llm.url_filter import judged_pages, propagated
 
 RULES = [("com", "/", True), ("example.com", "/en/", False), ("www.example.com", "/en/", True), ("net", "/es/", False)]
 URLS = [
@@ -57,3 +58,26 @@ def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
 
 def test_empty_table(spark):
     assert judged_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).collect() == []
+
+
+def test_scores_equal_plain_page_rank_on_random_links(spark):
+    rng, n = random.Random(4), 40
+    links = {(a, rng.randrange(n)) for a in range(n) for _ in range(rng.randrange(5))}
+    out = {a: [y for x, y in links if x == a] for a in range(n)}
+    seeds = {k: rng.random() for k in range(0, n, 3)}
+    want = [seeds.get(k, 0.0) for k in range(n)]
+    for _ in range(300):
+        want = [seeds.get(k, 0.0) + 0.85 * sum(want[a] / len(out[a]) for a, b in links if b == k) for k in range(n)]
+    rows = [(str(a), str(b), 1 / len(out[a])) for a, b in links]
+    given = spark.createDataFrame([(str(k), v) for k, v in seeds.items()], "host string, seed double")
+    found = propagated(given, spark.createDataFrame(rows, "a string, b string, share double"), 0.85, 1e-3).collect()
+    found = {int(r.host): r.score for r in found}
+    assert all(abs(found.get(k, 0.0) - want[k]) < 1e-3 / 0.15 for k in range(n))
+
+
+def test_trust_settles_on_a_large_ring(spark):
+    hosts = spark.range(20_000)
+    ring = hosts.selectExpr("string(id) AS a", "string((id + 1) % 20000) AS b", "1D AS share")
+    scores = propagated(hosts.selectExpr("string(id) AS host", "1D AS seed"), ring, 0.85, 1e-3)
+    low, high = scores.selectExpr("min(score)", "max(score)").first()
+    assert abs(low - 1 / 0.15) < 1e-2 and abs(high - low) < 1e-9
