@@ -1,5 +1,10 @@
 """From raw documents to packed training sequences.
 
+Documents need ``doc_id``, ``text``, ``lang`` and ``source``; other columns pass
+through until packing. Null and empty texts have no language and go in the first
+stage, a null ``source`` is a source of its own, documents may share a ``doc_id``
+or have none, and an empty table gives no pieces.
+
 Each stage takes (spark, docs, folder) and returns a DataFrame. It is written
 to the shared folder and read again before the next one starts, so a lost
 executor never sets the run back by more than a stage.
@@ -19,9 +24,13 @@ from meterflow.sources.tables import read_table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is one of those labelled in ``docs``, more likely than not."""
+    """Documents in one of the languages labelled in ``docs``.
+
+    Texts without letters go, and so do those that even the best language explains
+    badly. A short text stays if it fits several languages.
+    """
     found = identified_documents(docs, learn_languages(docs))
-    return found.where("lang_pred != 'und' and score >= 0.5").select("row.*")
+    return found.where("lang_pred != 'und' and fit >= 0.6").select("row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
