@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-MAX_REMEMBERED = 700_000
+MAX_REMEMBERED = 250_000
 WINDOW = 512
-PART_SIZE = 16_000_000
+PART_SIZE = 4_000_000
 # ASCII signs but the apostrophe, between a letter or digit and white space.
 _SIGNS_AT_END = r"([\p{L}\p{N}])([!-&(-/:-@\[-`{-~]+)(\s)"
 
