@@ -103,13 +103,13 @@ def reprocess_month(
     )
     fresh = bronze_layer.bronze_trips(rows, run_id, run_time)
     replace_partitions(fresh, bronze_dir, bronze_layer.BRONZE_PARTITIONS)
-    month_rows = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA).where(
-        F.col("_source_year_month") == month
-    )
-    stored, delivered = (df.select("_source_file").distinct() for df in (month_rows, rows))
-    for row in stored.join(delivered, "_source_file", "left_anti").collect():  # the files of one month
+    in_month = F.col("_source_year_month") == month
+    stored = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA).where(in_month).select("_source_file").distinct()
+    gone = stored.join(rows.select("_source_file").distinct(), "_source_file", "left_anti")
+    for row in gone.collect():  # the files of one month
         clear_partition(fresh, bronze_dir, {"_source_year_month": month, "_source_file": row["_source_file"]})
-        spark.catalog.refreshByPath(bronze_dir)
+    # Read again, since files were replaced.
+    month_rows = read_layer(spark, bronze_dir, BRONZE_TRIP_SCHEMA).where(in_month)
     append_rows(bronze_layer.trip_file_audit(month_rows, run_id, run_time), audit_dir)
     return month_rows
 
