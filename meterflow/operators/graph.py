@@ -49,6 +49,63 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     raise RuntimeError("connected components did not converge")
 
 
+def _least_reaching(links: DataFrame) -> DataFrame:
+    """Of every vertex in ``links`` (src, dst), the least vertex that reaches it: (id, least).
+
+    Vertices are ordered by a hash, so that long chains split evenly.
+    """
+    ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    labels = _cut(ids.select("id", F.struct(F.xxhash64("id").alias("order"), "id").alias("least")))
+    while True:
+        kept = labels.select("id", "least", F.col("least").alias("before"))
+        offered = links.join(labels, links.src == labels.id).select(
+            F.col("dst").alias("id"), "least", F.lit(None).cast(labels.schema["least"].dataType).alias("before")
+        )
+        merged = kept.unionByName(offered).groupBy("id").agg(
+            F.min("least").alias("least"), F.min("before").alias("before")
+        )
+        merged = _cut(merged)
+        labels = merged.select("id", "least")
+        if merged.where(F.col("least") != F.col("before")).isEmpty():
+            return labels
+
+
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
+    """Groups of vertices that reach each other along directed ``edges`` (src, dst): (id, component).
+
+    ``component`` is the smallest id of the group. An edge with NULL ``dst`` only
+    declares ``src``; a vertex on no cycle is a group of its own.
+
+    Each pass finds the least vertex that reaches each vertex, and the least
+    one that it reaches. Where both are the same, the vertex lies in a group
+    with it. Groups have both in common, so all other links are dropped.
+    """
+    edges = _cut(edges.select("src", "dst").distinct())
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).where("id is not null").distinct()
+    live = edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    found = None
+    while not live.isEmpty():
+        from_above = _least_reaching(live)
+        below = _least_reaching(live.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        marks = _cut(
+            from_above.join(below.withColumnRenamed("least", "last"), "id").select("id", F.struct("least", "last").alias("mark"))
+        )
+        settled = marks.where(F.col("mark.least") == F.col("mark.last")).select("id", F.col("mark.least.id").alias("root"))
+        found = settled if found is None else found.unionByName(settled)
+        open_marks = marks.where(F.col("mark.least") != F.col("mark.last"))
+        live = _cut(
+            live.join(open_marks.select(F.col("id").alias("src"), F.col("mark").alias("one")), "src")
+            .join(open_marks.select(F.col("id").alias("dst"), F.col("mark").alias("other")), "dst")
+            .where(F.col("one") == F.col("other"))
+            .select("src", "dst")
+        )
+    if found is None:
+        return ids.select("id", F.col("id").alias("component"))
+    members = ids.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    smallest = members.groupBy("root").agg(F.min("id").alias("component"))
+    return members.join(smallest, "root").select("id", "component")
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,

@@ -18,6 +18,7 @@ from meterflow.functions.lineage import record_hash
 from meterflow.operators.enrich import one_per_key, repeated_keys, require_unique_key
 from meterflow.operators.quality import any_broken, violations
 from meterflow.plans import bronze as bronze_layer
+from meterflow.plans import demand
 from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
 from meterflow.plans import merge
@@ -377,6 +378,11 @@ def shared_ride_potential(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shared_ride_potential(silver_keys(spark, folder))
 
 
+def last_dropoff_before_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every silver trip with the drop-off that last freed a taxi in its pickup zone."""
+    return demand.last_dropoff_before_pickup(silver_keys(spark, folder))
+
+
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every silver trip with zone names, date, time of day and payment label."""
     return reports.enriched_trips(silver(spark, folder), zones(spark, folder))
@@ -532,6 +538,11 @@ def zone_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return reports.zone_connected_components(silver_keys(spark, folder))
 
 
+def zone_return_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones grouped by usual routes that lead there and back."""
+    return demand.zone_return_groups(silver_keys(spark, folder))
+
+
 def zone_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted PageRank of zones over trip flows."""
     return reports.zone_flow_pagerank(silver_keys(spark, folder))

@@ -524,3 +524,23 @@ QUARANTINE_RELEASE_SQL = f"""WITH {SILVER_CTES}
 SELECT {KEY_SQL}, _source_file, fare_amount, tip_amount FROM (
   SELECT *, row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY _source_file, _record_hash) AS rn
   FROM tagged WHERE _dq_errors = ['INVALID_TOTAL_AMOUNT']) WHERE rn = 1"""
+
+LAST_DROPOFF_BEFORE_PICKUP_SQL = f"""WITH {SILVER_CTES}, arrivals AS (
+  SELECT DOLocationID AS zone, lpep_dropoff_datetime AS previous_dropoff, min(PULocationID) AS came_from
+  FROM silver GROUP BY 1, 2
+)
+SELECT {KEY_SQL}, previous_dropoff, came_from,
+       (epoch_us(lpep_pickup_datetime) - epoch_us(previous_dropoff)) / 60000000.0 AS minutes_since
+FROM silver ASOF LEFT JOIN arrivals ON PULocationID = zone AND lpep_pickup_datetime >= previous_dropoff"""
+
+ZONE_RETURN_GROUPS_SQL = f"""WITH RECURSIVE {SILVER_CTES}, routes AS (
+  SELECT PULocationID AS a, DOLocationID AS b, count(*) * 100 >= sum(count(*)) OVER (PARTITION BY PULocationID) AS usual
+  FROM silver GROUP BY 1, 2
+), reach AS (
+  SELECT a, a AS b FROM routes UNION SELECT b, b FROM routes
+  UNION
+  SELECT reach.a, routes.b FROM reach JOIN routes ON reach.b = routes.a AND usual
+)
+SELECT one.a AS location_id, min(one.b) AS group_id, count(*) AS group_size
+FROM reach one JOIN reach other ON one.a = other.b AND one.b = other.a
+GROUP BY one.a"""
