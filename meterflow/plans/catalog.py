@@ -9,18 +9,20 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.lineage import record_hash
+from meterflow.functions.timeparts import wall_month
 from meterflow.operators.enrich import one_per_key, repeated_keys, require_unique_key
 from meterflow.operators.quality import any_broken, violations
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans import demand
 from meterflow.plans import feed as feed_reports
 from meterflow.plans import gold as gold_layer
+from meterflow.plans import history
 from meterflow.plans import merge
 from meterflow.plans import models
 from meterflow.plans import operations as ops
@@ -28,6 +30,7 @@ from meterflow.plans import pipeline
 from meterflow.plans import release
 from meterflow.plans import reports
 from meterflow.plans import silver as silver_layer
+from meterflow.plans import summaries
 from meterflow.plans.trips import BRONZE_TRIP_SCHEMA, BUSINESS_KEY, TRIP_RULES, ZONE_FILE
 from meterflow.session import run_folder
 from meterflow.sources.sinks import append_rows, read_layer, replace_single_file, replace_table
@@ -146,6 +149,13 @@ def silver_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of every trip with the time span in which it held; returns the stored rows."""
+    path = f"{run_folder(spark, 'history')}/trips"
+    history.store_versions(candidates(spark, folder), landed_files(spark, folder), path)
+    return history.read_versions(spark, path)
+
+
 def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge silver month by month, re-deliveries first; returns the stored trips."""
     out = run_folder(spark, "merged")
@@ -383,6 +393,26 @@ def last_dropoff_before_pickup(spark: SparkSession, folder: str) -> DataFrame:
     return demand.last_dropoff_before_pickup(silver_keys(spark, folder))
 
 
+def revenue_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones whose daily revenue moved to a new level in the first half of 2026, and when."""
+    return demand.revenue_level_shifts(silver_keys(spark, folder))
+
+
+def zones_surging_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of up to three zones whose demand surges in the same hours."""
+    return demand.zones_surging_together(silver_keys(spark, folder))
+
+
+def daily_trip_summaries(spark: SparkSession, folder: str, rebuilt: date = date(2026, 3, 1)) -> DataFrame:
+    """Store a summary of each day and rebuild one; returns monthly figures read from the summaries."""
+    path = f"{run_folder(spark, 'summaries')}/days"
+    summaries.store_days(silver_keys(spark, folder), path)
+    summaries.rebuild_day(silver_keys(spark, folder), rebuilt, path)
+    return summaries.period_figures(
+        summaries.read_days(spark, path), wall_month(F.col("pickup_date")).alias("pickup_month")
+    )
+
+
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every silver trip with zone names, date, time of day and payment label."""
     return reports.enriched_trips(silver(spark, folder), zones(spark, folder))

@@ -544,3 +544,80 @@ ZONE_RETURN_GROUPS_SQL = f"""WITH RECURSIVE {SILVER_CTES}, routes AS (
 SELECT one.a AS location_id, min(one.b) AS group_id, count(*) AS group_size
 FROM reach one JOIN reach other ON one.a = other.b AND one.b = other.a
 GROUP BY one.a"""
+
+# The state after every landing, from the start on; each begins a version if another row holds than before.
+TRIP_VERSION_HISTORY_SQL = f"""WITH {SILVER_CTES}, moments AS (
+  SELECT DISTINCT landed_at AS moment FROM landed_files WHERE landed_at IS NOT NULL UNION ALL SELECT NULL
+), known AS (
+  SELECT moment, file_name, max(landed_at) AS landed_at
+  FROM moments JOIN landed_files ON landed_at <= moment GROUP BY 1, 2
+  UNION ALL
+  SELECT moment, _source_file, NULL FROM moments, (SELECT DISTINCT _source_file FROM candidates)
+  WHERE _source_file NOT IN (SELECT file_name FROM landed_files WHERE landed_at IS NOT NULL)
+), states AS (
+  SELECT c.*, moment FROM candidates c JOIN known ON _source_file = file_name
+  QUALIFY row_number() OVER (PARTITION BY {KEY_SQL}, moment
+                             ORDER BY landed_at DESC NULLS LAST, _source_file, _record_hash) = 1
+), versions AS (
+  SELECT *, moment AS valid_from FROM states
+  QUALIFY (_source_file, _record_hash) IS DISTINCT FROM
+          lag((_source_file, _record_hash)) OVER (PARTITION BY {KEY_SQL} ORDER BY moment NULLS FIRST)
+)
+SELECT {KEY_SQL}, _source_file, fare_amount, tip_amount, valid_from,
+       lead(valid_from) OVER (PARTITION BY {KEY_SQL} ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM versions"""
+
+# Both parts of every split are measured from the days themselves.
+REVENUE_LEVEL_SHIFTS_SQL = f"""WITH {SILVER_CTES}, days AS (
+  SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+), daily AS (
+  SELECT PULocationID, CAST(lpep_pickup_datetime AS DATE) AS day,
+         coalesce(sum(total_amount) FILTER (NOT isnan(total_amount)), 0) AS revenue
+  FROM silver WHERE CAST(lpep_pickup_datetime AS DATE) BETWEEN DATE '2026-01-01' AND DATE '2026-06-30' GROUP BY 1, 2
+), series AS (
+  SELECT z.PULocationID, days.day, coalesce(revenue, 0) AS revenue
+  FROM (SELECT DISTINCT PULocationID FROM daily) z CROSS JOIN days
+  LEFT JOIN daily ON daily.PULocationID = z.PULocationID AND daily.day = days.day
+), splits AS (
+  SELECT PULocationID, days.day AS shift_date,
+         avg(revenue) FILTER (series.day < days.day) AS mean_before,
+         avg(revenue) FILTER (series.day >= days.day) AS mean_after,
+         1 - (var_pop(revenue) FILTER (series.day < days.day) * count(*) FILTER (series.day < days.day)
+              + var_pop(revenue) FILTER (series.day >= days.day) * count(*) FILTER (series.day >= days.day))
+             / nullif(var_pop(revenue) * count(*), 0) AS share
+  FROM series CROSS JOIN days
+  WHERE days.day BETWEEN DATE '2026-01-15' AND DATE '2026-06-17'
+  GROUP BY 1, 2
+), best AS (
+  SELECT * FROM (SELECT *, max(share) OVER (PARTITION BY PULocationID) AS most FROM splits)
+  WHERE share >= most - 1e-9
+  QUALIFY row_number() OVER (PARTITION BY PULocationID ORDER BY shift_date) = 1
+)
+SELECT z.PULocationID, shift_date, coalesce(share, 0) AS explained_share, mean_before, mean_after,
+       coalesce(share, 0) >= 0.5 AS is_shift
+FROM (SELECT DISTINCT PULocationID FROM daily) z LEFT JOIN best ON z.PULocationID = best.PULocationID"""
+
+ZONES_SURGING_TOGETHER_SQL = f"""WITH {SILVER_CTES}, pickups AS (
+  SELECT PULocationID AS zone, CAST(lpep_pickup_datetime AS DATE) AS day, hour(lpep_pickup_datetime) AS hour, count(*) AS n
+  FROM silver GROUP BY 1, 2, 3
+), span AS (
+  SELECT count(DISTINCT day) AS days, count(DISTINCT (day, hour)) AS hours FROM pickups
+), surges AS (
+  SELECT zone, day, hour FROM pickups one, span
+  WHERE 100 * (SELECT count(*) FROM pickups other
+               WHERE other.zone = one.zone AND other.hour = one.hour AND other.n >= one.n) <= 5 * days
+), single AS (SELECT zone, count(*) / any_value(hours) AS share FROM surges, span GROUP BY zone),
+sets AS (
+  SELECT zone AS a, NULL AS b, NULL AS c, count(*) AS n FROM surges GROUP BY zone
+  UNION ALL
+  SELECT one.zone, two.zone, NULL, count(*)
+  FROM surges one JOIN surges two ON one.day = two.day AND one.hour = two.hour AND one.zone < two.zone GROUP BY 1, 2
+  UNION ALL
+  SELECT one.zone, two.zone, three.zone, count(*)
+  FROM surges one JOIN surges two ON one.day = two.day AND one.hour = two.hour AND one.zone < two.zone
+  JOIN surges three ON one.day = three.day AND one.hour = three.hour AND two.zone < three.zone GROUP BY 1, 2, 3
+)
+SELECT concat_ws(',', a, b, c) AS zones, n AS surge_hours,
+       n / hours / (sa.share * coalesce(sb.share, 1) * coalesce(sc.share, 1)) AS lift
+FROM sets CROSS JOIN span JOIN single sa ON sa.zone = a LEFT JOIN single sb ON sb.zone = b LEFT JOIN single sc ON sc.zone = c
+WHERE n >= 5"""

@@ -1,8 +1,9 @@
 """Demand reports on small trip tables, against brute force and their SQL."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators.asof import largest_so_far
@@ -100,7 +101,65 @@ def test_usual_routes_start_at_one_percent(spark):
     assert found == {(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)}
 
 
-def test_reports_match_sql(spark):
-    folder = data_dir("sf0.01")
-    assert_same_rows(catalog.last_dropoff_before_pickup(spark, folder), folder, ref.LAST_DROPOFF_BEFORE_PICKUP_SQL)
-    assert_same_rows(catalog.zone_return_groups(spark, folder), folder, ref.ZONE_RETURN_GROUPS_SQL)
+def daily_amounts(spark, zones):
+    """One trip a day from 2026-03-01 on with each amount that is not None, by zone."""
+    rows = []
+    for zone, amounts in zones.items():
+        for k, amount in enumerate(amounts):
+            at = datetime(2026, 3, 1) + timedelta(days=k, hours=23)
+            rows += [] if amount is None else [(1, at, at, zone, 1, 1.0, amount, 1)]
+    return spark.createDataFrame(rows, KEY_TYPES)
+
+
+def test_planted_shift_is_found_and_flat_series_give_none(spark):
+    rng = random.Random(1)
+    zones = {
+        1: [100.0] * 31 + [200.0] * 29,
+        2: [70.1] * 60,
+        3: [rng.gauss(50, 10) for _ in range(60)],
+        4: [None] * 40 + [30.0] * 20,
+        5: [float("nan")] * 60,
+        # The best split lies closer to the end than a level has to last.
+        6: [10.0] * 55 + [90.0] * 5,
+    }
+    found = demand.revenue_level_shifts(daily_amounts(spark, zones), date(2026, 3, 1), date(2026, 4, 29)).collect()
+    by_zone = {r.PULocationID: tuple(round(v, 9) if isinstance(v, float) else v for v in r[1:]) for r in found}
+    assert by_zone[1] == (date(2026, 4, 1), 1.0, 100.0, 200.0, True)
+    assert by_zone[2] == by_zone[5] == (None, 0.0, None, None, False)
+    assert by_zone[3][-1] is False and by_zone[3][1] < 0.5
+    assert by_zone[4] == (date(2026, 4, 10), 1.0, 0.0, 30.0, True)
+    assert by_zone[6][0] == date(2026, 4, 16)
+
+
+def test_period_too_short_for_two_levels(spark):
+    trips = daily_amounts(spark, {1: [1.0] * 10 + [5.0] * 10})
+    assert tuple(demand.revenue_level_shifts(trips, date(2026, 3, 1), date(2026, 3, 20)).first()) == (1, None, 0.0, None, None, False)
+
+
+def test_surging_sets_equal_counting_them_all(spark):
+    rng, rows = random.Random(7), []
+    for day in range(60):
+        event = day % 10 == 0
+        for zone in (2, 10, 30, 31):
+            busy = 9 if event and zone != 31 else rng.randrange(1, 4)
+            at = datetime(2026, 3, 1, 8) + timedelta(days=day)
+            rows += [(at, at, zone, 1)] * busy
+    found = {r.zones: r for r in demand.zones_surging_together(trips(spark, rows), max_percent=10).collect()}
+    assert set(found) == {"2", "10", "30", "2,10", "2,30", "10,30", "2,10,30"}
+    assert {r.surge_hours for r in found.values()} == {6}
+    # Each zone surges in 6 of 60 hours, so chance would give a pair 0.6 shared hours and three zones 0.06.
+    assert [round(found[z].lift, 9) for z in ("2", "2,10", "2,10,30")] == [1, 10, 100]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize(
+    "report, sql",
+    [
+        (catalog.last_dropoff_before_pickup, ref.LAST_DROPOFF_BEFORE_PICKUP_SQL),
+        (catalog.zone_return_groups, ref.ZONE_RETURN_GROUPS_SQL),
+        (catalog.revenue_level_shifts, ref.REVENUE_LEVEL_SHIFTS_SQL),
+        (catalog.zones_surging_together, ref.ZONES_SURGING_TOGETHER_SQL),
+    ],
+)
+def test_reports_match_sql(spark, report, sql, scale):
+    assert_same_rows(report(spark, data_dir(scale)), data_dir(scale), sql)
