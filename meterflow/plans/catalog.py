@@ -193,6 +193,11 @@ def delivery_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feed_reports.delivery_column_profile(trips(spark, folder))
 
 
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each numeric column's values moved between monthly deliveries."""
+    return feed_reports.delivery_drift(trips(spark, folder))
+
+
 def trip_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw trip with the list of rules it breaks."""
     return trips(spark, folder).select(

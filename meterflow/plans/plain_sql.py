@@ -621,3 +621,26 @@ SELECT concat_ws(',', a, b, c) AS zones, n AS surge_hours,
        n / hours / (sa.share * coalesce(sb.share, 1) * coalesce(sc.share, 1)) AS lift
 FROM sets CROSS JOIN span JOIN single sa ON sa.zone = a LEFT JOIN single sb ON sb.zone = b LEFT JOIN single sc ON sc.zone = c
 WHERE n >= 5"""
+
+_NUMBERS_SQL = " UNION ALL ".join(
+    f"SELECT {FILE_MONTH_SQL} AS month, '{name}' AS column_name, CAST({name} AS DOUBLE) AS value FROM trip_records"
+    for name, kind in _TRIP_COLUMNS
+    if kind in ("int", "dbl")
+)
+
+DELIVERY_DRIFT_SQL = f"""WITH numbers AS (
+  SELECT month, column_name, CASE WHEN NOT isnan(value) THEN value END AS value FROM ({_NUMBERS_SQL}) WHERE month IS NOT NULL
+), months AS (
+  SELECT month, lag(month) OVER (ORDER BY month) AS previous_month FROM (SELECT DISTINCT month FROM numbers)
+), sides AS (
+  SELECT months.month, previous_month, column_name, value, numbers.month = months.month AS own
+  FROM numbers JOIN months ON numbers.month IN (months.month, previous_month) WHERE previous_month IS NOT NULL
+), counted AS (
+  SELECT *, count(value) FILTER (own) OVER every AS n, count(value) FILTER (NOT own) OVER every AS m,
+         count(value) FILTER (own) OVER below AS i, count(value) FILTER (NOT own) OVER below AS j
+  FROM sides
+  WINDOW every AS (PARTITION BY month, column_name), below AS (PARTITION BY month, column_name ORDER BY value NULLS FIRST)
+)
+SELECT month AS file_month, column_name, previous_month, n AS value_count, m AS previous_count,
+       max(abs(i / nullif(n, 0) - j / nullif(m, 0))) AS distance
+FROM counted GROUP BY ALL"""
