@@ -20,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.lineage import period_from_name
 from meterflow.functions.timeparts import wall_micros, wall_month
 from meterflow.operators.quality import ERRORS, any_broken, quarantine_rows, tag_rules
-from meterflow.plans.bronze import BRONZE_PARTITIONS, bronze_trips, trip_file_audit
+from meterflow.plans.bronze import BRONZE_PARTITIONS, OPEN_FILES, bronze_trips, trip_file_audit
 from meterflow.plans.silver import broken_rows, deduplicate, valid_candidates
 from meterflow.plans.trips import BUSINESS_KEY, FILE_MONTH_PATTERN, PICKUP, TRIP_RULES, TRIP_SCHEMA
-from meterflow.sources.sinks import replace_partitions, replace_table
+from meterflow.sources.sinks import open_writers, replace_partitions, replace_table
 
 NO_ERROR = "NONE"
 
@@ -76,7 +76,8 @@ def bronze_stream(
     def load(batch: DataFrame, batch_id: int) -> None:
         started = datetime.now(timezone.utc)
         run_id = f"{started:%Y%m%dT%H%M%S.%f}Z"
-        replace_partitions(bronze_trips(batch, run_id, started), bronze_dir, BRONZE_PARTITIONS)
+        with open_writers(batch.sparkSession, OPEN_FILES):
+            replace_partitions(bronze_trips(batch, run_id, started), bronze_dir, BRONZE_PARTITIONS)
         replace_table(trip_file_audit(batch, run_id, started), f"{audit_dir}/batch={batch_id}")
 
     writer = trip_file_stream(spark, landing_dir).writeStream.foreachBatch(load)
