@@ -61,3 +61,10 @@ def test_drift_equals_comparing_all_values(spark):
 def test_drift_matches_sql(spark):
     folder = data_dir("sf0.01")
     assert_same_rows(catalog.delivery_drift(spark, folder), folder, ref.DELIVERY_DRIFT_SQL)
+
+
+def test_tip_deltas_do_not_gather_whole_files(spark):
+    candidates = catalog.candidates(spark, data_dir("sf0.001"))
+    plan = feed.corrected_tip_deltas(candidates)._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join LeftSemi" in line)
+    assert "strategy=broadcast" in join
