@@ -6,15 +6,17 @@ month's files are rewritten only if the merge changes one of its rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.enrich import bounded_broadcast
 from meterflow.plans import silver as silver_layer
 from meterflow.plans.trips import BUSINESS_KEY
-from meterflow.sources.sinks import clear_partition, replace_partitions, written_copy
+from meterflow.sources.sinks import clear_partition, replace_partitions, written_copies
 
 MONTH = "_source_year_month"
 
@@ -28,29 +30,20 @@ def _in_months(months: list[str | None]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(MONTH).eqNullSafe(month) for month in months])
 
 
-def merge_month(
+def _merge_valid(
     spark: SparkSession,
     bronze: DataFrame,
     month: str | None,
     valid_dir: str,
-    quarantine_dir: str,
-    audit_dir: str,
     run_id: str,
     run_time: datetime,
+    written: Callable[[DataFrame, str], DataFrame],
 ) -> None:
-    """Merge the rows that ``bronze`` holds for ``month`` into silver and its quarantine.
-
-    ``None`` stands for re-deliveries, which have no month. Afterwards silver
-    equals a full build from ``bronze``, apart from run columns, whatever the
-    order in which months arrive. A month merged again replaces its earlier
-    version: a trip whose stored row is gone gets its next best row from any
-    month. Trips that the month never held keep their rows and run columns.
-    ``valid_dir`` must exist; it may be empty.
-    """
+    """Merge the month's valid trips into silver; ``written`` stores intermediate tables."""
     in_month = F.col(MONTH).eqNullSafe(month)
     stored = _keyed(silver_layer.read_valid(spark, valid_dir))
     fresh = _keyed(
-        written_copy(silver_layer.silver_trips(bronze.where(in_month), run_id, run_time), "merge-month")
+        written(silver_layer.silver_trips(bronze.where(in_month), run_id, run_time), "merge-month")
     )
     # Stored rows that the month no longer delivers; none when it arrives for the first time.
     gone = stored.where(in_month).join(fresh, ["_key", "_source_file", "_record_hash"], "left_anti")
@@ -59,17 +52,20 @@ def merge_month(
         others = _keyed(silver_layer.valid_candidates(bronze.where(~in_month)))
         next_best = others.join(gone.select("_key"), "_key", "left_semi")
         arriving = fresh.unionByName(silver_layer.stamp_run(next_best, run_id, run_time), allowMissingColumns=True)
-    rivals = stored.where(~in_month).join(arriving.select("_key"), "_key", "left_semi")
+    # Only keys are compared with the whole of silver; few trips are in several months.
+    elsewhere = stored.where(~in_month)
+    shared = written(elsewhere.select("_key").join(arriving.select("_key"), "_key", "left_semi"), "merge-keys")
+    rivals = written(elsewhere.join(bounded_broadcast(shared), "_key", "left_semi"), "merge-rivals")
     contested = rivals.withColumn("_stored", F.lit(True)).unionByName(
         arriving.withColumn("_stored", F.lit(False)), allowMissingColumns=True
     )
-    winners = _keyed(written_copy(silver_layer.deduplicate(contested.drop("_key")), "merge-winners"))
+    winners = _keyed(written(silver_layer.deduplicate(contested.drop("_key")), "merge-winners"))
     lost = rivals.join(winners, ["_key", "_source_file", "_record_hash"], "left_anti")
     changed = lost.select(MONTH).union(winners.where(~F.col("_stored")).select(MONTH)).distinct()
     months = list({month, *(row[0] for row in changed.collect())})  # one value per month of deliveries
 
     untouched = stored.where(_in_months(months) & ~in_month).join(winners.select("_key"), "_key", "left_anti")
-    merged = written_copy(
+    merged = written(
         untouched.unionByName(winners.where(_in_months(months)).drop("_stored"), allowMissingColumns=True).drop("_key"),
         "merge-result",
     )
@@ -78,6 +74,30 @@ def merge_month(
     for emptied in set(months) - filled:
         clear_partition(merged, valid_dir, {MONTH: emptied})
 
+
+def merge_month(
+    spark: SparkSession,
+    bronze: DataFrame,
+    month: str | None,
+    valid_dir: str,
+    quarantine_dir: str,
+    audit_dir: str,
+    run_id: str,
+    run_time: datetime,
+) -> None:
+    """Merge the rows that ``bronze`` holds for ``month`` into silver and its quarantine.
+
+    ``None`` stands for re-deliveries, which have no month. Afterwards silver
+    equals a full build from ``bronze``, apart from run columns, whatever the
+    order in which months arrive. A month merged again replaces its earlier
+    version: a trip whose stored row is gone gets its next best row from any
+    month. Trips that the month never held keep their rows and run columns.
+    ``valid_dir`` must exist; it may be empty.
+    """
+    in_month = F.col(MONTH).eqNullSafe(month)
+    with written_copies(spark) as written:
+        _merge_valid(spark, bronze, month, valid_dir, run_id, run_time, written)
+
     silver_layer.rebuild_quarantine_month(spark, bronze, month, quarantine_dir, run_id, run_time)
     silver_layer.append_audit(
         spark,

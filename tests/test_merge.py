@@ -1,11 +1,13 @@
 """Silver merged month by month equals a full build, also when a month changes afterwards."""
 
+import glob
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from meterflow.plans import catalog, merge
 from meterflow.plans import silver as silver_layer
+from meterflow.session import shared_dir
 from tests.support import data_dir, normalised
 
 RUN_TIME = datetime(2026, 7, 1, tzinfo=timezone.utc)
@@ -30,10 +32,16 @@ def test_changed_month_gives_its_trips_back_to_other_months(spark, scratch):
     paths = f"{scratch}/valid", f"{scratch}/quarantine"
     merge.create_silver(bronze, *paths, "start", RUN_TIME)
 
+    def intermediate():
+        return set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/merge-*"))
+
+    before = intermediate()
+
     def merged(arrived, name, run):
         merge.merge_month(spark, arrived, name, *paths, f"{scratch}/audit", run, RUN_TIME)
         stored = silver_layer.read_valid(spark, paths[0])
         assert rows(stored) == rows(silver_layer.silver_trips(arrived, run, RUN_TIME))
+        assert intermediate() == before
         invalid = silver_layer.read_quarantine(spark, paths[1])
         assert rows(invalid) == rows(silver_layer.quarantine(arrived, run, RUN_TIME))
         return stored
