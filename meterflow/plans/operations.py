@@ -135,15 +135,19 @@ def reconcile_landed_files(landed: DataFrame, trips: DataFrame, history: DataFra
     )
 
 
-def store_by_pickup_date(silver: DataFrame, out_dir: str) -> None:
+def store_by_pickup_date(silver: DataFrame, out_dir: str, in_order: bool = False) -> None:
     """Write silver trips partitioned by pickup date, replacing only the dates present.
 
     A rebalance by date lets adaptive execution split a large day into
     several tasks and merge small days, so each task writes about one
-    advisory-size file and no task holds a whole day.
+    advisory-size file and no task holds a whole day. Trips that are ``in_order``
+    of pickup from task to task, as ``silver.gather_trips`` leaves them, are
+    written where they are.
     """
     dated = silver.withColumn("pickup_date", wall_date(F.col("lpep_pickup_datetime")))
-    replace_partitions(dated.hint("rebalance", "pickup_date"), out_dir, ["pickup_date"])
+    if not in_order:
+        dated = dated.hint("rebalance", "pickup_date")
+    replace_partitions(dated, out_dir, ["pickup_date"])
 
 
 def compact(
