@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.timeparts import wall_month
 from meterflow.operators.enrich import bounded_broadcast
+from meterflow.plans.bronze import OPEN_FILES
 from meterflow.plans.trips import BUSINESS_KEY, PICKUP
-from meterflow.sources.sinks import replace_table
+from meterflow.sources.sinks import open_writers, replace_table
 
 VERSION_COLUMNS = [*BUSINESS_KEY, "_source_file", "fare_amount", "tip_amount", "valid_from", "valid_to"]
 
@@ -44,9 +45,13 @@ def trip_versions(candidates: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def store_versions(candidates: DataFrame, landed: DataFrame, path: str) -> None:
-    """Write the version table, by pickup month."""
+    """Write the version table, by pickup month.
+
+    Nothing is shuffled if ``candidates`` come from ``silver.gather_trips``.
+    """
     versions = trip_versions(candidates, landed).withColumn("pickup_month", wall_month(F.col(PICKUP)))
-    replace_table(versions, path, ["pickup_month"])
+    with open_writers(versions.sparkSession, OPEN_FILES):
+        replace_table(versions, path, ["pickup_month"])
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
