@@ -44,7 +44,7 @@ def _signatures(n: int, bands: int, rows: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = WordHashes()
-        for batch in batches:
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
             keys, sizes, found = [], [], []
             for text in batch.column("text"):
                 grams = gram_set(text.as_py(), n, seen)

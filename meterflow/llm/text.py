@@ -11,7 +11,8 @@ _PLAIN = bytes(
     for b in range(256)
 )
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-MAX_REMEMBERED = 400_000
+# About 15 MB for each Python worker.
+MAX_REMEMBERED = 100_000
 
 
 class WordHashes(dict):

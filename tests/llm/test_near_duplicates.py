@@ -1,9 +1,10 @@
 """The similarity join against a brute-force comparison of all pairs."""
 
 import random
+import tracemalloc
 
 from meterflow.llm.near_duplicates import bands_for, distinct_documents, similar_documents
-from meterflow.llm.text import plain_words
+from meterflow.llm.text import WordHashes, plain_words
 
 
 def grams(text, n=5):
@@ -91,3 +92,13 @@ def test_texts_are_not_lost_because_they_share_an_id(spark):
     kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
     found = sorted(((r.doc_id, (r.text or "")[:2]) for r in kept), key=str)
     assert found == sorted([(1, "a0"), (1, "b0"), (2, "c0"), (None, "d0"), (3, ""), (3, ""), (3, "")], key=str)
+
+
+def test_remembered_words_take_little_memory():
+    tracemalloc.start()
+    seen = WordHashes()
+    for start in range(0, 400_000, 1000):
+        seen.of([b"word%d" % k for k in range(start, start + 1000)])
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 25e6
