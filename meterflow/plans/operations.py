@@ -14,7 +14,15 @@ from meterflow.functions.timeparts import wall_date
 from meterflow.operators.measures import top_per_group
 from meterflow.plans import bronze as bronze_layer
 from meterflow.plans.trips import BRONZE_MONTH_PATTERN, BRONZE_TRIP_SCHEMA, TRIP_DATASET
-from meterflow.sources.sinks import append_rows, clear_partition, read_layer, replace_partitions
+from meterflow.sources.sinks import (
+    COMPRESSION,
+    append_rows,
+    clear_partition,
+    open_writers,
+    read_layer,
+    replace_partitions,
+    written_copy,
+)
 
 SUCCEEDED = "SUCCEEDED"
 LOADABLE_SUFFIXES = (".parquet", ".csv")
@@ -160,27 +168,50 @@ def compact(
 ) -> str:
     """Rewrite a partitioned layer into files of about ``target_rows`` rows.
 
-    Rows of each partition are spread by hash over max(1, rows // target)
-    buckets. Every bucket is a task and a file of its own, so file sizes do not
-    depend on the session's shuffle partitions and no task holds a whole
-    partition. The copy goes to a new folder below ``root`` and a one-row
-    pointer table then switches readers to it.
+    Rows of a large file are cut into files of exactly ``target_rows`` where they
+    are read. Only what is left of each file, and small files, are shuffled: in each
+    partition they are spread by hash over max(1, rows // target) buckets. Every
+    bucket is a task and a file of its own, so file sizes do not depend on the
+    session's shuffle partitions and no task holds a whole partition. The copy
+    goes to a new folder below ``root`` and a one-row pointer table then switches
+    readers to it.
     """
     layer = read_layer(spark, source_dir, schema)
+    target = f"{root}/v-{uuid.uuid4().hex[:12]}"
+    # A task reads a stretch of a file; its rows have consecutive numbers.
+    stretch = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    placed = layer.select("*", *[c.alias(n) for n, c in stretch.items()], F.col("_metadata.row_index").alias("_row"))
+    whole_files = (F.floor(F.count(F.lit(1)) / F.lit(target_rows)) * target_rows).alias("_whole")
+    # At most one row for every ``target_rows`` rows of the layer.
+    large = placed.groupBy(*stretch).agg(F.min("_row").alias("_first_row"), whole_files).where("_whole > 0")
+    large = written_copy(large, "large-files")
+    cut = placed.join(F.broadcast(large), list(stretch), "left")
+    in_place = F.coalesce(F.col("_row") < F.col("_first_row") + F.col("_whole"), F.lit(False))
+    with open_writers(spark, bronze_layer.OPEN_FILES):
+        (
+            cut.where(in_place)
+            .select(*layer.columns)
+            .write.mode("errorifexists")
+            .option("maxRecordsPerFile", target_rows)
+            .partitionBy(partition_column)
+            .parquet(target, compression=COMPRESSION)
+        )
+
+    rest = cut.where(~in_place).select(*layer.columns)
     buckets = F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / F.lit(target_rows))).cast("int")
     # One row per partition of the layer.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = (
-        layer.groupBy(F.col(partition_column).alias("_part"))
+        rest.groupBy(F.col(partition_column).alias("_part"))
         .agg(buckets.alias("_buckets"))
         .withColumn("_first", F.coalesce(F.sum("_buckets").over(before), F.lit(0)).cast("int"))
     )
     files = sizes.agg(F.sum("_buckets")).first()[0] or 1
     hashed = F.pmod(F.xxhash64(*[c for c in layer.columns if c != partition_column]), F.col("_buckets"))
-    sized = layer.join(sizes, F.col(partition_column).eqNullSafe(F.col("_part")))
+    sized = rest.join(F.broadcast(sizes), F.col(partition_column).eqNullSafe(F.col("_part")))
     spread = sized.repartitionById(files, (F.col("_first") + hashed).cast("int"))
-    target = f"{root}/v-{uuid.uuid4().hex[:12]}"
-    spread.select(*layer.columns).write.mode("errorifexists").partitionBy(partition_column).parquet(target)
+    append_files = spread.select(*layer.columns).write.mode("append").partitionBy(partition_column)
+    append_files.parquet(target, compression=COMPRESSION)
     pointer = spark.range(1).select(F.lit(target).alias("location"))
     pointer.coalesce(1).write.mode("overwrite").parquet(f"{root}/_current")
     return target

@@ -40,3 +40,22 @@ def test_compaction_same_rows_and_file_sizes(spark, scratch):
             small[r["_source_year_month"]] = small.get(r["_source_year_month"], 0) + 1
     assert all(n <= 1 for n in small.values())
     assert max(r["count"] for r in sizes) < 2 * target
+
+
+def test_compaction_shuffles_only_what_is_left_of_large_files(spark, scratch):
+    """Files with 10,300 and 40 rows of month a and one with 2,100 rows without a month."""
+    rows = spark.range(12_440).select(
+        F.col("id").alias("n"), F.when(F.col("id") < 10_340, "a").alias("month"), F.lit("x").alias("text")
+    )
+    for low, high in ((0, 10_300), (10_300, 10_340), (10_340, 12_440)):
+        part = rows.where((F.col("n") >= low) & (F.col("n") < high))
+        part.coalesce(1).write.mode("append").partitionBy("month").parquet(f"{scratch}/layer")
+    location = ops.compact(spark, f"{scratch}/layer", rows.schema, "month", 1000, f"{scratch}/c")
+    after = spark.read.schema(rows.schema).parquet(location)
+    assert sorted(after.select(*rows.columns).collect(), key=lambda r: r["n"]) == rows.orderBy("n").collect()
+    files = after.groupBy("month", F.col("_metadata.file_path")).agg(
+        F.count("n").alias("rows"), (F.max("n") - F.min("n") + 1).alias("span")
+    ).collect()
+    whole = [r["month"] for r in files if r["rows"] == r["span"] == 1000]
+    assert (whole.count("a"), whole.count(None)) == (10, 2)
+    assert sorted(r["rows"] for r in files if r["rows"] != 1000) == [100, 340]
