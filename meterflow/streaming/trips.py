@@ -19,10 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.lineage import period_from_name
 from meterflow.functions.timeparts import wall_micros, wall_month
+from meterflow.operators.dedup import keep_first
 from meterflow.operators.quality import ERRORS, any_broken, quarantine_rows, tag_rules
 from meterflow.plans.bronze import BRONZE_PARTITIONS, OPEN_FILES, bronze_trips, trip_file_audit
-from meterflow.plans.silver import broken_rows, deduplicate, valid_candidates
-from meterflow.plans.trips import BUSINESS_KEY, FILE_MONTH_PATTERN, PICKUP, TRIP_RULES, TRIP_SCHEMA
+from meterflow.plans.silver import broken_rows, valid_candidates
+from meterflow.plans.trips import BUSINESS_KEY, FILE_MONTH_PATTERN, PICKUP, TRIP_RULES, TRIP_SCHEMA, dedup_order
 from meterflow.sources.sinks import open_writers, replace_partitions, replace_table
 
 NO_ERROR = "NONE"
@@ -84,6 +85,20 @@ def bronze_stream(
     _run(_start(writer.option("checkpointLocation", f"{checkpoint_dir}/bronze"), once))
 
 
+def first_arrivals(batch: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Valid trips of a batch, one row per business key, without those that are in ``earlier``.
+
+    Copies in the batch and earlier trips are found by the same key, so the
+    batch is shuffled once for both.
+    """
+    # Structs compare NULL fields as equal, as the business key needs.
+    key = F.struct(*BUSINESS_KEY).alias("_key")
+    trips = keep_first(valid_candidates(batch).select("*", key), ["_key"], dedup_order())
+    if earlier is not None:
+        trips = trips.join(earlier.select(key), "_key", "left_anti")
+    return trips.drop("_key")
+
+
 def silver_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -111,16 +126,15 @@ def silver_stream(
     def build(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("bigint")
         month = wall_month(F.col(PICKUP))
-        valid = deduplicate(valid_candidates(batch)).withColumns(run_columns | {"pickup_month": month, "_batch": number})
+        earlier = None
         if batch_id > 0:
             months = [row[0] for row in batch.select(month).distinct().collect()]  # few for one delivery
-            # Structs compare NULL fields as equal, as the business key needs.
-            key = F.struct(*BUSINESS_KEY).alias("_key")
-            columns = valid.select(*BUSINESS_KEY, "pickup_month", "_batch").schema
-            stored = batch.sparkSession.read.schema(columns).parquet(valid_dir)
-            earlier = stored.where(F.col("pickup_month").isin(months) & (F.col("_batch") < batch_id)).select(key)
-            valid = valid.select("*", key).join(earlier, "_key", "left_anti").drop("_key")
-        replace_partitions(valid.hint("rebalance", "pickup_month"), valid_dir, ["pickup_month", "_batch"])
+            keys = batch.select(*BUSINESS_KEY, month.alias("pickup_month"), number.alias("_batch")).schema
+            stored = batch.sparkSession.read.schema(keys).parquet(valid_dir)
+            earlier = stored.where(F.col("pickup_month").isin(months) & (F.col("_batch") < batch_id))
+        valid = first_arrivals(batch, earlier).withColumns(run_columns | {"pickup_month": month, "_batch": number})
+        with open_writers(batch.sparkSession, OPEN_FILES):
+            replace_partitions(valid, valid_dir, ["pickup_month", "_batch"])
         invalid = quarantine_rows(broken_rows(batch).withColumns(run_columns | {"_batch": number}))
         replace_partitions(invalid.hint("rebalance", "error_type"), quarantine_dir, ["error_type", "_batch"])
         counts = error_counts(tag_rules(batch, TRIP_RULES)).withColumn("batch_id", number)
